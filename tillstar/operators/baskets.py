@@ -1,88 +1,73 @@
 """Products that are bought together.
 
-A basket is the set of known products under one order id. The order itself need not exist.
+A basket is the set of known products under one order id. The order itself need not exist. All
+counts are exact, and every basket counts however large it is.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.facts import require
-from tillstar.sources.scratch import materialize
+from tillstar.operators.rows import union_all
+from tillstar.sources.scratch import materialize, materialize_all
 from tillstar.star import Star
 
-# Baskets with more products than this are cut into blocks of about this size.
+# Baskets with more products than this are large: they are set aside or cut into blocks.
 BLOCK_SIZE = 256
+# Every basket that a product sets aside costs one lookup per candidate pair.
+MAX_SET_ASIDE = 8
 
 
 def product_pairs(star: Star, min_orders: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Pairs of products found in at least ``min_orders`` baskets, with confidence and lift.
-
-    The counts are exact, and a huge basket is not expanded into its pairs. Each product sets aside
-    up to ``min_orders - 1`` of its largest baskets. A frequent pair must also meet in a basket that
-    neither product set aside (the prefix filter of set-similarity joins). Candidates come from
-    those, and the baskets set aside are only looked up for them.
-    """
+    """Pairs of products found in at least ``min_orders`` baskets, with confidence and lift."""
     items = _basket_items(star)
-    frequent = materialize(_frequent_products(items, min_orders))
-    large = materialize(
-        items.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > block_size)
-    )
-    sized = items.join(frequent, "product_id", "left_semi").join(large, "order_id", "left")
-
-    if large.isEmpty():
-        pairs = _count_meetings(sized, block_size)
-    else:
-        in_large = sized.where("size IS NOT NULL")
-        largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
-        set_aside = materialize(
-            in_large.withColumn("place", F.row_number().over(largest_first))
-            .where(F.col("place") < min_orders)
-            .select("product_id", "order_id")
-        )
-        expanded = sized.join(set_aside, ["product_id", "order_id"], "left_anti")
-        pairs = _add_set_aside(_count_meetings(expanded, block_size), set_aside, in_large)
-
     baskets = items.agg(F.count_distinct("order_id")).scalar()
     return (
-        pairs.where(F.col("orders_both") >= min_orders)
-        .join(frequent.toDF("product_a", "orders_a"), "product_a")
-        .join(frequent.toDF("product_b", "orders_b"), "product_b")
-        .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
+        _frequent_pairs(items, min_orders, block_size)
         .withColumn("confidence", F.col("orders_both") / F.col("orders_a"))
-        .withColumn("lift", F.col("confidence") * baskets / F.col("orders_b"))
+        .withColumn(
+            "lift", F.expr("double(orders_both)") * baskets / F.expr("double(orders_a) * orders_b")
+        )
     )
 
 
 def frequent_baskets(star: Star, min_orders: int = 5, min_share: float = 0.001) -> DataFrame:
     """Product sets of any size found in at least ``min_orders`` and ``min_share`` of the baskets.
 
-    Baskets are first reduced to their frequent products. There are at most the mean basket size
-    over ``min_share`` of those, which bounds what FP-growth holds per basket and broadcasts.
+    Sets grow by one product at a time, as in Apriori. Baskets are tested against the candidates
+    and never expanded into their subsets. MLlib's FP-growth would hold a tree of baskets in each
+    task's memory, and overflows the stack on a basket with a thousand frequent products.
     """
     items = _basket_items(star)
     basket_count = items.agg(F.count_distinct("order_id")).first()[0]
-    least = max(1, min_orders, math.ceil(Fraction(str(min_share)) * basket_count))
-    baskets = materialize(
-        items.join(materialize(_frequent_products(items, least)), "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
-        .select("items")
+    least = max(min_orders, math.ceil(Fraction(str(min_share)) * basket_count))
+    singles = materialize(_frequent_products(items, least))
+    items = items.join(singles, "product_id", "left_semi")
+
+    pair = "array(product_a, product_b)"
+    rarer_first = f"if(orders_a <= orders_b, {pair}, reverse({pair}))"
+    pairs, baskets = materialize_all(
+        _frequent_pairs(items, least, BLOCK_SIZE).selectExpr(
+            f"{rarer_first} AS members", "orders_both AS order_count"
+        ),
+        # There are at most (mean basket size / min_share) frequent products, which bounds the list.
+        items.groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+        .where("size(products) > 2")
+        .groupBy("products")
+        .count(),
     )
-    # FP-growth takes a share and rounds the count up. Aiming half a basket low makes that exact.
-    support = (least - 0.5) / max(least, baskets.count())
-    partitions = int(star.spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        FPGrowth(minSupport=support, numPartitions=partitions)
-        .fit(baskets)
-        .freqItemsets.select(
-            F.array_join(F.sort_array("items"), "|").alias("product_ids"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("order_count"),
-        )
+    by_size = [singles.selectExpr("array(product_id) AS members", "count AS order_count"), pairs]
+    while not by_size[-1].isEmpty():
+        grown = _grow(by_size[-1], len(by_size), baskets)
+        by_size.append(materialize(grown.where(F.col("order_count") >= least)))
+    return union_all(by_size).select(
+        F.array_join(F.sort_array("members"), "|").alias("product_ids"),
+        F.size("members").alias("set_size"),
+        "order_count",
     )
 
 
@@ -95,28 +80,56 @@ def _frequent_products(items: DataFrame, least: int) -> DataFrame:
     return items.groupBy("product_id").count().where(F.col("count") >= least)
 
 
+def _frequent_pairs(items: DataFrame, least: int, block_size: int) -> DataFrame:
+    """The pairs in at least ``least`` baskets, found without expanding the hugest baskets.
+
+    Each product sets aside fewer than ``least`` of its largest baskets. A frequent pair must then
+    also meet in a basket that neither product set aside (the prefix filter of set-similarity
+    joins). Candidates come from those, and the baskets set aside are only looked up for them.
+    """
+    frequent, large = materialize_all(
+        _frequent_products(items, least),
+        items.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > block_size),
+    )
+    sized = items.join(frequent, "product_id", "left_semi").join(large, "order_id", "left")
+    if large.isEmpty():
+        pairs = _count_meetings(sized, block_size)
+    else:
+        in_large = sized.where("size IS NOT NULL")
+        largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
+        set_aside = materialize(
+            in_large.withColumn("place", F.row_number().over(largest_first))
+            .where(F.col("place") <= min(least - 1, MAX_SET_ASIDE))
+            .select("product_id", "order_id")
+        )
+        expanded = sized.join(set_aside, ["product_id", "order_id"], "left_anti")
+        pairs = _add_set_aside(_count_meetings(expanded, block_size), set_aside, in_large)
+    return (
+        pairs.where(F.col("orders_both") >= least)
+        .join(frequent.toDF("product_a", "orders_a"), "product_a")
+        .join(frequent.toDF("product_b", "orders_b"), "product_b")
+        .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
+    )
+
+
 def _count_meetings(items: DataFrame, block_size: int) -> DataFrame:
     """Count the baskets in which two products meet.
 
-    A large basket is hashed into blocks, and every two blocks form a tile. Tiles are spread over
-    the cluster, so a task never handles more than two blocks of a basket at once.
+    A large basket is hashed into blocks, and every two blocks form a tile. The join is by tile, so
+    no key has more than one block of products on each side.
     """
-    return (
+    tile = ["order_id", "low", "high"]
+    tiled = (
         items.withColumn("blocks", F.expr(f"coalesce(size div {block_size:d} + 1, 1)"))
         .withColumn("block", F.expr("pmod(xxhash64(product_id), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .groupBy(
-            "order_id",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-        )
-        .agg(
-            F.expr("collect_list(if(block <= other, product_id, NULL))").alias("lows"),
-            F.expr("collect_list(if(block >= other, product_id, NULL))").alias("highs"),
-        )
-        .selectExpr("low < high AS across", "highs", "explode(lows) AS a")
-        .selectExpr("across", "a", "explode(highs) AS b")
-        .where("across OR a < b")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+    return (
+        tiled.where("block = low")
+        .selectExpr(*tile, "product_id AS a")
+        .join(tiled.where("block = high").selectExpr(*tile, "product_id AS b").hint("merge"), tile)
+        .where("low < high OR a < b")
         .groupBy(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
         .agg(F.count("*").alias("orders_both"))
     )
@@ -124,10 +137,11 @@ def _count_meetings(items: DataFrame, block_size: int) -> DataFrame:
 
 def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, items: DataFrame) -> DataFrame:
     """Add the baskets that one product of a pair set aside and that hold the other one too."""
-    aside = materialize(set_aside.groupBy("product_id").agg(F.collect_list("order_id").alias("ids")))
+    aside = materialize(set_aside.groupBy("product_id").agg(F.collect_list("order_id").alias("of")))
     lookups = """inline_outer(concat(
-        transform(of_a, id -> struct(id AS order_id, product_b AS product_id)),
-        transform(array_except(of_b, of_a), id -> struct(id AS order_id, product_a AS product_id))))"""
+        transform(of_a, order_id -> struct(order_id, product_b AS product_id)),
+        transform(array_except(of_b, of_a), order_id -> struct(order_id, product_a AS product_id))
+    )) AS (order_id, product_id)"""
     return (
         pairs.join(aside.toDF("product_a", "of_a"), "product_a", "left")
         .join(aside.toDF("product_b", "of_b"), "product_b", "left")
@@ -137,3 +151,28 @@ def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, items: DataFrame) ->
         .groupBy("product_a", "product_b")
         .agg((F.max("orders_both") + F.count("size")).alias("orders_both"))
     )
+
+
+def _grow(sets: DataFrame, size: int, baskets: DataFrame) -> DataFrame:
+    """Count the sets of ``size + 1`` products that overlapping frequent sets suggest.
+
+    Members are listed rarest first, and a set is tested only on the baskets with its rarest one.
+    """
+    last = "element_at(members, -1)"
+    heads = sets.selectExpr("members AS head", f"slice(members, 2, {size - 1}) AS shared")
+    tails = sets.selectExpr(f"slice(members, 1, {size - 1}) AS shared", f"{last} AS new")
+    candidates = (
+        heads.join(tails, "shared")
+        .withColumn("members", F.expr(f"array_append(slice(head, 1, {size - 1}), new)"))
+        .join(sets, "members", "left_semi")
+        .selectExpr("array_append(head, new) AS members", "head[0] AS rarest")
+    )
+    has_the_rest = (f"array_contains(products, members[{n}])" for n in range(1, size + 1))
+    return (
+        baskets.where(F.size("products") > size)
+        .withColumn("rarest", F.explode("products"))
+        .join(candidates, "rarest")
+        .where(" AND ".join(has_the_rest))
+        .groupBy("members")
+        .agg(F.sum("count").alias("order_count"))
+    )

@@ -5,9 +5,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.session import in_parallel
 from tillstar.sources.files import escape_glob, make_temporary_folder
 
 
@@ -45,6 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent tables side by side."""
+    return in_parallel(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
