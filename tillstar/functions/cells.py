@@ -4,16 +4,29 @@ Each takes a column name and yields null where the cell cannot be read. The patt
 is readable, because Spark's casts also accept signs, exponents and other white space.
 """
 
+from collections.abc import Iterable
+
 from tillstar.functions.text import array_sql
 from tillstar.schema import MISSING_TOKENS
 
-# The whole years that nanosecond timestamps cover, so that any dataframe tool can hold the dates.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+# 1678 to 2261: the whole years that nanosecond timestamps cover, so any dataframe tool can follow.
+_YEAR = "(167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
 
 
 def is_missing_sql(cell: str) -> str:
     """Whether the cell is null or a missing-value token."""
-    return f"coalesce(array_contains({array_sql(MISSING_TOKENS)}, {cell}), true)"
+    could_be_token = f"octet_length({cell}) <= {max(map(len, MISSING_TOKENS))}"
+    is_token = f"array_contains({array_sql(MISSING_TOKENS)}, {cell})"
+    return f"coalesce({could_be_token} AND {is_token}, true)"
+
+
+def any_missing_sql(cells: Iterable[str]) -> str:
+    """Whether any of the cells is missing.
+
+    The lambda also keeps its projection out of whole-stage code generation, which would put all
+    rules into one method too long for the JVM to compile. That is five times slower.
+    """
+    return f"exists(array({', '.join(cells)}), cell -> {is_missing_sql('cell')})"
 
 
 def text_sql(cell: str) -> str:
@@ -28,12 +41,8 @@ def line_id_sql(cell: str) -> str:
 
 def day_first_date_sql(cell: str) -> str:
     """A real calendar day written day/month/year."""
-    day = f"ltrim(substring_index({cell}, '/', 1))"
-    month = f"substring_index(substring_index({cell}, '/', 2), '/', -1)"
-    year = f"rtrim(substring_index({cell}, '/', -1))"
-    date = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
-    in_range = f"if({year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}', {date}, NULL)"
-    return _if_shaped(cell, "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", in_range)
+    year_first = f"array_join(reverse(split(trim({cell}), '/')), '-')"
+    return _if_shaped(cell, "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR, f"try_cast({year_first} AS date)")
 
 
 def postal_code_sql(cell: str) -> str:

@@ -69,13 +69,12 @@ def _fit(grid: DataFrame) -> DataFrame:
     """
     series = Window.partitionBy("until", *SERIES)
     season = Window.partitionBy("until", F.expr("month % 12"))
+    usual = F.expr("median(if(known > 0, known, NULL))").over(series)
     in_last_year = F.expr("month > origin - 12 AND month <= origin")
     return (
         grid.withColumn("known", F.expr("if(month <= origin, double(revenue), NULL)"))
-        .withColumn("usual", F.expr("median(if(known > 0, known, NULL))").over(series))
-        .withColumn(
-            "known", F.expr(f"if(known > {OUTLIER_FACTOR} * usual, {OUTLIER_FACTOR} * usual, known)")
-        )
+        .withColumn("ceiling", OUTLIER_FACTOR * usual)
+        .withColumn("known", F.expr("if(known > ceiling, ceiling, known)"))
         .withColumn("gain", F.col("known") - F.lag("known", 12).over(series.orderBy("month")))
         .withColumns(
             {

@@ -87,5 +87,6 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def linear_score(model, features: Sequence[str]) -> Column:
     """A fitted linear model as a plain expression, which Spark can compile."""
-    terms = (float(weight) * F.expr(feature) for weight, feature in zip(model.coefficients, features))
+    weights = map(float, model.coefficients)
+    terms = (weight * F.expr(feature) for weight, feature in zip(weights, features))
     return sum(terms, F.lit(model.intercept))

@@ -33,10 +33,11 @@ def product_recommendations(
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("lines"))
     )
+    customers = purchases.agg(F.count_distinct("customer_id")).scalar()
     products = materialize(
         purchases.groupBy("product_id")
         .agg(F.count("*").alias("buyers"))
-        .withColumn("reach", F.col("buyers") / purchases.agg(F.count_distinct("customer_id")).scalar())
+        .withColumn("reach", F.col("buyers") / customers)
         .withColumn("share", F.col("buyers") / purchases.agg(F.count("*")).scalar())
     )
     members = _first_groups(purchases, products)
@@ -46,7 +47,7 @@ def product_recommendations(
 
 
 def _first_groups(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Group customers by their most telling product: often bought, yet neither rare nor a staple."""
+    """Group customers by their most telling product: bought often, not rare and not a staple."""
     telling = "struct(-lines * log1p(buyers) * ln(reach), product_id)"
     return materialize(
         purchases.join(products, "product_id")

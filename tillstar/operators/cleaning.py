@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import cells
 from tillstar.functions.text import array_sql
-from tillstar.schema import CELLS, MAX_LENGTHS, MAX_LINE_ID, OPTIONAL_COLUMNS, VALUE_LISTS
+from tillstar.schema import CELLS, MAX_LENGTHS, MAX_LINE_ID, REQUIRED_CELLS, VALUE_LISTS
 
 _PARSERS = {
     "row_id": cells.line_id_sql,
@@ -45,11 +45,7 @@ def _rule_for_values(cell: str, kind: str, broken: str) -> Rule:
 
 RULES = (
     *(_rule_for_values(cell, "format", f"{parsed} IS NULL") for cell, parsed in PARSED.items()),
-    *(
-        Rule(cell, "required", cells.is_missing_sql(cell))
-        for cell in CELLS
-        if cell not in OPTIONAL_COLUMNS
-    ),
+    *(Rule(cell, "required", cells.is_missing_sql(cell)) for cell in REQUIRED_CELLS),
     Rule("row_id", "range", f"{PARSED['row_id']} > {MAX_LINE_ID}"),
     *(
         _rule_for_values(cell, "list", f"NOT array_contains({array_sql(values)}, {cell})")
@@ -83,7 +79,9 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     other than the 18 cells pass through.
     """
     unreadable = " + ".join(f"int({rule.broken})" for rule in RULES if rule.kind == "format")
-    return typed_rows(with_parsed_cells(raw).withColumn("bad_cells", F.expr(unreadable)))
+    texts = {cell: F.expr(cells.text_sql(cell)) for cell in CELLS if cell not in PARSED}
+    parsed = with_parsed_cells(raw).withColumns({**texts, "bad_cells": F.expr(unreadable)})
+    return typed_rows(parsed)
 
 
 def judge(raw: DataFrame, regions: DataFrame) -> DataFrame:
@@ -93,16 +91,20 @@ def judge(raw: DataFrame, regions: DataFrame) -> DataFrame:
     pick one form. A CSV record flagged as ``malformed`` gets that as its verdict.
     """
     cases = [f"WHEN {MALFORMED} THEN '{MALFORMED}'"] if MALFORMED in raw.columns else []
-    for kind, verdict in VERDICTS.items():
-        broken = " OR ".join(rule.broken for rule in RULES if rule.kind == kind)
-        cases.append(f"WHEN {broken} THEN '{verdict}'")
+    cases += [f"WHEN {_any_broken(kind)} THEN '{verdict}'" for kind, verdict in VERDICTS.items()]
     verdict = F.expr(f"CASE {' '.join(cases)} ELSE '{VALID}' END")
     return with_rule_inputs(raw, regions).withColumn("verdict", verdict).drop(MALFORMED)
 
 
+def _any_broken(kind: str) -> str:
+    if kind == "required":
+        return cells.any_missing_sql(REQUIRED_CELLS)
+    return " OR ".join(rule.broken for rule in RULES if rule.kind == kind)
+
+
 def typed_rows(parsed: DataFrame) -> DataFrame:
-    """Replace the raw cells of parsed or judged rows by their clean values."""
-    values = {cell: f"{PARSED.get(cell, cells.text_sql(cell))} AS {cell}" for cell in CELLS}
+    """Put the parsed values of parsed or judged rows in place of their raw cells."""
+    values = {cell: f"{value} AS {cell}" for cell, value in PARSED.items()}
     values["row_id"] = f"{PARSED['row_id']} AS order_item_id"
     kept = [column for column in parsed.columns if column not in (*PARSED.values(), "verdict")]
     return parsed.selectExpr(*(values.get(column, f"`{column}`") for column in kept))

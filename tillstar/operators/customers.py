@@ -116,7 +116,9 @@ def win_back_list(star: Star) -> DataFrame:
         .join(habits, "customer_id")
         .select(
             *targets.columns,
-            *(F.col(f"last.{name}").alias(f"last_{name}") for name in ("order_date", "state", "city")),
+            F.col("last.order_date").alias("last_order_date"),
+            F.col("last.state").alias("last_state"),
+            F.col("last.city").alias("last_city"),
             "top_category",
             "priority",
         )

@@ -116,6 +116,7 @@ def approx_best_sellers(
             F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        .groupBy(F.lit(ALL).alias("merge_group"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("lines").alias("total_lines"),

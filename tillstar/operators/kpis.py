@@ -160,20 +160,30 @@ def regional_sales_collated(star: Star) -> DataFrame:
     """
     lines = star.order_items.withColumn("order_id", fold("order_id"))
     orders = star.orders.withColumns({key: fold(key) for key in ("order_id", "customer_id")})
+    group, spelling = ["region_key", "state_key"], ["region_name", "state"]
+    members = [["order_id"], ["customer_id"], spelling]
+    # Taking the minimum of a text needs a sort, so that waits until one row per spelling is left.
     states = (
         order_totals(lines, orders)
         .join(star.regions.withColumn("region_key", fold("region_name")), "region_id")
-        .groupBy("region_key", fold("state").alias("state_key"))
+        .withColumn("state_key", fold("state"))
+        .groupingSets([group + member for member in members], *group, *sum(members, []))
+        .agg(total("revenue").alias("revenue"))
+        .groupBy(*group, *spelling)
         .agg(
-            F.min("region_name").alias("region_name"),
-            F.min("state").alias("state"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
+            F.count("order_id").alias("orders"),
+            F.count("customer_id").alias("customers"),
+            total("if(state IS NULL, NULL, revenue)").alias("revenue"),
+        )
+        .groupBy(*group)
+        .agg(
+            *(F.min(name).alias(name) for name in spelling),
+            F.sum("orders").alias("order_count"),
+            F.sum("customers").alias("unique_customers"),
             total("revenue").alias("revenue"),
         )
-        .drop("region_key", "state_key")
     )
-    return _compare_states(states)
+    return _compare_states(states.drop(*group))
 
 
 def _compare_states(states: DataFrame) -> DataFrame:

@@ -139,21 +139,20 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, str], row_id: str, tiles:
         .where("size(_ends) > 0")
     )
     in_range = Window.partitionBy("_measure", "_range").orderBy("_key.k1", "_key.k2")
+    per_measure = [f"collect_list(if(_measure = {index}, _key, NULL))" for index in indexes]
     last_keys = (
         ranged.join(F.broadcast(ranges_with_ends), ["_measure", "_range"])
         .withColumn("_position", F.row_number().over(in_range))
         .where("array_contains(_ends, _position)")
-        .agg(F.expr(_struct_sql([f"collect_list(if(_measure = {i}, _key, NULL))" for i in indexes])))
+        .agg(F.expr(_struct_sql(per_measure)))
     )
 
     def score(index: int, name: str) -> str:
         passed = [f"if(get(_last.k{index}, {end}) < {name}, 1, 0)" for end in range(tiles - 1)]
         return f"if({name}.k1 IS NULL, NULL, 1 + {' + '.join(passed)}) AS {name}"
 
-    return (
-        keys.withColumn("_last", last_keys.scalar())
-        .selectExpr(*rows.columns, *map(score, indexes, measures))
-    )
+    scores = map(score, indexes, measures)
+    return keys.withColumn("_last", last_keys.scalar()).selectExpr(*rows.columns, *scores)
 
 
 def _struct_sql(fields: Sequence[str]) -> str:

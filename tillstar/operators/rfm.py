@@ -19,8 +19,12 @@ NEW_CUSTOMER = "New"
 
 def label(score_sum: str = "r_score + f_score + m_score") -> Column:
     """The label for a sum of scores. Null for a null sum."""
-    cases = " ".join(f"WHEN {score_sum} >= {least} THEN '{name}'" for name, least in LABELS.items())
-    return F.expr(f"CASE {cases} END")
+    lowest = min(LABELS.values())
+    by_sum = [
+        next(name for name, least in LABELS.items() if points >= least)
+        for points in range(lowest, 3 * TOP_SCORE + 1)
+    ]
+    return F.expr(f"get({array_sql(by_sum)}, {score_sum} - {lowest})")
 
 
 def rfm_measures(star: Star) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import MONEY, growth, or_zero, percent, ratio, total
-from tillstar.operators.facts import complete_lines
+from tillstar.operators.facts import complete_lines, complete_order_totals
 from tillstar.star import Star
 
 
@@ -16,11 +16,11 @@ def seasonality(star: Star) -> DataFrame:
     """Revenue per quarter, with its rank and share within the year."""
     year = Window.partitionBy("order_year")
     return (
-        complete_lines(star, "order_date", "sales")
+        complete_order_totals(star)
         .groupBy(
             F.year("order_date").alias("order_year"), F.quarter("order_date").alias("order_quarter")
         )
-        .agg(total("sales").alias("revenue"))
+        .agg(total("revenue").alias("revenue"))
         .withColumn("rank_in_year", F.rank().over(year.orderBy(F.desc("revenue"))).cast("bigint"))
         .withColumn("year_revenue", F.sum("revenue").over(year))
         .withColumn("pct_of_year", percent("revenue", "year_revenue"))
@@ -60,14 +60,15 @@ def daily_revenue_trend(star: Star, days: int = 28) -> DataFrame:
     its day and takes one away when it expires or the same customer buys again.
     """
     purchases = (
-        complete_lines(star, "region_name", "customer_id", "order_date", "sales")
+        complete_order_totals(star, ["region_name"])
         .groupBy("region_name", "customer_id", "order_date")
-        .agg(total("sales").alias("revenue"))
+        .agg(total("revenue").alias("revenue"))
     )
     by_customer = Window.partitionBy("region_name", "customer_id").orderBy("order_date")
+    expiry = f"least(date_add(order_date, {days:d}), next)"
     start_and_end = f"""inline(array(
         struct(order_date AS day, 1 AS change, revenue),
-        struct(least(date_add(order_date, {days:d}), next) AS day, -1 AS change, NULL AS revenue)))"""
+        struct({expiry} AS day, -1 AS change, NULL AS revenue)))"""
     events = (
         purchases.withColumn("next", F.lead("order_date").over(by_customer))
         .selectExpr("region_name", start_and_end)

@@ -31,7 +31,7 @@ def money(amount: str = "sum(sales)") -> str:
 
 def quotient(dividend: str, divisor: str, places: int = 2, precision: int = 22) -> str:
     """A quotient rounded half away from zero, in integers: DuckDB divides decimals as floats."""
-    top, bottom = (f"CAST(CAST({x} AS DECIMAL(32,4)) * 10000 AS HUGEINT)" for x in (dividend, divisor))
+    top, bottom = (f"(({x})::DECIMAL(32,4) * 10000)::HUGEINT" for x in (dividend, divisor))
     digits = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     signed = f"CAST(sign({top}) * sign({bottom}) * ({digits}) AS DECIMAL(28,0))"
     return f"CAST({signed} * 0.{'0' * (places - 1)}1 AS DECIMAL({precision},{places}))"

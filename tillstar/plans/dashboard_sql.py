@@ -52,10 +52,11 @@ _FOCUS = """order_date BETWEEN '2023-01-01' AND '2024-06-30' AND region_name IN
     AND segment IN ('Consumer', 'Corporate') AND category IN ('Furniture', 'Technology')
     AND ship_mode IN ('Standard Class', 'Second Class')"""
 _LOCAL = "state IN ('Upper Nevaemere', 'Ulmadell') AND sub_category IN ('Add-ons', 'Seating')"
+_SLICEABLE = f"{CARD_LINES} LEFT JOIN star_regions USING (region_id)"
 
 SLICED_KPI_CARDS = union_all(
     f"""SELECT '{name}' AS slice_name, * FROM (
-    {kpis_sql.kpi_summary(f"{CARD_LINES} LEFT JOIN star_regions USING (region_id) WHERE {kept}")})"""
+    {kpis_sql.kpi_summary(f"{_SLICEABLE} WHERE {kept}")})"""
     for name, kept in (
         ("all", "true"),
         ("focus", _FOCUS),

@@ -15,13 +15,14 @@ def _typed(cell: str) -> str:
     text = f"trim(raw.{cell}, ' ')"
     day = f"try_strptime({text}, '%d/%m/%Y')::DATE"
     number = f"ltrim(split_part({text}, '.', 1), '0')"
+    amount = f"TRY_CAST({text} AS DECIMAL(18,4))"
     date = (r"\d\d?/\d\d?/\d{4}", f"CASE WHEN year({day}) BETWEEN 1678 AND 2261 THEN {day} END")
     forms = {
         "row_id": (r"\d{1,18}", f"TRY_CAST({text} AS BIGINT)"),
         "order_date": date,
         "ship_date": date,
         "postal_code": (r"\d+(\.0)?", f"lpad({number}, greatest(5, length({number}))::INT, '0')"),
-        "sales": (r"-?\d+(\.\d+)?", f"TRY_CAST(TRY_CAST({text} AS DECIMAL(18,4)) AS DECIMAL(12,4))"),
+        "sales": (r"-?\d+(\.\d+)?", f"TRY_CAST({amount} AS DECIMAL(12,4))"),
     }
     if cell not in forms:
         return _present(cell)

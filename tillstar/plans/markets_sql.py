@@ -65,8 +65,8 @@ SELECT ['nation', 'region', 'state', 'city'][len(p.path) + 1] AS level,
 FROM places p LEFT JOIN places parent
     ON parent.path = array_pop_back(p.path) AND len(parent.path) = len(p.path) - 1"""
 
-_GAP = """sum(units) OVER (PARTITION BY region_name, state) * sum(units) OVER (PARTITION BY category)
-    - units * sum(units) OVER ()"""
+_GAP = """sum(units) OVER (PARTITION BY region_name, state)
+    * sum(units) OVER (PARTITION BY category) - units * sum(units) OVER ()"""
 
 GROWTH_OPPORTUNITIES = f"""
 WITH recent AS (

@@ -15,7 +15,7 @@ from tillstar.sources.tables import read_feed, read_star_table
 def append_extract_to_star(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Offer the feed as plain inserts, all or nothing, then again without the keys already stored."""
+    """Offer the feed as plain inserts, all or nothing, then again without the stored keys."""
     store = _stored_copy(spark, data_dir, output)
     offered = updates.offer_feed(read_feed(spark, data_dir), store)
     attempts = [
@@ -60,6 +60,7 @@ def _stored_copy(
 ) -> TableStore:
     """A store with the given tables. Those that an earlier run left there are kept."""
     store = open_store(spark, output, "star")
+    absent = [table for table in tables if table not in store]
     with store.transaction():
-        store.replace_all({t: read_star_table(spark, data_dir, t) for t in tables if t not in store})
+        store.replace_all({table: read_star_table(spark, data_dir, table) for table in absent})
     return store

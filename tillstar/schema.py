@@ -74,6 +74,7 @@ CSV_HEADERS = {
 CELLS = tuple(CSV_HEADERS)
 
 OPTIONAL_COLUMNS = ("postal_code",)
+REQUIRED_CELLS = tuple(cell for cell in CELLS if cell not in OPTIONAL_COLUMNS)
 
 # Cell contents that stand for "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")

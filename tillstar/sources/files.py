@@ -50,6 +50,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file or folder. False if there is none."""
+    system, location = _locate(spark, source)
+    if not system.exists(location):
+        return False
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+    return True
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -147,8 +147,8 @@ class TableStore:
         if len(patches) == 1:
             return patches[0]
         values = [column for column in patches[0].columns if column not in table["key"]]
-        numbered = union_all(patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
-        return latest_per_key(numbered, table["key"], values, ["_patch"])
+        numbered = [patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches)]
+        return latest_per_key(union_all(numbered), table["key"], values, ["_patch"])
 
 
 def open_store(spark: SparkSession, folder: str | None, label: str) -> TableStore:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.text import quote_sql
 from tillstar.schema import CELLS, DEFAULT_REGIONS, TABLES, ddl
+from tillstar.sources.store import TableStore
 from tillstar.star import Star
 
 FEED_SCHEMA = ddl(
@@ -24,12 +25,22 @@ FEED_SCHEMA = ddl(
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, content string"
 
 
+def read_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star in a data folder, or in the target folder of a load."""
+    store = TableStore(spark, data_dir)
+    if store.version:
+        return store.star()
+    return Star(**{table: _scan_star_table(spark, data_dir, table) for table in TABLES})
+
+
 def read_star_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[table])).parquet(f"{data_dir}/star_{table}.parquet")
+    """One table of :func:`read_star`. A data folder need not hold the others."""
+    store = TableStore(spark, data_dir)
+    return store.star()[table] if store.version else _scan_star_table(spark, data_dir, table)
 
 
-def read_star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(**{table: read_star_table(spark, data_dir, table) for table in TABLES})
+def _scan_star_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(ddl(TABLES[table])).parquet(f"{data_dir}/star_{table}.parquet")
 
 
 def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.functions.dates import utc_day
 from tillstar.functions.money import percent, total
 from tillstar.jobs.load import QUARANTINE
-from tillstar.operators.cleaning import VALID, VERDICTS, clean_sales, invalid_rows, judge, valid_rows
+from tillstar.operators.cleaning import (
+    VALID,
+    VERDICTS,
+    clean_sales,
+    invalid_rows,
+    judge,
+    valid_rows,
+)
 from tillstar.operators.normalize import leading_names, name_counts
 from tillstar.operators.rows import latest_per_key, matching, union_all, with_previous
 from tillstar.operators.screening import FEED_ORDER
@@ -67,14 +74,12 @@ def track_product_names(
     key = ["product_id", "product_name"]
 
     def recount(batch: DataFrame, store: TableStore) -> None:
-        with cached(name_counts(batch)) as added:
-            earlier = matching(store.read_or_empty("name_counts", added), added, ["product_id"])
-            summed = (
-                earlier.unionByName(added)
-                .groupBy(*key)
-                .agg(F.sum("name_rows").alias("name_rows"), F.min("first_seen").alias("first_seen"))
-            )
-            counts = store.upsert("name_counts", summed, key)
+        added = store.append("name_counts", name_counts(batch))
+        counts = (
+            matching(store.read("name_counts"), added, ["product_id"])
+            .groupBy(*key)
+            .agg(F.sum("name_rows").alias("name_rows"), F.min("first_seen").alias("first_seen"))
+        )
         store.upsert(PRODUCT_NAMES, leading_names(counts), ["product_id"])
 
     named = clean_sales(feed).select("record_no", *key).dropna()
@@ -88,7 +93,7 @@ def track_daily_revenue(
     trigger: Trigger = CATCH_UP,
     late_after_days: int = 7,
 ) -> StreamingQuery:
-    """Keep ``daily_revenue`` per order date and region. A corrected line takes back its old self."""
+    """Keep ``daily_revenue`` per order date and region. A correction replaces the old line."""
     key = "order_item_id"
     values = ["record_no", "order_date", "region_name", "sales", "late"]
     is_late = F.datediff(utc_day("received_at"), "order_date") > late_after_days

@@ -35,12 +35,15 @@ def track_monthly_revenue(
 
     def update(batch: DataFrame, store: TableStore) -> None:
         arrived = complete_order_totals(star.replace(order_items=batch)).select(
-            month_of("order_date").alias("month"), F.col("revenue").alias("monthly_revenue"), *counts
+            month_of("order_date").alias("month"),
+            F.col("revenue").alias("monthly_revenue"),
+            *counts,
         )
         with cached(arrived) as orders:
             parts = [orders.drop(*counts), _count_new(orders, counts, store, within=["month"])]
             if MONTHLY_REVENUE in store:
-                parts.append(store.read(MONTHLY_REVENUE).selectExpr("date(month_start) AS month", "*"))
+                so_far = store.read(MONTHLY_REVENUE)
+                parts.append(so_far.selectExpr("date(month_start) AS month", "*"))
             months = (
                 union_all(parts)
                 .groupBy("month")
@@ -79,12 +82,13 @@ def track_customer_value(
     lines: DataFrame, star: Star, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Keep lifetime figures in ``customer_value``. A batch rewrites only its own customers."""
+    customer = ["customer_id", "segment"]
+    headers = require(star.orders, star, "customers", customer).select(
+        "order_id", "order_date", *customer
+    )
 
     def update(batch: DataFrame, store: TableStore) -> None:
-        known = require(star.orders, star, "customers", ["segment"])
-        arrived = order_totals(batch, known.select("order_id", "customer_id", "segment", "order_date"))
-        with cached(arrived) as orders:
-            customer = ["customer_id", "segment"]
+        with cached(order_totals(batch, headers)) as orders:
             parts = [
                 _with_date_span(orders).withColumnRenamed("revenue", "lifetime_value"),
                 _count_new(orders, {"order_id": "total_orders"}, store, within=customer),

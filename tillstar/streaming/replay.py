@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.session import in_parallel
+from tillstar.sources import files
 from tillstar.sources.exports import unpack_archive
 from tillstar.sources.scratch import scratch_folder
 
@@ -22,16 +23,10 @@ def replay_tables(
     The job is started after each delivery and resumes from its checkpoint, as on a schedule.
     """
     spark = tables[0].sparkSession
-    inboxes = {scratch_folder(spark): table for table in tables}
-    streams = [spark.readStream.schema(rows.schema).parquet(path) for path, rows in inboxes.items()]
+    folders = {scratch_folder(spark): rows for rows in tables}
+    in_parallel(spark, [partial(_pack, *packing, deliveries) for packing in folders.items()])
     for number in range(deliveries):
-        in_parallel(
-            spark,
-            [
-                partial(_delivery(rows, number, deliveries).write.parquet, inbox, "append")
-                for inbox, rows in inboxes.items()
-            ],
-        )
+        streams = [_deliver(folder, rows, number) for folder, rows in folders.items()]
         start(*streams).awaitTermination()
 
 
@@ -41,10 +36,24 @@ def replay_archive(
     """Like :func:`replay_tables` for an archive of CSV exports. ``start`` gets their folder."""
     inbox = scratch_folder(archive.sparkSession)
     for number in range(deliveries):
-        unpack_archive(_delivery(archive, number, deliveries), inbox)
+        unpack_archive(archive.where(_delivery(archive, deliveries) == number), inbox)
         start(inbox).awaitTermination()
 
 
-def _delivery(rows: DataFrame, number: int, deliveries: int) -> DataFrame:
+def _delivery(rows: DataFrame, deliveries: int) -> Column:
     """Every row is in exactly one delivery, chosen by a hash of its first column."""
-    return rows.where(F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries)) == number)
+    return F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries))
+
+
+def _pack(folder: str, rows: DataFrame, deliveries: int) -> None:
+    packed = rows.withColumn("delivery", _delivery(rows, deliveries))
+    packed.write.partitionBy("delivery").parquet(f"{folder}/packed")
+
+
+def _deliver(folder: str, rows: DataFrame, number: int) -> DataFrame:
+    """Move one delivery into the inbox, and return the inbox as a stream."""
+    spark = rows.sparkSession
+    inbox = files.make_folder(spark, f"{folder}/inbox")
+    if not files.move(spark, f"{folder}/packed/delivery={number}", f"{inbox}/{number}"):
+        rows.limit(0).write.parquet(f"{inbox}/{number}")
+    return spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
