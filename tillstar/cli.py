@@ -1,4 +1,4 @@
-"""Command line: ``python -m tillstar load | rebuild | run | list``."""
+"""Command line: ``python -m tillstar schema | load | rebuild | run | list``."""
 
 import argparse
 import os
@@ -11,6 +11,7 @@ from tillstar.jobs.load import OUTPUT_KINDS, load_exports, rebuild
 from tillstar.jobs.views import audit_views
 from tillstar.plans.registry import all_plans
 from tillstar.session import build_session
+from tillstar.sources.database_schema import schema_script
 from tillstar.sources.tables import region_lookup
 
 # The password is read from the environment, because a command line is visible to other users.
@@ -34,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    add("schema", _schema)
+
     load, again = add("load", _load), add("rebuild", _rebuild)
     for subparser in (load, again):
         subparser.add_argument("source", help="a CSV file, a folder of them or a glob pattern")
@@ -52,6 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _schema(_: argparse.Namespace) -> None:
+    """Print the SQL that creates the tables in an external database."""
+    print(schema_script(), end="")
+
+
 def _load(options: argparse.Namespace) -> None:
     """Load CSV exports into tables, an INSERT script or a database."""
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}

@@ -183,11 +183,11 @@ def regional_sales_collated(star: Star) -> DataFrame:
             total("revenue").alias("revenue"),
         )
     )
-    return _compare_states(states.drop(*group))
+    return _compare_states(states, region="region_key").drop(*group)
 
 
-def _compare_states(states: DataFrame) -> DataFrame:
-    in_region = Window.partitionBy("region_name").orderBy(F.desc("revenue"))
+def _compare_states(states: DataFrame, region: str = "region_name") -> DataFrame:
+    in_region = Window.partitionBy(region).orderBy(F.desc("revenue"))
     return states.withColumn("national", F.sum("revenue").over(Window.partitionBy())).select(
         *states.columns,
         average("revenue", "order_count").alias("avg_order_value"),

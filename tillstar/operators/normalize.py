@@ -1,22 +1,15 @@
-"""Split clean, flat order lines into the tables of the star.
+"""Split clean, flat order lines into the tables of the star."""
 
-``order`` names the columns that say which row came first. ``within`` names columns that separate
-independent loads, and they lead every result. ``pick`` chooses the row that describes a key: the
-first for a load, the latest for a merge. Values of different rows are never mixed.
-"""
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.rows import first_per_key
 from tillstar.operators.screening import FEED_ORDER
 from tillstar.schema import TABLES
 from tillstar.star import Star
 
-Pick = Callable[[DataFrame, Sequence[str], Sequence[str], Sequence[str]], DataFrame]
-
 # What each key of a flat row is expected to determine.
 ATTRIBUTES = {
     "customer_id": ("customer_name", "segment"),
@@ -35,82 +28,77 @@ ATTRIBUTES = {
 }
 
 
-def normalize(
-    flat: DataFrame,
-    regions: DataFrame,
-    order: Sequence[str] = FEED_ORDER,
-    within: Sequence[str] = (),
-    pick: Pick = first_per_key,
-) -> Star:
+class Precedence(NamedTuple):
+    """Which row describes a key when its rows disagree. Values of different rows are never mixed.
+
+    ``order`` names the columns that say which row came first. A load takes the first row and a
+    merge the ``latest``. ``within`` names columns that separate independent loads, and they lead
+    every result.
+    """
+
+    order: Sequence[str] = FEED_ORDER
+    within: Sequence[str] = ()
+    latest: bool = False
+
+    def winner(self, row: Column | str) -> Column:
+        """The aggregate that picks among structs whose first fields are the ``order``."""
+        return F.max(row) if self.latest else F.min(row)
+
+    def describe(self, key: str) -> Column:
+        """The aggregate that yields the attributes of a key, as the struct ``described``."""
+        return self.winner(F.struct(*self.order, *ATTRIBUTES[key])).alias("described")
+
+
+FIRST_IN_FEED = Precedence()
+
+
+def normalize(flat: DataFrame, regions: DataFrame, precedence: Precedence = FIRST_IN_FEED) -> Star:
     """All five tables. Each reads only its own columns, so ``flat`` is best a stored table."""
     return Star(
         regions=regions,
-        customers=customer_dim(flat, order, within, pick),
-        products=product_dim(flat, order, within, pick),
-        orders=order_headers(flat, regions, order, within, pick),
-        order_items=order_lines(flat, within),
+        customers=customer_dim(flat, precedence),
+        products=product_dim(flat, precedence),
+        orders=order_headers(flat, regions, precedence),
+        order_items=order_lines(flat, precedence.within),
     )
 
 
-def customer_dim(
-    flat: DataFrame,
-    order: Sequence[str] = FEED_ORDER,
-    within: Sequence[str] = (),
-    pick: Pick = first_per_key,
-) -> DataFrame:
+def customer_dim(flat: DataFrame, precedence: Precedence = FIRST_IN_FEED) -> DataFrame:
     """One row per customer id."""
-    return _describe(flat, "customer_id", order, within, pick)
+    return _one_row_per(flat, "customer_id", precedence)
 
 
-def product_dim(
-    flat: DataFrame,
-    order: Sequence[str] = FEED_ORDER,
-    within: Sequence[str] = (),
-    pick: Pick = first_per_key,
-) -> DataFrame:
+def product_dim(flat: DataFrame, precedence: Precedence = FIRST_IN_FEED) -> DataFrame:
     """One row per product id, under the name that it carries most often."""
-    key = [*within, "product_id"]
-    names = leading_names(name_counts(flat, order, within), within)
+    key = [*precedence.within, "product_id"]
     return (
-        _describe(flat, "product_id", order, within, pick)
-        .join(names, key, "left")
-        .select(*within, *TABLES["products"])
+        flat.where("product_id IS NOT NULL")
+        .groupBy(*key, "product_name")
+        .agg(*name_tally(precedence.order), precedence.describe("product_id"))
+        .groupBy(*key)
+        .agg(leading_name(), precedence.winner("described").alias("described"))
+        .select(*key, "product_name", "described.category", "described.sub_category")
     )
 
 
-def name_counts(
-    flat: DataFrame, order: Sequence[str] = FEED_ORDER, within: Sequence[str] = ()
-) -> DataFrame:
-    """How many rows carry each name of each product, and where it is ``first_seen``."""
-    return (
-        flat.where("product_id IS NOT NULL AND product_name IS NOT NULL")
-        .groupBy(*within, "product_id", "product_name")
-        .agg(F.count("*").alias("name_rows"), F.min(F.struct(*order)).alias("first_seen"))
-    )
+def name_tally(order: Sequence[str] = FEED_ORDER) -> list[Column]:
+    """Aggregates over the rows of one product name: their number and the first one's position."""
+    return [F.count("product_name").alias("name_rows"), F.min(F.struct(*order)).alias("first_seen")]
 
 
-def leading_names(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each product's most frequent name in :func:`name_counts`. The earlier name wins a tie."""
-    return counts.groupBy(*within, "product_id").agg(
-        F.expr("min_by(product_name, struct(-name_rows, first_seen))").alias("product_name"),
-        F.max("name_rows").alias("name_rows"),
-        F.sum("name_rows").alias("total_rows"),
-        F.count("*").alias("name_variants"),
-    )
+def leading_name() -> Column:
+    """The aggregate that picks the most frequent name from tallies. The earlier name wins a tie."""
+    return F.expr("min_by(product_name, struct(-name_rows, first_seen))").alias("product_name")
 
 
 def order_headers(
-    flat: DataFrame,
-    regions: DataFrame,
-    order: Sequence[str] = FEED_ORDER,
-    within: Sequence[str] = (),
-    pick: Pick = first_per_key,
+    flat: DataFrame, regions: DataFrame, precedence: Precedence = FIRST_IN_FEED
 ) -> DataFrame:
     """One row per order id, with its own geography. An unknown region gives a null id."""
     return (
-        _describe(flat, "order_id", order, within, pick)
+        _one_row_per(flat, "order_id", precedence)
         .join(regions, "region_name", "left")
-        .select(*within, *TABLES["orders"])
+        .select(*precedence.within, *TABLES["orders"])
     )
 
 
@@ -119,7 +107,10 @@ def order_lines(flat: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return flat.select(*within, *TABLES["order_items"])
 
 
-def _describe(
-    flat: DataFrame, key: str, order: Sequence[str], within: Sequence[str], pick: Pick
-) -> DataFrame:
-    return pick(flat.where(f"{key} IS NOT NULL"), [*within, key], ATTRIBUTES[key], order)
+def _one_row_per(flat: DataFrame, key: str, precedence: Precedence) -> DataFrame:
+    return (
+        flat.where(f"{key} IS NOT NULL")
+        .groupBy(*precedence.within, key)
+        .agg(precedence.describe(key))
+        .select(*precedence.within, key, *(f"described.{name}" for name in ATTRIBUTES[key]))
+    )

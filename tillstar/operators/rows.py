@@ -12,23 +12,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def first_per_key(
-    rows: DataFrame, key: Sequence[str], columns: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """``columns`` of each key's first row. Each task keeps one row per key before the shuffle."""
-    return _pick(F.min_by, rows, key, columns, order)
-
-
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], columns: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """``columns`` of each key's last row."""
-    return _pick(F.max_by, rows, key, columns, order)
-
-
-def _pick(choose, rows, key, columns, order) -> DataFrame:
-    chosen = choose(F.struct(*columns), F.struct(*order)).alias("_row")
-    return rows.groupBy(*key).agg(chosen).select(*key, "_row.*")
+    """``columns`` of each key's last row. Each task keeps one row per key before the shuffle."""
+    latest = F.max_by(F.struct(*columns), F.struct(*order)).alias("_row")
+    return rows.groupBy(*key).agg(latest).select(*key, "_row.*")
 
 
 def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

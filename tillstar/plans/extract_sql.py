@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`tillstar.plans.extract`."""
 
-from tillstar.plans.common_sql import folded, union_all
+from tillstar.plans.common_sql import folded, money, union_all
 from tillstar.schema import CELLS, MAX_LENGTHS, MAX_LINE_ID, MISSING_TOKENS, VALUE_LISTS
 
 _REQUIRED = [cell for cell in CELLS if cell != "postal_code"]
@@ -96,6 +96,20 @@ PRODUCT_DIM = f"{WITH_FEED} {split('clean')['products']}"
 ORDER_HEADERS = f"{WITH_FEED} {split('clean')['orders']}"
 ORDER_LINES = f"{WITH_FEED} SELECT order_item_id, order_id, product_id, sales FROM clean"
 
+# Counts over the tables `screened` and `accepted`.
+LOAD_COUNTS = union_all(
+    f"""SELECT '{name}' AS dataset, count(*) AS row_count,
+        {money("sum(sales)" if name == "order_items" else "NULL")} AS sales_total FROM ({rows})"""
+    for name, rows in (
+        ("records_read", "FROM screened"),
+        ("records_quarantined", "FROM screened WHERE verdict != 'accepted'"),
+        ("regions", "FROM star_regions"),
+        *split("accepted").items(),
+    )
+)
+
+PREVIEW_LOAD = WITH_FEED + LOAD_COUNTS
+
 CHECK_UNIQUE_KEYS = WITH_FEED + union_all(
     f"""SELECT '{key}' AS key_column, min({key}::VARCHAR) AS key_value, count(*) AS n
     FROM (SELECT {quantifier} {key} FROM {table} WHERE {key} IS NOT NULL)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import integrity
+from tillstar.operators import collation, integrity
 from tillstar.sources.tables import read_star, read_star_table
 
 
@@ -11,6 +11,11 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.check_references(read_star(spark, data_dir))
 
 
+def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphans that miss their parent only by case, accents or trailing spaces."""
+    return collation.orphan_repairs(read_star(spark, data_dir))
+
+
 def orphan_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by which parents a line has, which explains why the views' totals differ."""
     return integrity.reconcile_revenue(read_star(spark, data_dir))

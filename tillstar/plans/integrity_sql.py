@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`tillstar.plans.integrity`."""
 
-from tillstar.plans.common_sql import money, quotient, union_all
+from tillstar.plans.common_sql import folded, money, quotient, union_all
 from tillstar.schema import FOREIGN_KEYS
 
 CHECK_REFERENCES = union_all(
@@ -10,6 +10,14 @@ CHECK_REFERENCES = union_all(
     for child, key, parent in FOREIGN_KEYS
 )
 
+ORPHAN_REPAIRS = union_all(
+    f"""SELECT child_table, key_column, key_value, min({key}) AS parent_key, orphan_rows
+    FROM ({CHECK_REFERENCES}) JOIN star_{parent} ON {folded("key_value")} = {folded(key)}
+    WHERE key_column = '{key}' GROUP BY ALL"""
+    for _, key, parent in FOREIGN_KEYS
+    if parent != "regions"
+)
+
 ORPHAN_REVENUE_RECONCILIATION = f"""
 SELECT order_date IS NOT NULL AS has_order, segment IS NOT NULL AS has_customer,
     region_name IS NOT NULL AS has_region, category IS NOT NULL AS has_product,

@@ -48,15 +48,42 @@ SELECT customer_id, customer_name, segment, count(DISTINCT order_id) AS total_or
     dense_rank() OVER (PARTITION BY segment ORDER BY sum(sales) DESC) AS rank_within_segment
 FROM {CUSTOMER_LINES} GROUP BY customer_id, customer_name, segment"""
 
-CATEGORY_PERFORMANCE = f"""
-SELECT category, sub_category, count(DISTINCT order_id) AS orders_containing,
-    count(*) AS line_items_sold, {money()} AS revenue,
-    {quotient("sum(sales)", "count(*)")} AS avg_line_value,
-    {money("sum(sum(sales)) OVER (PARTITION BY category ORDER BY sum(sales) DESC, sub_category)")}
-        AS running_revenue_in_category,
-    {quotient("100 * sum(sales)", "sum(sum(sales)) OVER (PARTITION BY category)")}
-        AS pct_of_category
-FROM {PRODUCT_LINES} GROUP BY category, sub_category"""
+
+def _category_performance(lines: str) -> str:
+    largest_first = "PARTITION BY category ORDER BY sum(sales) DESC, sub_category"
+    return f"""
+    SELECT category, sub_category, count(DISTINCT order_id) AS orders_containing,
+        count(*) AS line_items_sold, {money()} AS revenue,
+        {quotient("sum(sales)", "count(*)")} AS avg_line_value,
+        {money(f"sum(sum(sales)) OVER ({largest_first})")} AS running_revenue_in_category,
+        {quotient("100 * sum(sales)", "sum(sum(sales)) OVER (PARTITION BY category)")}
+            AS pct_of_category
+    FROM {lines} GROUP BY category, sub_category"""
+
+
+CATEGORY_PERFORMANCE = _category_performance(PRODUCT_LINES)
+
+
+def _join_folded(lines: str, parent: str, key: str) -> str:
+    """Give each line one parent whose key folds like its own, the exact one if there is one."""
+    return f"""(
+        SELECT DISTINCT ON (order_item_id) l.* EXCLUDE ({key}), p.*
+        FROM {lines} l JOIN {parent} p ON {folded(f"l.{key}")} = {folded(f"p.{key}")}
+        ORDER BY l.{key} != p.{key}, p.{key})"""
+
+
+_ONE_SPELLING = f"min(sub_category) OVER (PARTITION BY {folded('sub_category')})"
+_PRODUCTS = f"(SELECT * REPLACE ({_ONE_SPELLING} AS sub_category) FROM star_products)"
+_WITH_PRODUCT = _join_folded("star_order_items", _PRODUCTS, "product_id")
+_WITH_ORDER = _join_folded(_WITH_PRODUCT, "star_orders", "order_id")
+_WITH_CUSTOMER = _join_folded(_WITH_ORDER, "star_customers", "customer_id")
+
+CATEGORY_PERFORMANCE_COLLATED = _category_performance(
+    f"""(SELECT l.* REPLACE (coalesce(o.order_id, {folded("l.order_id")}) AS order_id)
+        FROM {_WITH_PRODUCT} l LEFT JOIN {_WITH_ORDER} o USING (order_item_id))"""
+)
+
+MONTHLY_REVENUE_COLLATED = monthly_revenue(f"{_WITH_CUSTOMER} JOIN star_regions USING (region_id)")
 
 
 def _regional_sales(lines: str, compared) -> str:

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of :mod:`tillstar.plans.loads`."""
 
 from tillstar.plans.common_sql import complete_lines, folded, money, union_all
-from tillstar.plans.extract_sql import cleaned, screened, split
+from tillstar.plans.extract_sql import LOAD_COUNTS, cleaned, screened, split
 from tillstar.plans.kpis_sql import monthly_revenue
 from tillstar.schema import CSV_HEADERS, KEYS, LOADED_TABLES, TABLES
 
@@ -34,16 +34,7 @@ accepted AS (SELECT * FROM screened WHERE verdict = 'accepted'),
 {_TABLES}
 """
 
-LOAD_CSV_TO_STAR = _WITH_LOAD + union_all(
-    f"""SELECT '{name}' AS dataset, count(*) AS row_count,
-        {money("sum(sales)" if name == "order_items" else "NULL")} AS sales_total FROM {rows}"""
-    for name, rows in (
-        ("records_read", "records"),
-        ("records_quarantined", "screened WHERE verdict != 'accepted'"),
-        ("regions", "star_regions"),
-        *((table, f"new_{table}") for table in LOADED_TABLES),
-    )
-)
+LOAD_CSV_TO_STAR = _WITH_LOAD + LOAD_COUNTS
 
 STRICT_CSV_LOAD = f"""{_WITH_LOAD},
 alone AS {screened("clean", line="file_id, order_item_id")},

@@ -21,7 +21,7 @@ from tillstar.operators.cleaning import (
     judge,
     valid_rows,
 )
-from tillstar.operators.normalize import leading_names, name_counts
+from tillstar.operators.normalize import leading_name, name_tally
 from tillstar.operators.rows import latest_per_key, matching, union_all, with_previous
 from tillstar.operators.screening import FEED_ORDER
 from tillstar.schema import TABLES
@@ -74,13 +74,20 @@ def track_product_names(
     key = ["product_id", "product_name"]
 
     def recount(batch: DataFrame, store: TableStore) -> None:
-        added = store.append("name_counts", name_counts(batch))
-        counts = (
-            matching(store.read("name_counts"), added, ["product_id"])
+        added = store.append("name_tallies", batch.groupBy(*key).agg(*name_tally()))
+        touched = (
+            matching(store.read("name_tallies"), added, ["product_id"])
             .groupBy(*key)
             .agg(F.sum("name_rows").alias("name_rows"), F.min("first_seen").alias("first_seen"))
+            .groupBy("product_id")
+            .agg(
+                leading_name(),
+                F.max("name_rows").alias("name_rows"),
+                F.sum("name_rows").alias("total_rows"),
+                F.count("*").alias("name_variants"),
+            )
         )
-        store.upsert(PRODUCT_NAMES, leading_names(counts), ["product_id"])
+        store.upsert(PRODUCT_NAMES, touched, ["product_id"])
 
     named = clean_sales(feed).select("record_no", *key).dropna()
     return maintain(first_sightings(named), folder, recount, trigger)
