@@ -3,14 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import physical_plan, settings
+from tests.support import bag, physical_plan, settings
 from tillstar.operators import kpis
+from tillstar.operators.facts import require
 from tillstar.operators.products import top_n_products
 from tillstar.operators.rfm import customer_rfm
+from tillstar.operators.skew import lookup_join
 from tillstar.operators.slicing import Slicers, filter_tables
+from tillstar.schema import FOREIGN_KEYS, KEYS
 from tillstar.sources.tables import read_star
 
+FIXED_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 
 @pytest.fixture
 def star(spark, medium_dir):
@@ -38,25 +48,29 @@ def test_slicers_and_column_choices_reach_the_scans(star):
     sliced = filter_tables(star, Slicers(state=("Ulmadell",), category=("Furniture",)))
     scans = "\n".join(re.findall("FileScan .*", physical_plan(kpis.monthly_revenue(sliced))))
     assert "EqualTo(state,Ulmadell)" in scans and "EqualTo(category,Furniture)" in scans
-    assert not re.search("product_name|customer_name|city|order_item_id", scans)
-
-
-@pytest.mark.parametrize(
-    ("table", "key"),
-    [("order_items", "product_id"), ("order_items", "order_id"), ("orders", "customer_id")],
-)
-def test_a_key_on_a_third_of_the_rows_is_split_in_the_join(spark, star, table, key):
-    rows = star[table]
-    hot = f"if(pmod(hash({rows.columns[0]}), 3) = 0, '{rows.first()[key]}', {key}) AS {key}"
-    skewed = rows.selectExpr(*(hot if column == key else column for column in rows.columns))
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, scaled_down):
-        wide = kpis.order_revenue(star.replace(**{table: skewed.repartition(8)}))
-        wide.collect()
-    assert re.search(rf"Join\(skew=true\) \[{key}", physical_plan(wide))
+    read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: struct<(.*)>", scans))))
+    assert read == {*KEYS.values(), "order_date", "sales", "state", "category"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_spread_over_tasks_and_joins_as_usual(spark, how):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, nullif(id % 5000, 1)) AS key")
+    lookup = spark.range(4000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, FIXED_TASKS):
+        joined = lookup_join(rows, lookup, "key", "id", how)
+        assert bag(joined) == bag(rows.join(lookup, "key", how))
+        assert largest_task_share(joined) < 0.15
+
+
+@pytest.mark.parametrize("link", FOREIGN_KEYS, ids=lambda link: link.column)
+def test_each_foreign_key_may_have_a_third_of_the_rows(spark, star, link):
+    rows, key = star[link.child], link.column
+    hot = F.when(F.hash(rows.columns[0]) % 3 == 0, star[link.parent].first()[key])
+    skewed = star.replace(**{link.child: rows.withColumn(key, hot.otherwise(F.col(key)))})
+    with settings(spark, FIXED_TASKS):
+        assert largest_task_share(require(skewed[link.child], skewed, link.parent)) < 0.15
+
+
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -12,6 +12,7 @@ from tillstar.operators.facts import latest_order_date
 from tillstar.operators.kpis import card_lines
 from tillstar.operators.ranking import with_position
 from tillstar.operators.rows import union_all
+from tillstar.operators.skew import lookup_join
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -50,7 +51,7 @@ def _first_groups(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Group customers by their most telling product: bought often, not rare and not a staple."""
     telling = "struct(-lines * log1p(buyers) * ln(reach), product_id)"
     return materialize(
-        purchases.join(products, "product_id")
+        lookup_join(purchases, products, "product_id", "customer_id")
         .groupBy("customer_id")
         .agg(
             F.expr(f"max_by(xxhash64(product_id), {telling})").alias("taste"),
@@ -61,7 +62,7 @@ def _first_groups(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 def _group_sales(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
     return (
-        purchases.join(members, "customer_id")
+        lookup_join(purchases, members, "customer_id", "product_id")
         .groupBy("taste", "product_id")
         .agg(F.count("*").alias("fans"))
         .join(products, "product_id")
@@ -83,7 +84,7 @@ def _regroup(purchases: DataFrame, products: DataFrame, members: DataFrame) -> D
         )
     )
     return materialize(
-        purchases.join(homes, "product_id")
+        lookup_join(purchases, homes, "product_id", "customer_id")
         .groupBy("customer_id", "taste")
         .agg(F.expr("sum(lines * pull)").alias("pull"), F.count("*").alias("owned"))
         .groupBy("customer_id")
@@ -108,8 +109,9 @@ def _suggest(purchases: DataFrame, members: DataFrame, lists: DataFrame, count:
         "customer_id", "owned", f"explode(array(taste, {_EVERYBODY})) AS taste"
     ).withColumn("page", F.expr(f"explode(sequence(0, (owned + {count - 1:d}) div {_PAGE}))"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    paged = lists.withColumn("page", F.expr(f"(place - 1) div {_PAGE}"))
     return (
-        pages.join(lists.withColumn("page", F.expr(f"(place - 1) div {_PAGE}")), ["taste", "page"])
+        lookup_join(pages, paged, ["taste", "page"], "customer_id")
         .where(F.col("place") <= F.col("owned") + count)
         .join(purchases, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")

@@ -10,8 +10,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.facts import require
 from tillstar.operators.rows import union_all
+from tillstar.operators.skew import lookup_join
 from tillstar.sources.scratch import materialize, materialize_all
 from tillstar.star import Star
 
@@ -45,7 +45,7 @@ def frequent_baskets(star: Star, min_orders: int = 5, min_share: float = 0.001)
     basket_count = items.agg(F.count_distinct("order_id")).first()[0]
     least = max(min_orders, math.ceil(Fraction(str(min_share)) * basket_count))
     singles = materialize(_frequent_products(items, least))
-    items = items.join(singles, "product_id", "left_semi")
+    items = materialize(_only(items, singles))
 
     pair = "array(product_a, product_b)"
     rarer_first = f"if(orders_a <= orders_b, {pair}, reverse({pair}))"
@@ -72,8 +72,13 @@ def frequent_baskets(star: Star, min_orders: int = 5, min_share: float = 0.001)
 
 
 def _basket_items(star: Star) -> DataFrame:
-    lines = require(star.order_items, star, "products")
-    return materialize(lines.select("order_id", "product_id").distinct())
+    lines = star.order_items.select("order_id", "product_id")
+    known = lookup_join(lines.distinct(), star.products, "product_id", "order_id", "semi", lines)
+    return materialize(known)
+
+
+def _only(items: DataFrame, products: DataFrame) -> DataFrame:
+    return lookup_join(items, products, "product_id", "order_id", "semi")
 
 
 def _frequent_products(items: DataFrame, least: int) -> DataFrame:
@@ -91,7 +96,7 @@ def _frequent_pairs(items: DataFrame, least: int, block_size: int) -> DataFrame:
         _frequent_products(items, least),
         items.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > block_size),
     )
-    sized = items.join(frequent, "product_id", "left_semi").join(large, "order_id", "left")
+    sized = lookup_join(_only(items, frequent), large, "order_id", "product_id", "left", items)
     if large.isEmpty():
         pairs = _count_meetings(sized, block_size)
     else:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.skew import lookup_join
 from tillstar.sources.scratch import materialize
 
 
@@ -39,15 +40,15 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:
     """Replace each node's leader by the one that ``onward`` gives that leader, if any."""
-    return leaders.join(onward.toDF("leader", "next"), "leader", "left").select(
+    return lookup_join(leaders, onward.toDF("leader", "next"), "leader", "node", "left").select(
         "node", F.coalesce("next", "leader").alias("leader")
     )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    one_end = lookup_join(edges, leaders.toDF("a", "x"), "a", "b")
     return (
-        edges.join(leaders.toDF("a", "x"), "a")
-        .join(leaders.toDF("b", "y"), "b")
+        lookup_join(one_end, leaders.toDF("b", "y"), "b", "a", source=edges)
         .where("x != y")
         .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
         .distinct()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of
 from tillstar.functions.money import MONEY, average, percent, total
-from tillstar.operators.facts import customer_totals, order_totals, require
+from tillstar.operators.facts import customer_totals, join_parent, order_totals, require
 from tillstar.operators.ranking import with_position, with_running_totals
 from tillstar.operators.rfm import AT_RISK, customer_rfm
-from tillstar.operators.rows import matching, union_all
+from tillstar.operators.rows import union_all
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -100,9 +100,10 @@ def win_back_list(star: Star) -> DataFrame:
         .select("customer_id", "customer_name", "segment", "recency_days", "frequency", "monetary")
     )
     favourite = "min_by(category, struct(-spent, category)) FILTER (WHERE category IS NOT NULL)"
+    their_orders = require(star.orders, star.replace(customers=targets), "customers")
+    their_lines = join_parent(star.order_items, star, their_orders, "order_id")
     habits = (
-        star.order_items.join(matching(star.orders, targets, ["customer_id"]), "order_id")
-        .join(star.products, "product_id", "left")
+        join_parent(their_lines, star, star.products, "product_id", "left")
         .groupBy("customer_id", "category")
         .agg(
             F.sum("sales").alias("spent"),

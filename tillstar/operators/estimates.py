@@ -3,12 +3,19 @@
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label
 from tillstar.functions.money import CENTS, MONEY, or_zero, total
-from tillstar.operators.facts import complete_order_totals, order_totals, require
+from tillstar.functions.sampling import uniform_draw
+from tillstar.operators.facts import (
+    complete_order_totals,
+    join_parent,
+    order_totals,
+    orders_with_lines,
+    require,
+)
 from tillstar.operators.rfm import TOP_SCORE, label, rfm_measures
 from tillstar.operators.rows import union_all
 from tillstar.operators.slicing import ALL
@@ -134,21 +141,19 @@ def sample_orders(star: Star, share: float = 0.1, seed: int = 0) -> Star:
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    drawn = _uniform_draw("order_id", seed) < share
+    drawn = uniform_draw("order_id", f"{seed:d}") < share
     orders = require(star.orders.where(drawn), star, "regions")
     lines = star.order_items.where(drawn)
-    filled = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    their_lines = join_parent(lines, star, orders, "order_id", "left_semi")
     return star.replace(
-        orders=filled.select(*star.orders.columns),
-        order_items=lines.join(orders, "order_id", "left_semi").select(*lines.columns),
+        orders=orders_with_lines(orders, lines).select(*star.orders.columns),
+        order_items=their_lines.select(*star.order_items.columns),
     )
 
 
 def estimate_regional_revenue(star: Star, sample: Star, share: float = 0.1) -> DataFrame:
     """Each region's exact number of orders, and its revenue scaled up from a sample."""
-    filled = star.orders.join(
-        star.order_items.select("order_id").distinct(), "order_id", "left_semi"
-    )
+    filled = orders_with_lines(star.orders, star.order_items)
     drawn = order_totals(sample.order_items, sample.orders)
     return (
         union_all([filled.select("region_id", "order_id"), drawn.select("region_id", "revenue")])
@@ -160,7 +165,3 @@ def estimate_regional_revenue(star: Star, sample: Star, share: float = 0.1) -> D
             or_zero(f"sum(revenue) / {share!r}BD").alias("estimated_revenue"),
         )
     )
-
-
-def _uniform_draw(key: str, seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / float(1 << 53)

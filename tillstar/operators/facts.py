@@ -1,9 +1,8 @@
 """The joins and pre-aggregations that the reports share.
 
-No join here carries a broadcast hint. Spark broadcasts a table when its measured size allows and
-shuffles otherwise. Totals are summed before they are joined wherever the report permits, which
-flattens a huge order, a best seller or a walk-in account. The remaining joins shuffle both sides
-afresh, the form in which adaptive execution can split a hot key.
+No join here carries a broadcast hint: Spark broadcasts a table only when its size allows. Totals
+are summed before they are joined wherever the report permits, which flattens a huge order, a best
+seller or a walk-in account. Where single lines or orders must be joined, hot keys are salted.
 """
 
 from collections.abc import Collection
@@ -12,15 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import total
-from tillstar.schema import KEYS, TABLES
+from tillstar.operators.skew import lookup_join
+from tillstar.schema import FOREIGN_KEYS, KEYS, TABLES
 from tillstar.star import Star
 
 
+def join_parent(
+    rows: DataFrame, star: Star, parent: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Follow the foreign key ``key`` from lines or orders of ``star``, or from totals of them."""
+    child = next(link.child for link in FOREIGN_KEYS if link.column == key)
+    if KEYS[child] not in rows.columns:
+        return rows.join(parent, key, how)
+    return lookup_join(rows, parent, key, KEYS[child], how, source=star[child])
+
+
 def require(rows: DataFrame, star: Star, parent: str, wanted: Collection[str] = ()) -> DataFrame:
     """Keep the rows whose ``parent`` exists, adding those of its columns that are ``wanted``."""
     key = KEYS[parent]
     added = [column for column in TABLES[parent] if column in wanted and column != key]
-    return rows.join(star[parent].select(key, *added), key, "inner" if added else "left_semi")
+    how = "inner" if added else "left_semi"
+    return join_parent(rows, star, star[parent].select(key, *added), key, how)
 
 
 def complete_orders(star: Star, wanted: Collection[str] = ()) -> DataFrame:
@@ -28,18 +39,30 @@ def complete_orders(star: Star, wanted: Collection[str] = ()) -> DataFrame:
     return require(require(star.orders, star, "customers", wanted), star, "regions", wanted)
 
 
+def orders_by_region(star: Star) -> DataFrame:
+    """Orders whose region exists, with its name."""
+    return require(star.orders, star, "regions", ["region_name"])
+
+
 def complete_lines(star: Star, *columns: str) -> DataFrame:
     """The given columns, from any of the five tables, of the lines that have all four parents."""
     lines = require(star.order_items, star, "products", columns)
-    return lines.join(complete_orders(star, columns), "order_id").select(*columns)
+    return join_parent(lines, star, complete_orders(star, columns), "order_id").select(*columns)
+
+
+def orders_with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    return orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
 
 
 def order_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders that have lines, with their ``revenue`` and ``line_count``."""
+    """The orders that have lines, with their ``revenue`` and ``line_count``.
+
+    The totals are already partitioned by order, so merging beats broadcasting even a small table.
+    """
     return (
         lines.groupBy("order_id")
         .agg(total("sales").alias("revenue"), F.count("*").alias("line_count"))
-        .join(orders, "order_id")
+        .join(orders.hint("merge"), "order_id")
     )
 
 

@@ -17,7 +17,9 @@ from tillstar.operators.facts import (
     complete_lines,
     complete_order_totals,
     customer_totals,
+    join_parent,
     order_totals,
+    orders_by_region,
     product_totals,
     require,
 )
@@ -141,8 +143,7 @@ def category_performance(star: Star) -> DataFrame:
 def regional_sales(star: Star) -> DataFrame:
     """Revenue, orders and customers per state, with its regional rank and national share."""
     states = (
-        order_totals(star.order_items, star.orders)
-        .join(star.regions, "region_id")
+        order_totals(star.order_items, orders_by_region(star))
         .groupBy("region_name", "state")
         .agg(
             F.count("*").alias("order_count"),
@@ -159,13 +160,15 @@ def regional_sales_collated(star: Star) -> DataFrame:
     A merged group shows the smallest of its spellings.
     """
     lines = star.order_items.withColumn("order_id", fold("order_id"))
-    orders = star.orders.withColumns({key: fold(key) for key in ("order_id", "customer_id")})
+    regions = star.regions.withColumn("region_key", fold("region_name"))
+    orders = join_parent(star.orders, star, regions, "region_id").withColumns(
+        {key: fold(key) for key in ("order_id", "customer_id")}
+    )
     group, spelling = ["region_key", "state_key"], ["region_name", "state"]
     members = [["order_id"], ["customer_id"], spelling]
     # Taking the minimum of a text needs a sort, so that waits until one row per spelling is left.
     states = (
         order_totals(lines, orders)
-        .join(star.regions.withColumn("region_key", fold("region_name")), "region_id")
         .withColumn("state_key", fold("state"))
         .groupingSets([group + member for member in members], *group, *sum(members, []))
         .agg(total("revenue").alias("revenue"))
@@ -217,10 +220,9 @@ def kpi_summary(star: Star) -> DataFrame:
 
 def card_lines(star: Star) -> DataFrame:
     """The lines that count on the KPI cards. Their region need not exist."""
-    return (
-        require(star.order_items, star, "products")
-        .join(require(star.orders, star, "customers"), "order_id")
-        .select("order_id", "customer_id", "product_id", "order_date", "sales")
+    lines = require(star.order_items, star, "products")
+    return join_parent(lines, star, require(star.orders, star, "customers"), "order_id").select(
+        "order_id", "customer_id", "product_id", "order_date", "sales"
     )
 
 

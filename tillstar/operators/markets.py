@@ -17,7 +17,12 @@ from tillstar.functions.money import (
     total,
     whole_quotient_sql,
 )
-from tillstar.operators.facts import complete_lines, order_totals
+from tillstar.operators.facts import (
+    complete_lines,
+    order_totals,
+    orders_by_region,
+    orders_with_lines,
+)
 from tillstar.operators.slicing import ALL
 from tillstar.star import Star
 
@@ -45,8 +50,7 @@ def geography_drilldown(star: Star) -> DataFrame:
         "depth", F.expr("slice(array(region_name, state), 1, greatest(depth - 1, 0))")
     )
     return (
-        order_totals(star.order_items, star.orders)
-        .join(star.regions, "region_id")
+        order_totals(star.order_items, orders_by_region(star))
         .groupBy(*places, "customer_id")
         .agg(total("revenue").alias("revenue"), F.count("*").alias("order_count"))
         .rollup(*places)
@@ -114,8 +118,7 @@ def shipping_delay(star: Star) -> DataFrame:
     group = ("region_name", "ship_mode")
     in_group = Window.partitionBy(*group)
     return (
-        star.orders.join(star.order_items.select("order_id").distinct(), "order_id", "left_semi")
-        .join(star.regions, "region_id")
+        orders_with_lines(orders_by_region(star), star.order_items)
         .groupBy(*group, F.datediff("ship_date", "order_date").alias("days"))
         .agg(F.count("*").alias("n"))
         .withColumn("reached", F.sum("n").over(in_group.orderBy("days")))

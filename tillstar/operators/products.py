@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.components import connected_components
 from tillstar.operators.facts import product_totals
+from tillstar.operators.skew import lookup_join
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -36,7 +37,7 @@ def product_alias_groups(flat: DataFrame) -> DataFrame:
         .agg(F.min("product_id").alias("hub"), F.count("*").alias("ids"))
         .where("ids > 1")
     )
-    links = names.join(shared, "product_name").select("product_id", "hub")
+    links = lookup_join(names, shared, "product_name", "product_id").select("product_id", "hub")
     members = connected_components(links).withColumnRenamed("node", "product_id")
     groups = materialize(
         members.groupBy("component").agg(
@@ -46,7 +47,7 @@ def product_alias_groups(flat: DataFrame) -> DataFrame:
     return (
         names.select("product_id")
         .distinct()
-        .join(members.join(groups, "component"), "product_id", "left")
+        .join(lookup_join(members, groups, "component", "product_id"), "product_id", "left")
         .selectExpr(
             "product_id",
             "coalesce(group_id, product_id) AS group_id",

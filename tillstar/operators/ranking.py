@@ -16,6 +16,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.sampling import uniform_draw
+from tillstar.session import shuffle_partitions
+
 RANGES_PER_PARTITION = 8
 # Bounds the splitters, and with them every table that is broadcast in this module.
 MAX_SPLITTERS = 1 << 18
@@ -160,8 +163,7 @@ def _struct_sql(fields: Sequence[str]) -> str:
 
 
 def _splitter_count(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(RANGES_PER_PARTITION * partitions, MAX_SPLITTERS)
+    return min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SPLITTERS)
 
 
 def _in_ranges(keyed: DataFrame) -> DataFrame:
@@ -174,7 +176,7 @@ def _sample(keyed: DataFrame, row_id: str, count: int) -> DataFrame:
     """Up to ``count`` keys, the same ones however the rows are partitioned."""
     row_count = keyed.agg(F.count("*")).scalar()
     return (
-        keyed.selectExpr("_key", f"xxhash64({row_id}) / pow(2, 64) + 0.5 AS _draw")
+        keyed.select("_key", uniform_draw(row_id).alias("_draw"))
         .where(F.col("_draw") * row_count < 2 * count)
         .orderBy("_draw", "_key")
         .limit(count)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.cleaning import PARSED, VALID, judge, raw_rows, typed_rows
+from tillstar.operators.skew import lookup_join
 from tillstar.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -40,7 +41,7 @@ def screen(
     )
     outcome = f"if({position} > _first, '{DUPLICATE}', '{ACCEPTED}')"
     kept = [column for column in judged.columns if column not in ("verdict", "_copy")]
-    return judged.join(repeated, line, "left").selectExpr(
+    return lookup_join(judged, repeated, line, "_copy", "left").selectExpr(
         *kept, f"if(verdict = '{VALID}', {outcome}, verdict) AS verdict"
     )
 

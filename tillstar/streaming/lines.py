@@ -1,13 +1,14 @@
 """KPIs kept current as order lines arrive.
 
 Each job takes the lines as a stream and keeps tables in the store at ``folder``. The joins with the
-standing tables run inside the batch, where adaptive execution can split a hot key. Distinct counts
+standing tables run inside the batch, where they can be pre-aggregated and salted. Distinct counts
 stay exact because the ids already counted are stored, and only new ones add to a count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +17,8 @@ from tillstar.functions.money import or_zero, total
 from tillstar.operators.facts import complete_order_totals, order_totals, require
 from tillstar.operators.kpis import card_lines, kpi_cards, monthly_trend
 from tillstar.operators.rows import matching, not_stored, union_all
+from tillstar.schema import FOREIGN_KEYS
+from tillstar.session import fits_broadcast
 from tillstar.sources.scratch import cached
 from tillstar.sources.store import TableStore
 from tillstar.star import Star
@@ -33,25 +36,25 @@ def track_monthly_revenue(
     """Keep ``monthly_revenue`` equal to the view of that name over all lines so far."""
     counts = {"order_id": "order_count", "customer_id": "active_customers"}
 
-    def update(batch: DataFrame, store: TableStore) -> None:
-        arrived = complete_order_totals(star.replace(order_items=batch)).select(
+    def join(arrived: Star) -> DataFrame:
+        return complete_order_totals(arrived).select(
             month_of("order_date").alias("month"),
             F.col("revenue").alias("monthly_revenue"),
             *counts,
         )
-        with cached(arrived) as orders:
-            parts = [orders.drop(*counts), _count_new(orders, counts, store, within=["month"])]
-            if MONTHLY_REVENUE in store:
-                so_far = store.read(MONTHLY_REVENUE)
-                parts.append(so_far.selectExpr("date(month_start) AS month", "*"))
-            months = (
-                union_all(parts)
-                .groupBy("month")
-                .agg(total("monthly_revenue").alias("monthly_revenue"), *_sums(*counts.values()))
-            )
-            store.replace(MONTHLY_REVENUE, monthly_trend(months))
 
-    return maintain(lines, folder, update, trigger)
+    def update(orders: DataFrame, store: TableStore) -> None:
+        parts = [orders, _count_new(orders, counts, store, within=["month"])]
+        if MONTHLY_REVENUE in store:
+            parts.append(store.read(MONTHLY_REVENUE).selectExpr("date(month_start) AS month", "*"))
+        months = (
+            union_all(parts)
+            .groupBy("month")
+            .agg(total("monthly_revenue").alias("monthly_revenue"), *_sums(*counts.values()))
+        )
+        store.replace(MONTHLY_REVENUE, monthly_trend(months))
+
+    return maintain(lines, folder, _joining(star, join, update), trigger)
 
 
 def track_kpi_cards(
@@ -64,18 +67,17 @@ def track_kpi_cards(
         "product_id": "total_products",
     }
 
-    def update(batch: DataFrame, store: TableStore) -> None:
-        with cached(card_lines(star.replace(order_items=batch))) as joined:
-            amounts = _with_date_span(joined).withColumnRenamed("sales", "revenue")
-            parts = [amounts, _count_new(joined, counts, store)]
-            if KPI_CARDS in store:
-                parts.append(store.read(KPI_CARDS))
-            totals = union_all(parts).agg(
-                total("revenue").alias("revenue"), *_sums(*counts.values()), *_date_span()
-            )
-            store.replace(KPI_CARDS, kpi_cards(totals, "revenue"))
+    def update(joined: DataFrame, store: TableStore) -> None:
+        amounts = _with_date_span(joined).withColumnRenamed("sales", "revenue")
+        parts = [amounts, _count_new(joined, counts, store)]
+        if KPI_CARDS in store:
+            parts.append(store.read(KPI_CARDS))
+        totals = union_all(parts).agg(
+            total("revenue").alias("revenue"), *_sums(*counts.values()), *_date_span()
+        )
+        store.replace(KPI_CARDS, kpi_cards(totals, "revenue"))
 
-    return maintain(lines, folder, update, trigger)
+    return maintain(lines, folder, _joining(star, card_lines, update), trigger)
 
 
 def track_customer_value(
@@ -83,31 +85,31 @@ def track_customer_value(
 ) -> StreamingQuery:
     """Keep lifetime figures in ``customer_value``. A batch rewrites only its own customers."""
     customer = ["customer_id", "segment"]
-    headers = require(star.orders, star, "customers", customer).select(
-        "order_id", "order_date", *customer
-    )
 
-    def update(batch: DataFrame, store: TableStore) -> None:
-        with cached(order_totals(batch, headers)) as orders:
-            parts = [
-                _with_date_span(orders).withColumnRenamed("revenue", "lifetime_value"),
-                _count_new(orders, {"order_id": "total_orders"}, store, within=customer),
-            ]
-            if CUSTOMER_VALUE in store:
-                buyers = orders.select("customer_id").distinct()
-                parts.append(matching(store.read(CUSTOMER_VALUE), buyers, ["customer_id"]))
-            changed = (
-                union_all(parts)
-                .groupBy(*customer)
-                .agg(
-                    *_sums("line_count", "total_orders"),
-                    total("lifetime_value").alias("lifetime_value"),
-                    *_date_span(),
-                )
+    def join(arrived: Star) -> DataFrame:
+        known = require(arrived.orders, arrived, "customers", customer)
+        return order_totals(arrived.order_items, known.select("order_id", "order_date", *customer))
+
+    def update(orders: DataFrame, store: TableStore) -> None:
+        parts = [
+            _with_date_span(orders).withColumnRenamed("revenue", "lifetime_value"),
+            _count_new(orders, {"order_id": "total_orders"}, store, within=customer),
+        ]
+        if CUSTOMER_VALUE in store:
+            buyers = orders.select("customer_id").distinct()
+            parts.append(matching(store.read(CUSTOMER_VALUE), buyers, ["customer_id"]))
+        changed = (
+            union_all(parts)
+            .groupBy(*customer)
+            .agg(
+                *_sums("line_count", "total_orders"),
+                total("lifetime_value").alias("lifetime_value"),
+                *_date_span(),
             )
-            store.upsert(CUSTOMER_VALUE, changed, ["customer_id"])
+        )
+        store.upsert(CUSTOMER_VALUE, changed, ["customer_id"])
 
-    return maintain(lines, folder, update, trigger)
+    return maintain(lines, folder, _joining(star, join, update), trigger)
 
 
 def match_orders(
@@ -139,8 +141,29 @@ def match_orders(
     return maintain(orders, folder, upsert, trigger)
 
 
+def _joining(
+    star: Star, join: Callable[[Star], DataFrame], update: Callable[[DataFrame, TableStore], None]
+) -> Callable[[DataFrame, TableStore], None]:
+    """A batch step that joins the batch to the standing tables once, and hands it to ``update``.
+
+    For a small batch, each large table is first cut down to the rows that the batch refers to. It
+    is then scanned, but never shuffled.
+    """
+
+    def apply_batch(batch: DataFrame, store: TableStore) -> None:
+        arrived = star.replace(order_items=batch)
+        with ExitStack() as caches:
+            for child, key, parent in FOREIGN_KEYS:
+                if fits_broadcast(batch) and not fits_broadcast(star[parent]):
+                    needed = cached(matching(star[parent], arrived[child], [key]))
+                    arrived = arrived.replace(**{parent: caches.enter_context(needed)})
+            update(caches.enter_context(cached(join(arrived))), store)
+
+    return apply_batch
+
+
 def _count_new(
-    rows: DataFrame, counts: dict[str, str], store: TableStore, within: Sequence[str] = ()
+    rows: DataFrame, counts: Mapping[str, str], store: TableStore, within: Sequence[str] = ()
 ) -> DataFrame:
     """For each ``id column: name`` in ``counts``, count the ids not seen before, and store them."""
     ids = rows.unpivot(list(within), list(counts), "kind", "id").distinct()
@@ -150,7 +173,7 @@ def _count_new(
     )
 
 
-def _sums(*counts: str) -> list:
+def _sums(*counts: str) -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
 
 
@@ -158,7 +181,7 @@ def _with_date_span(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "order_date AS first_order_date", "order_date AS last_order_date")
 
 
-def _date_span() -> list:
+def _date_span() -> list[Column]:
     return [
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
