@@ -3,7 +3,6 @@
 import csv
 import io
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -120,18 +119,6 @@ def duck(data_dir):
     return connection
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def physical_plan(rows):
     """The plan as text. After an action it is the one that adaptive execution ended up with."""
     return rows._jdf.queryExecution().executedPlan().toString()

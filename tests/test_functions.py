@@ -7,10 +7,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, frame, settings
+from tests.support import by_key, frame
 from tillstar.functions import cells, money
 from tillstar.functions.dates import utc_day
 from tillstar.functions.text import fold, quote_sql
+from tillstar.session import overriding
 
 # The damaged cells are made up for the test.
 READINGS = {
@@ -54,7 +55,7 @@ READINGS = {
 @pytest.mark.parametrize("parse", READINGS, ids=lambda parse: parse.__name__)
 def test_cells_are_read_strictly(spark, parse, ansi):
     texts = frame(spark, [(text,) for text in READINGS[parse]], text="string")
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
         assert by_key(texts, "text", F.expr(parse("text"))) == READINGS[parse]
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import bag, duck
 from tillstar.plans.registry import all_plans
+from tillstar.session import overriding
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int"}
 EXACT_PLANS = {
@@ -57,5 +58,6 @@ def test_on_awkward_data(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", ON_GENERATED_DATA)
-def test_on_generated_data(spark, small_dir, name):
-    assert_matches_sql(spark, small_dir, name)
+def test_on_generated_data_with_nothing_broadcast(spark, small_dir, name):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(spark, small_dir, name)

@@ -4,13 +4,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, settings
+from tests.support import bag, frame
 from tillstar.operators.ranking import (
     with_position,
     with_running_totals,
     with_tied_ranks,
     with_tiles,
 )
+from tillstar.session import overriding
 
 
 def tied_rows(spark, count):
@@ -69,6 +70,6 @@ def test_one_value_on_half_of_the_rows_is_spread_over_tasks(spark, rank):
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, many_tasks):
+    with overriding(spark, many_tasks):
         tasks = rank(rows).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") > 0))
         assert max(count for _, count in tasks.collect()) < 4000

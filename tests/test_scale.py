@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, physical_plan, settings
+from tests.support import bag, physical_plan
 from tillstar.operators import kpis
 from tillstar.operators.facts import require
 from tillstar.operators.products import top_n_products
@@ -13,6 +13,7 @@ from tillstar.operators.rfm import customer_rfm
 from tillstar.operators.skew import lookup_join
 from tillstar.operators.slicing import Slicers, filter_tables
 from tillstar.schema import FOREIGN_KEYS, KEYS
+from tillstar.session import overriding
 from tillstar.sources.tables import read_star
 
 FIXED_TASKS = {
@@ -28,7 +29,7 @@ def star(spark, medium_dir):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "1000",
     }
-    with settings(spark, as_if_large):
+    with overriding(spark, as_if_large):
         yield read_star(spark, medium_dir)
 
 
@@ -56,7 +57,7 @@ def test_slicers_and_column_choices_reach_the_scans(star):
 def test_a_hot_key_is_spread_over_tasks_and_joins_as_usual(spark, how):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, nullif(id % 5000, 1)) AS key")
     lookup = spark.range(4000).selectExpr("id AS key", "-id AS value")
-    with settings(spark, FIXED_TASKS):
+    with overriding(spark, FIXED_TASKS):
         joined = lookup_join(rows, lookup, "key", "id", how)
         assert bag(joined) == bag(rows.join(lookup, "key", how))
         assert largest_task_share(joined) < 0.15
@@ -67,8 +68,10 @@ def test_each_foreign_key_may_have_a_third_of_the_rows(spark, star, link):
     rows, key = star[link.child], link.column
     hot = F.when(F.hash(rows.columns[0]) % 3 == 0, star[link.parent].first()[key])
     skewed = star.replace(**{link.child: rows.withColumn(key, hot.otherwise(F.col(key)))})
-    with settings(spark, FIXED_TASKS):
-        assert largest_task_share(require(skewed[link.child], skewed, link.parent)) < 0.15
+    evenly_read = skewed[link.child].repartition(16)
+    with overriding(spark, FIXED_TASKS):
+        assert largest_task_share(evenly_read.join(star[link.parent], key)) > 0.3
+        assert largest_task_share(require(evenly_read, skewed, link.parent)) < 0.15
 
 
 def largest_task_share(rows):

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import bag, by_key, csv_text, feed, line, order, star_of, write_files
 from tillstar.jobs.load import QUARANTINE
-from tillstar.operators.kpis import monthly_revenue
+from tillstar.operators.kpis import kpi_summary, monthly_revenue
+from tillstar.session import overriding
 from tillstar.sources import files
 from tillstar.sources.store import TableStore
-from tillstar.sources.tables import region_lookup
+from tillstar.sources.tables import read_star, region_lookup
 from tillstar.streaming import feed as feed_jobs
 from tillstar.streaming import intake, lines
 
@@ -94,6 +95,15 @@ def test_the_monthly_table_equals_the_view_after_every_batch(spark, folder, deli
         assert bag(stored) == bag(monthly_revenue(known))
 
 
+def test_a_small_batch_meets_tables_too_large_to_broadcast(spark, medium_dir, folder, deliver):
+    star = read_star(spark, medium_dir)
+    few = star.replace(order_items=star.order_items.orderBy("order_item_id").limit(20))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        lines.track_kpi_cards(deliver(few.order_items), star, folder).awaitTermination()
+    cards = TableStore(spark, folder).read(lines.KPI_CARDS)
+    assert bag(cards.drop("revenue")) == bag(kpi_summary(few))
+
+
 def test_headers_and_lines_meet_whichever_comes_first(spark, folder, deliver):
     star = star_of(spark, [order("A"), order("B")], [("A", "P-1", 1), ("B", "P-1", 2)])
 

@@ -1,0 +1,32 @@
+"""Expressions over comma-separated text with double-quoted fields and LF or CRLF line ends."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A quote opens a field only at the field's start. Elsewhere it is ordinary text, as in 9" wide.
+_FIELD_START = r"(?<![^,\n])"
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|{_FIELD_START}{_QUOTED_TEXT}"?|"|\r(?!\n))++'
+_FIELD = rf'((?:{_QUOTED_TEXT}")?+[^,]*+),'
+_ALL_QUOTES_CLOSED = rf'^(?:[^"]++|{_FIELD_START}{_QUOTED_TEXT}"|(?<=[^,\n])")*+\z'
+
+
+def split_records(text: Column) -> Column:
+    """The records of a text, without line ends and empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def first_record(text: Column) -> Column:
+    return F.regexp_extract(text, _RECORD, 0)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    return ~text.rlike(_ALL_QUOTES_CLOSED)
+
+
+def split_fields(record: str) -> Column:
+    """The unquoted fields of the record in the named column."""
+    unquoted = """if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    fields = f"regexp_extract_all(concat({record}, ','), r'{_FIELD}', 1)"
+    has_quotes = f"""contains({record}, '"')"""
+    return F.expr(f"if({has_quotes}, transform({fields}, f -> {unquoted}), split({record}, ','))")

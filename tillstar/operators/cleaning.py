@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import cells
 from tillstar.functions.text import array_sql
+from tillstar.operators.rows import join_regions
 from tillstar.schema import CELLS, MAX_LENGTHS, MAX_LINE_ID, REQUIRED_CELLS, VALUE_LISTS
 
 _PARSERS = {
@@ -69,7 +70,8 @@ def with_parsed_cells(raw: DataFrame) -> DataFrame:
 def with_rule_inputs(raw: DataFrame, regions: DataFrame) -> DataFrame:
     """Add all that :data:`RULES` look at: the parsed cells and the ``region_id``, if known."""
     parsed = with_parsed_cells(raw)
-    return parsed.join(regions, "region_name", "left").selectExpr(*parsed.columns, "region_id")
+    located = join_regions(parsed, regions, "region_name", "left")
+    return located.selectExpr(*parsed.columns, "region_id")
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:

@@ -155,9 +155,9 @@ def estimate_regional_revenue(star: Star, sample: Star, share: float = 0.1) -> D
     """Each region's exact number of orders, and its revenue scaled up from a sample."""
     filled = orders_with_lines(star.orders, star.order_items)
     drawn = order_totals(sample.order_items, sample.orders)
+    both = union_all([filled.select("region_id", "order_id"), drawn.select("region_id", "revenue")])
     return (
-        union_all([filled.select("region_id", "order_id"), drawn.select("region_id", "revenue")])
-        .join(star.regions, "region_id")
+        require(both, star, "regions", ["region_name"])
         .groupBy("region_name")
         .agg(
             F.count("order_id").alias("total_orders"),

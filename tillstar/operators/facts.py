@@ -1,6 +1,6 @@
 """The joins and pre-aggregations that the reports share.
 
-No join here carries a broadcast hint: Spark broadcasts a table only when its size allows. Totals
+Apart from the fixed regions, a table is broadcast only when Spark finds it small enough. Totals
 are summed before they are joined wherever the report permits, which flattens a huge order, a best
 seller or a walk-in account. Where single lines or orders must be joined, hot keys are salted.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import total
+from tillstar.operators.rows import join_regions
 from tillstar.operators.skew import lookup_join
 from tillstar.schema import FOREIGN_KEYS, KEYS, TABLES
 from tillstar.star import Star
@@ -20,6 +21,8 @@ def join_parent(
     rows: DataFrame, star: Star, parent: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
     """Follow the foreign key ``key`` from lines or orders of ``star``, or from totals of them."""
+    if key == KEYS["regions"]:
+        return join_regions(rows, parent, key, how)
     child = next(link.child for link in FOREIGN_KEYS if link.column == key)
     if KEYS[child] not in rows.columns:
         return rows.join(parent, key, how)

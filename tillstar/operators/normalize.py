@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.rows import join_regions
 from tillstar.operators.screening import FEED_ORDER
 from tillstar.schema import TABLES
 from tillstar.star import Star
@@ -95,11 +96,9 @@ def order_headers(
     flat: DataFrame, regions: DataFrame, precedence: Precedence = FIRST_IN_FEED
 ) -> DataFrame:
     """One row per order id, with its own geography. An unknown region gives a null id."""
-    return (
-        _one_row_per(flat, "order_id", precedence)
-        .join(regions, "region_name", "left")
-        .select(*precedence.within, *TABLES["orders"])
-    )
+    headers = _one_row_per(flat, "order_id", precedence)
+    located = join_regions(headers, regions, "region_name", "left")
+    return located.select(*precedence.within, *TABLES["orders"])
 
 
 def order_lines(flat: DataFrame, within: Sequence[str] = ()) -> DataFrame:

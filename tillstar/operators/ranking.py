@@ -78,6 +78,7 @@ def with_tied_ranks(
     """
     count = _splitter_count(rows)
     keyed = rows.withColumn("_key", F.expr(_struct_sql([value, "0"])))
+    # With splitters (value, 0) and (value, 1), the odd ranges hold exactly one value each.
     both_ends = _sample(keyed, row_id, count).select(
         F.expr(f"explode(array(_key, {_struct_sql(['_key.k0', '1'])}))").alias("_key")
     )
@@ -121,6 +122,7 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, str], row_id: str, tiles:
     every row is then compared with those.
     """
     indexes = range(len(measures))
+    # Keys of (measure, value, id) put all orderings end to end, so that they share every pass.
     keys = rows.withColumns(
         {
             name: F.expr(_struct_sql([str(index), f"CAST({value} AS decimal(22,4))", row_id]))

@@ -20,6 +20,11 @@ def latest_per_key(
     return rows.groupBy(*key).agg(latest).select(*key, "_row.*")
 
 
+def join_regions(rows: DataFrame, regions: DataFrame, on: str, how: str) -> DataFrame:
+    """Join the region lookup. It is a fixed handful of rows, so it is always broadcast."""
+    return rows.join(F.broadcast(regions), on, how)
+
+
 def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in ``incoming``.
 

@@ -1,7 +1,7 @@
 """Ready-made plans: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds the Parquet tables described in :mod:`tillstar.sources.tables`. Plans that
-store something take an optional ``output`` folder and otherwise use a new folder under
-``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain DuckDB SQL, as an
-independent definition that the tests compare against.
+``data_dir`` holds the Parquet tables described in :mod:`tillstar.sources.tables`. What a plan
+stores goes to a new folder under ``spark.checkpoint.dir``, unless it is given an ``output`` folder.
+The ``*_sql`` modules state the same results in plain DuckDB SQL, as an independent definition that
+the tests compare against.
 """

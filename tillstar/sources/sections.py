@@ -1,0 +1,95 @@
+"""Cut CSV files into *sections*: runs of whole records that are small enough for one task.
+
+A section has its ``source_file``, its ``records``, that file's ``header`` and the number of
+``records_before`` it in the file.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillstar.functions.csv import ends_inside_quotes, first_record, split_records
+from tillstar.sources.scratch import checkpoint
+
+
+def sections_of_files(files: DataFrame) -> DataFrame:
+    """One section per ``content`` of a small file, less its byte-order mark. Needs no shuffle."""
+    text = F.expr("string(if(startswith(content, X'EFBBBF'), substr(content, 4), content))")
+    return files.select("source_file", split_records(text).alias("records")).selectExpr(
+        "*", "get(records, 0) AS header", "0L AS records_before"
+    )
+
+
+def sections_of_lines(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Many sections per large file, from a text scan that Spark splits at any line feed."""
+    pieces = checkpoint(_pieces(lines, lines_per_piece))
+    return _numbered(checkpoint(_realigned(pieces)))
+
+
+def _joined_in_order(order: str, text: str) -> Column:
+    parts = F.sort_array(F.collect_list(F.struct(order, text)))
+    return F.array_join(parts[text], "")
+
+
+def _pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Group the lines of large files into texts, which ``piece`` puts in file order."""
+    return (
+        lines.selectExpr(
+            "source_file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line",
+            r"concat(value, '\n') AS text",
+        )
+        .groupBy("source_file", F.expr(f"struct(block, line div {lines_per_piece} AS n) AS piece"))
+        .agg(_joined_in_order("line", "text").alias("text"))
+    )
+
+
+def _realigned(pieces: DataFrame) -> DataFrame:
+    """Turn pieces into sections by handing the end of a cut record back to where it began.
+
+    Whether a piece starts inside a quoted field depends on all pieces before it. Each piece is
+    therefore read both ways, and a window over these few flags per piece settles which is true.
+    """
+    as_if_inside = F.concat(F.lit('"'), "text")
+    readings = pieces.select(
+        "source_file",
+        "piece",
+        ends_inside_quotes(F.col("text")).alias("opens"),
+        ends_inside_quotes(as_if_inside).alias("stays_open"),
+        (F.length(first_record(as_if_inside)) - 1).alias("overhang"),
+        F.length("text").alias("length"),
+    )
+    # A piece keeps the state, flips it, or ends the same either way and so fixes it.
+    in_file = Window.partitionBy("source_file").orderBy("piece")
+    fixed = F.last(F.expr("if(opens = stays_open, int(opens) - flips, NULL)"), ignorenulls=True)
+    cuts = (
+        readings.withColumn("flips", F.expr("count_if(opens AND NOT stays_open)").over(in_file))
+        .withColumn("fixed", fixed.over(in_file))
+        .withColumn("ends_inside", F.expr("(coalesce(fixed, 0) + flips) % 2 = 1"))
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
+        .withColumn("cut", F.expr("if(starts_inside, overhang, 0)"))
+        .withColumn("section", F.expr("count_if(cut < length)").over(in_file))
+    )
+    fragments = """inline(array(
+        struct(section - int(cut < length) AS section, left(text, cut) AS text),
+        struct(section, substr(text, cut + 1) AS text)))"""
+    return (
+        pieces.join(cuts, ["source_file", "piece"])
+        .selectExpr("source_file", "piece", fragments)
+        .groupBy("source_file", "section")
+        .agg(split_records(_joined_in_order("piece", "text")).alias("records"))
+    )
+
+
+def _numbered(sections: DataFrame) -> DataFrame:
+    """Give each section its file's header and the number of records before it."""
+    in_file = Window.partitionBy("source_file").orderBy("section")
+    starts = sections.selectExpr(
+        "source_file", "section", "size(records) AS size", "get(records, 0) AS opening"
+    ).select(
+        "source_file",
+        "section",
+        F.first("opening", ignorenulls=True).over(in_file).alias("header"),
+        (F.sum("size").over(in_file) - F.col("size")).alias("records_before"),
+    )
+    return sections.join(starts, ["source_file", "section"]).drop("section")

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.session import in_parallel
+from tillstar.session import estimated_bytes, in_parallel, overriding, shuffle_partitions
 from tillstar.sources import files
-from tillstar.sources.exports import unpack_archive
+from tillstar.sources.archive import unpack_archive
 from tillstar.sources.scratch import scratch_folder
 
 DELIVERIES = 3
+_MIN_BYTES_PER_PARTITION = 4 << 20
 
 
 def replay_tables(
@@ -27,7 +28,9 @@ def replay_tables(
     in_parallel(spark, [partial(_pack, *packing, deliveries) for packing in folders.items()])
     for number in range(deliveries):
         streams = [_deliver(folder, rows, number) for folder, rows in folders.items()]
-        start(*streams).awaitTermination()
+        with overriding(spark, {"spark.sql.shuffle.partitions": str(_partitions(tables))}):
+            query = start(*streams)
+        query.awaitTermination()
 
 
 def replay_archive(
@@ -40,6 +43,13 @@ def replay_archive(
         start(inbox).awaitTermination()
 
 
+def _partitions(tables: Sequence[DataFrame]) -> int:
+    """Spark never merges a stream's state partitions, so small tables start with fewer."""
+    spark = tables[0].sparkSession
+    worthwhile = sum(map(estimated_bytes, tables)) // _MIN_BYTES_PER_PARTITION
+    return min(shuffle_partitions(spark), max(worthwhile, spark.sparkContext.defaultParallelism))
+
+
 def _delivery(rows: DataFrame, deliveries: int) -> Column:
     """Every row is in exactly one delivery, chosen by a hash of its first column."""
     return F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries))

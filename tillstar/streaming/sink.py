@@ -1,12 +1,12 @@
 """Run a stream into a :class:`TableStore`, so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.session import overriding
 from tillstar.sources.store import TableStore
 
 # Keyword arguments of `DataStreamWriter.trigger`.
@@ -14,8 +14,13 @@ Trigger = Mapping[str, str | bool]
 # Work off what has arrived, then stop.
 CATCH_UP: Trigger = {"availableNow": True}
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used where the session says nothing else. No row is too late, so state must not live on the heap.
+_DEFAULT_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def maintain(
@@ -43,7 +48,8 @@ def maintain(
         with store.transaction(batch_id=batch_id):
             apply_batch(batch, store)
 
-    with _state_on_disk(spark):
+    settings = {name: spark.conf.get(name, value) for name, value in _DEFAULT_SETTINGS.items()}
+    with overriding(spark, settings):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/_checkpoint")
@@ -66,16 +72,3 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late, so state only grows. Keep it off the heap, unless told otherwise."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_PROVIDER)
