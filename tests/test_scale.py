@@ -14,6 +14,7 @@ from tillstar.operators.skew import lookup_join
 from tillstar.operators.slicing import Slicers, filter_tables
 from tillstar.schema import FOREIGN_KEYS, KEYS
 from tillstar.session import overriding
+from tillstar.sources import catalog
 from tillstar.sources.tables import read_star
 
 FIXED_TASKS = {
@@ -74,6 +75,15 @@ def test_each_foreign_key_may_have_a_third_of_the_rows(spark, star, link):
         assert largest_task_share(require(evenly_read, skewed, link.parent)) < 0.15
 
 
+def test_a_huge_order_is_written_by_many_tasks(spark, star, tmp_path):
+    order_id = F.expr("if(order_item_id % 3 = 0, 'O-huge', order_id)")
+    lines = star.order_items.withColumn("order_id", order_id)
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        catalog.save_tables(star.replace(order_items=lines), "skewed", str(tmp_path), buckets=8)
+    files = spark.table("skewed.order_items").groupBy("_metadata.file_name").count()
+    assert max(size for _, size in files.collect()) < 0.25 * lines.count()
+
+
 def largest_task_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

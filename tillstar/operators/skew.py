@@ -1,8 +1,8 @@
-"""Many-to-one joins that stay balanced when a few keys hold much of the data.
+"""Shuffles that stay balanced when a few keys hold much of the data.
 
-Adaptive execution splits a skewed join by compressed bytes. The rows of a hot key are alike and
-compress so well that a third of all rows can pass for an ordinary partition. Hot keys are
-therefore found by counting, and salted.
+Adaptive execution splits a skewed partition by compressed bytes. The rows of a hot key are alike
+and compress so well that a third of all rows can pass for an ordinary partition. The hottest keys
+are therefore found by counting, and salted. Adaptive execution takes care of milder skew.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tillstar.functions.sampling import uniform_draw
 from tillstar.session import fits_broadcast, shuffle_partitions
 
-# The hottest keys are told from this share of the rows. It affects only balance, never results.
+# Hot keys are told from this share of the rows. That affects only balance, never results.
 SAMPLE_SHARE = 0.01
 MIN_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 32
+MAX_HOT_KEYS = 128
 SALTS_PER_PARTITION = 4
 
 
@@ -38,27 +38,46 @@ def lookup_join(
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, key, how)
 
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hot_hashes = _hot_hashes(rows if source is None else source, key, spread_by)
-    is_hot = F.array_contains(hot_hashes, F.xxhash64(*key))
-    own_salt = F.when(is_hot, F.expr(f"pmod(hash({spread_by}), {salts})")).otherwise(0)
+    salts = _salt_count(rows)
+    is_hot = _is_hot(rows if source is None else source, key, spread_by)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
-        rows.withColumn("_salt", own_salt)
+        rows.withColumn("_salt", _salt(is_hot, spread_by, salts))
         .join(lookup.withColumn("_salt", every_salt).hint("merge"), [*key, "_salt"], how)
         .drop("_salt")
     )
 
 
-def _hot_hashes(rows: DataFrame, key: Sequence[str], spread_by: str) -> Column:
-    """The hashes of the commonest keys, as a subquery that gives both sides the same answer."""
-    return (
+def hot_key_salt(rows: DataFrame, key: str, spread_by: str) -> Column:
+    """A number to shuffle by as well as ``key``: 0, except on the rows of a hot key."""
+    return _salt(_is_hot(rows, [key], spread_by), spread_by, _salt_count(rows))
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _salt(is_hot: Column, spread_by: str, salts: int) -> Column:
+    return F.when(is_hot, F.expr(f"pmod(hash({spread_by}), {salts})")).otherwise(0)
+
+
+def _is_hot(rows: DataFrame, key: Sequence[str], spread_by: str) -> Column:
+    """Whether a key would fill half a partition on its own.
+
+    The subquery is deterministic, so both sides of a join get the same answer. The rollup's total,
+    which has no hash, comes first among the commonest keys and gives the sample's size.
+    """
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    hot = f"key -> key.hash IS NOT NULL AND key.count * {halves} >= sampled"
+    hashes = (
         rows.where(uniform_draw(*key, spread_by) < SAMPLE_SHARE)
-        .groupBy(F.xxhash64(*key).alias("hash"))
+        .select(F.xxhash64(*key).alias("hash"))
+        .rollup("hash")
         .count()
         .where(F.col("count") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"), "hash")
-        .limit(MAX_HOT_KEYS)
-        .agg(F.collect_list("hash"))
-        .scalar()
+        .limit(MAX_HOT_KEYS + 1)
+        .selectExpr("collect_list(struct(hash, count)) AS keys", "max(count) AS sampled")
+        .selectExpr(f"filter(keys, {hot}).hash")
     )
+    return F.array_contains(hashes.scalar(), F.xxhash64(*key))
