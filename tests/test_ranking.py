@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
+from tillstar.operators import ranking
 from tillstar.operators.ranking import (
     with_position,
     with_running_totals,
@@ -56,6 +57,13 @@ def test_tiles_equal_ntile_and_skip_nulls(spark, count):
     assert bag(with_tiles(rows, measures, "id", 5)) == bag(expected)
 
 
+def test_ranks_with_as_many_splitters_as_a_large_cluster_has(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "RANGES_PER_PARTITION", ranking.MAX_SPLITTERS)
+    rows = spark.range(50_000).selectExpr("id", "'x' AS team", "id div 2 AS value")
+    ranked = with_tied_ranks(rows, "value", "id", "team", "overall", "dense")
+    assert ranked.where("overall = 2 * value + 1 AND dense = value + 1").count() == 50_000
+
+
 @pytest.mark.parametrize(
     "rank",
     [

@@ -22,6 +22,7 @@ from tillstar.session import shuffle_partitions
 RANGES_PER_PARTITION = 8
 # Bounds the splitters, and with them every table that is broadcast in this module.
 MAX_SPLITTERS = 1 << 18
+_STEPS_PER_FENCE = 4
 
 
 def with_running_totals(
@@ -189,12 +190,16 @@ def _assign_ranges(keyed: DataFrame, splitters: DataFrame, count: int) -> DataFr
     """Add ``_range``: how many splitters are at most ``_key``.
 
     The binary search is written as one projection per step, which Spark compiles into a single
-    loop body. A lambda over the array would be interpreted.
+    loop body. A lambda over the array would be interpreted. Planning time doubles with each step
+    of an unbroken chain, so a one-element ``explode`` fences off every few steps.
     """
     in_order = splitters.agg(F.sort_array(F.collect_set("_key")))
     search = keyed.withColumns({"_splitters": in_order.scalar(), "_range": F.lit(0)})
     for bit in reversed(range(count.bit_length())):
         step = 1 << bit
         passed = f"get(_splitters, _range + {step - 1}) <= _key"
-        search = search.withColumn("_range", F.expr(f"_range + if({passed}, {step}, 0)"))
+        reached = F.expr(f"_range + if({passed}, {step}, 0)")
+        if bit % _STEPS_PER_FENCE == _STEPS_PER_FENCE - 1:
+            reached = F.explode(F.array(reached))
+        search = search.withColumn("_range", reached)
     return search.drop("_splitters")
