@@ -16,7 +16,6 @@ from tillstar.session import fits_broadcast, shuffle_partitions
 # Hot keys are told from this share of the rows. That affects only balance, never results.
 SAMPLE_SHARE = 0.01
 MIN_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 128
 SALTS_PER_PARTITION = 4
 
 
@@ -65,7 +64,8 @@ def _is_hot(rows: DataFrame, key: Sequence[str], spread_by: str) -> Column:
     """Whether a key would fill half a partition on its own.
 
     The subquery is deterministic, so both sides of a join get the same answer. The rollup's total,
-    which has no hash, comes first among the commonest keys and gives the sample's size.
+    which has no hash, comes first among the commonest keys and gives the sample's size. There
+    cannot be more hot keys than half partitions, so the limit leaves none out.
     """
     halves = 2 * shuffle_partitions(rows.sparkSession)
     hot = f"key -> key.hash IS NOT NULL AND key.count * {halves} >= sampled"
@@ -76,7 +76,7 @@ def _is_hot(rows: DataFrame, key: Sequence[str], spread_by: str) -> Column:
         .count()
         .where(F.col("count") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"), "hash")
-        .limit(MAX_HOT_KEYS + 1)
+        .limit(halves + 1)
         .selectExpr("collect_list(struct(hash, count)) AS keys", "max(count) AS sampled")
         .selectExpr(f"filter(keys, {hot}).hash")
     )
