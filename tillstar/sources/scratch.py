@@ -4,13 +4,13 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.session import in_parallel
-from tillstar.sources.files import escape_glob, make_temporary_folder
+from tillstar.sources.files import escape_glob, make_temporary_folder, short_lived_folder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,14 +35,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, shared_root(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def workspace(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new, empty folder for large intermediate tables. It is removed when the block ends."""
+    return short_lived_folder(spark, shared_root(spark))
+
+
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Compute rows once and continue from a table in shared storage.
 
     The table survives the loss of any executor. Unlike an RDD checkpoint it lets later steps read
-    single columns, and it tells Spark its true size when a join strategy is chosen.
+    single columns, and it tells Spark its true size when a join strategy is chosen. It lasts as
+    long as the application, or as the :func:`workspace` given as ``within``.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{within or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
