@@ -39,11 +39,15 @@ class QualityModel:
         table = F.split(F.lit(" ".join(f"{x:.4f}" for x in self.log_ratios)), " ")
         table = table.cast("array<double>")
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1))
+        def mean(tokens: Column) -> Column:
+            def log_ratio(token: Column, at: Column) -> Column:
+                single, pair = _ngram_buckets(tokens, token, at, len(self.log_ratios))
+                return table[single] + table[pair]
 
-        return _let(_hashed_ngrams(text, len(self.log_ratios)), mean)
+            total = F.aggregate(F.transform(tokens, log_ratio), F.lit(0.0), lambda a, b: a + b)
+            return total / F.greatest(2 * F.size(tokens), F.lit(1))
+
+        return _let(_tokens(text), mean)
 
 
 def fit_quality_model(
@@ -57,8 +61,12 @@ def fit_quality_model(
     """
 
     def histogram(texts: DataFrame) -> dict[int, int]:
-        ngrams = texts.select(F.explode_outer(_hashed_ngrams(_text(), buckets)).alias("bucket"))
-        return dict(ngrams.groupBy("bucket").count().dropna().collect())
+        tokens = texts.select(_tokens(_text()).alias("tokens")).select(
+            "tokens", F.posexplode_outer("tokens").alias("at", "token")
+        )
+        ngrams = _ngram_buckets(F.col("tokens"), F.col("token"), F.col("at"), buckets)
+        found = tokens.dropna(subset="token").select(F.explode_outer(F.array(*ngrams)))
+        return dict(found.toDF("bucket").groupBy("bucket").count().collect())
 
     in_trusted, in_raw = histogram(trusted), histogram(raw)
     if not in_trusted or not in_raw:
@@ -129,14 +137,22 @@ def _judgement(model: QualityModel, rules: QualityRules) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """Sorting puts equal windows side by side. Most texts have none, and skip the sort."""
+    """Sorting puts equal windows side by side. A text whose windows all hash apart skips that."""
+
+    def entry(first: Column, at: Column) -> Column:
+        """The window's words, a tab and its start. `slice` would copy all words every time."""
+        others = (part for step in range(1, width) for part in (F.lit(" "), words[at + step]))
+        return F.concat(first, *others, F.lit("\t"), at.cast("string"))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            neighbours = (F.get(ordered, at + step)["window"] for step in (-1, 1))
-            return entry["window"].isin(*neighbours)
+    def repeated_starts(entries: Column) -> Column:
+        def with_twins(windows: Column) -> Column:
+            return F.filter(
+                entries, lambda _, at: windows[at].isin(*(F.get(windows, at + n) for n in (-1, 1)))
+            )
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        twins = _let(F.transform(entries, lambda one: F.substring_index(one, "\t", 1)), with_twins)
+        starts = F.transform(twins, lambda one: F.substring_index(one, "\t", -1).cast("int"))
+        return F.sort_array(starts)
 
     def covered(starts: Column) -> Column:
         gains = F.transform(
@@ -144,31 +160,33 @@ def _repeated_words(words: Column, width: int) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        starts = _let(F.sort_array(entries), repeated_starts)
-        return F.when(_surplus(windows) > 0, _let(starts, covered)).otherwise(0)
-
     firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-    windows = F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, width)))
-    return _let(windows, count).cast("long")
+    starts = _let(F.sort_array(F.transform(firsts, entry)), repeated_starts)
+    may_repeat = _let(_window_hashes(words, width), _surplus) > 0
+    return F.when(may_repeat, _let(starts, covered)).otherwise(0).cast("long")
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the ``width`` words from each position on, made from those of its two halves."""
+    if width == 1:
+        return words
 
+    def join(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda left, right: F.xxhash64(left, right))
 
-def _hashed_ngrams(text: Column, buckets: int) -> Column:
-    """The bucket of each token and pair of tokens. All pairs of a token with itself share one."""
+    return _let(_window_hashes(words, (width + 1) // 2), join)
 
-    def with_pairs(tokens: Column) -> Column:
-        def pair(token: Column, at: Column) -> Column:
-            return F.when(token == tokens[at], 0).otherwise(bucket(tokens[at] * 1_000_003 + token))
 
-        later_tokens = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(F.transform(tokens, bucket), F.transform(later_tokens, pair))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
-    def bucket(value: Column) -> Column:
-        return F.pmod(value, F.lit(buckets)).cast("int")
 
-    tokens = F.regexp_extract_all(text, F.lit(TOKEN), 0)
-    return _let(F.transform(tokens, lambda token: F.hash(token).cast("long")), with_pairs)
+def _ngram_buckets(tokens: Column, token: Column, at: Column, buckets: int) -> list[Column]:
+    """The buckets of a token, and of its pair with the one before. All stutters share a bucket."""
+    previous = F.get(tokens, at - 1)
+    pair = F.when(token == previous, 0).otherwise(F.hash(previous, token))
+    return [F.pmod(value, F.lit(buckets)) for value in (F.hash(token), pair)]
 
 
 def _surplus(values: Column) -> Column:
