@@ -37,7 +37,7 @@ def site_rules(sites: DataFrame) -> DataFrame:
     """
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     literals = (_escape(part, r"\p{Punct}") for part in (host, path))
-    regex = F.format_string(rf"\A{_SUBDOMAINS}%s(?=[/?#]|\z)%s", *literals)
+    regex = F.format_string(rf"\A{_SUBDOMAINS}(?i:%s)(?=[/?#]|\z)%s", *literals)
     bounded = F.concat(F.lit("|"), host, F.lit("|"), _lower(path))
     possible = sites.where(~path.rlike("[?#]"))
     return _rules(possible, F.concat(host, path), regex, bounded, is_site=True)
