@@ -11,7 +11,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is ``kept`` in ``verdicts``.
 
     Only rows that may have to go are shuffled. An id with several verdicts stays if any keeps it,
-    and a null id always stays. Of rows that repeat both id and text, one stays.
+    and null is an id like any other. Of rows that repeat both id and text, one stays.
     """
     id_type = docs.schema["doc_id"].dataType
     contested = materialize(
@@ -20,9 +20,10 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where("NOT kept OR n > 1")
     )
     may_go = may_be_among(contested, "doc_id")
+    rejected = contested.where("NOT kept").select("doc_id")
     survivors = (
         docs.where(may_go)
-        .join(contested.where("NOT kept"), "doc_id", "left_anti")
+        .join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
         .dropDuplicates(["doc_id", "text"])
     )
     return docs.where(~may_go).unionByName(survivors)
