@@ -123,8 +123,8 @@ class Lexicon:
 
     @classmethod
     def of(cls, terms: Iterable[str], harmless: Iterable[str] = ()) -> "Lexicon":
-        """A lexicon from a word list, in which each edit takes a quarter off a hit's weight."""
-        by_edits = tuple(1 - edits / 4 for edits in range(MAX_EDITS + 1))
+        """A lexicon from a word list, in which each edit takes an eighth off a hit's weight."""
+        by_edits = tuple(1 - edits / 8 for edits in range(MAX_EDITS + 1))
         return cls({term.lower(): by_edits for term in terms}, frozenset(harmless))
 
     @cached_property
