@@ -69,7 +69,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record, as it is read back from newly written WARC archives."""
     with workspace(spark) as folder:
         warc.write_archives(read_pages(spark, data_dir), folder)
-        return warc.describe_records(warc.read_chunks(spark, escape_glob(folder)))
+        records = warc.describe_records(warc.read_chunks(spark, escape_glob(folder)))
+    return records.drop("record_id", "url")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
