@@ -44,6 +44,7 @@ def test_the_index_loses_no_rule_that_trying_them_all_would_find(spark):
     # Rules without letters fit nearly everything, and would hide the others.
     rules = {rule for rule in rules if sum(map(str.isalnum, rule)) >= 3}
     addresses = [join("-é(", rng.randint(0, 9)) for _ in range(500)]
+    addresses += [re.sub("[|*^]+", lambda _: join("-", 1), rule) for rule in sorted(rules)]
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = judge_urls(urls(spark, addresses), patterns(spark, *(("block", r) for r in rules)))
         found = by_key(result, "page_id", "pattern")
