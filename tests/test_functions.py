@@ -91,14 +91,28 @@ def test_fold_ignores_case_accents_and_trailing_spaces_only(spark):
         ["Ёж", "еж"],
         ["İz", "iz"],
         ["Việt", "VIET"],
+        ["Zone Ⅳ", "zone ⅳ"],
+        ["Straße", "STRASSE", "STRAẞE"],
+        ["Łódź", "Lodz"],
+        ["Tromsø", "Tromso", "TROMSǾ"],
+        ["Đà Nẵng", "da nang"],
         ["한"],
         ["하"],
         ["", " "],
     ]
     texts = frame(spark, [(text,) for group in groups for text in group], text="string")
-    keys = by_key(texts, "text", fold("text"))
+    keys = by_key(texts.repartition(1), "text", fold("text"))
     assert all(len({keys[text] for text in group}) == 1 for group in groups)
     assert len(set(keys.values())) == len(groups)
+    collated = texts.groupBy(F.collate("text", "UNICODE_CI_AI_RTRIM")).agg(F.collect_list("text"))
+    assert {frozenset(group) for _, group in collated.collect()} == set(map(frozenset, groups))
+
+
+def test_no_change_of_case_changes_a_folded_key(spark):
+    cased = [char for char in map(chr, range(0x20000)) if char.upper() != char.lower()]
+    pairs = [(f"a{char}", f"A{other}") for char in cased for other in (char.upper(), char.lower())]
+    texts = frame(spark, pairs, text="string", other="string").repartition(1)
+    assert texts.where(fold("text") != fold("other")).collect() == []
 
 
 def test_quoted_text_survives_sql(spark):

@@ -1,5 +1,6 @@
 """Text comparison and quoting."""
 
+import re
 import unicodedata
 from collections.abc import Iterable
 from functools import cache
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # Unicode's block of combining accents, and the planes that hold letters with a case.
 _ACCENTS = range(0x0300, 0x0370)
 _CASED_PLANES = range(0x20000)
+# Letters such as ø and ł have an accent that Unicode does not decompose, but names.
+_STROKED_LETTER = re.compile("LATIN SMALL LETTER ([A-Z]) WITH STROKE")
 
 
 def quote_sql(text: str) -> str:
@@ -29,19 +32,24 @@ def fold(column: str) -> Column:
     a plain string, so joins and groups on it stay hash-based. Spark's ICU collations force
     sort-based aggregation, which is several times slower.
     """
-    text = F.rtrim(column)
-    without_marks = F.regexp_replace(text, f"[{chr(_ACCENTS[0])}-{chr(_ACCENTS[-1])}]", "")
+    text = F.rtrim(F.lower(column))
+    # Going through upper case also joins what has no one-letter counterpart, such as ß and SS. The
+    # trims between the conversions keep Spark from dropping all but the last.
+    caseless = F.lower(F.rtrim(F.upper(text)))
+    without_marks = F.regexp_replace(caseless, f"[{chr(_ACCENTS[0])}-{chr(_ACCENTS[-1])}]", "")
     is_ascii = F.octet_length(column) == F.length(column)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(without_marks, *_base_letters()))
+    return F.when(is_ascii, text).otherwise(F.translate(without_marks, *_base_letters()))
 
 
 @cache
 def _base_letters() -> tuple[str, str]:
-    """Every upper-case or accented letter and, position by position, its plain form."""
+    """Every accented or variant lower-case letter and, position by position, its plain form."""
     letters, bases = [], []
-    for letter in filter(str.isalpha, map(chr, _CASED_PLANES)):
+    for letter in filter(str.islower, map(chr, _CASED_PLANES)):
         base, *marks = unicodedata.normalize("NFD", letter)
-        base = min(base.casefold(), base.lower(), key=len)
+        if stroked := _STROKED_LETTER.fullmatch(unicodedata.name(base, "")):
+            base = stroked[1]
+        base = base.casefold()
         if base != letter and len(base) == 1 and all(ord(mark) in _ACCENTS for mark in marks):
             letters.append(letter)
             bases.append(base)
