@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests.awkward import write_awkward_data
+from tests.support import log_tasks
 from tillstar.session import build_session
 
 
@@ -26,14 +27,26 @@ def spark(tmp_path_factory):
     return session
 
 
+def generated_data(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_data("sf0.01")
+
+
+@pytest.fixture
+def measure(spark, tmp_path_factory):
+    """Run an action, and return what each of its tasks read and shuffled."""
+    return lambda action: log_tasks(spark, tmp_path_factory.mktemp("events"), action)
 
 
 @pytest.fixture(scope="session")

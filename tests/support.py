@@ -2,12 +2,14 @@
 
 import csv
 import io
+import json
 from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
 from tillstar import Star
@@ -17,6 +19,7 @@ FEED_COLUMNS = {"record_no": "bigint", "received_at": "timestamp", **dict.fromke
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
@@ -104,7 +107,7 @@ def bag(rows):
 
 
 def contents(star):
-    return {name: bag(rows) for name, rows in star.tables().items()}
+    return {name: bag(star[name].select(*columns)) for name, columns in TABLES.items()}
 
 
 def by_key(rows, key, value):
@@ -122,3 +125,41 @@ def duck(data_dir):
 def physical_plan(rows):
     """The plan as text. After an action it is the one that adaptive execution ended up with."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def run_fully(rows):
+    rows.write.format("noop").mode("append").save()
+
+
+def log_tasks(spark, folder, action):
+    """One row per task of an action, from an event log that is written to ``folder`` meanwhile."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+
+    def describe(event):
+        metrics = event["Task Metrics"]
+        return {
+            "stage": event["Stage ID"],
+            "scanned": metrics["Input Metrics"]["Records Read"],
+            "received": metrics["Shuffle Read Metrics"]["Total Records Read"],
+            "shuffled": metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+            "shuffled_bytes": metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+            "stored_bytes": metrics["Output Metrics"]["Bytes Written"],
+        }
+
+    with (folder / "events").open() as events:
+        return pd.DataFrame(describe(json.loads(line)) for line in events if "Task Metrics" in line)

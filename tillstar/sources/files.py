@@ -23,11 +23,27 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute location of a path or, if there is none of that name, of a pattern's matches."""
+    if exists(spark, pattern):
+        return [qualified(spark, pattern)]
+    system, location = _locate(spark, pattern)
+    found = [match.getPath().toString() for match in system.globStatus(location) or ()]
+    if not found:
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    return found
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -58,15 +58,6 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return in_parallel(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows too large for Parquet to read thousands at a time."""
-    spark = rows.sparkSession
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are recomputed."""

@@ -1,23 +1,27 @@
 """Watch a folder for CSV exports."""
 
+import warnings
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.errors import LoadRefused
 from tillstar.functions.money import MONEY, or_zero
 from tillstar.jobs.load import QUARANTINE
 from tillstar.operators.cleaning import MALFORMED, invalid_rows, judge, valid_rows
 from tillstar.operators.rows import union_all
 from tillstar.session import in_parallel
 from tillstar.sources.exports import Exports
-from tillstar.sources.files import escape_glob
 from tillstar.sources.scratch import cached
+from tillstar.sources.splits import find_files
 from tillstar.sources.store import TableStore
 from tillstar.streaming.sink import CATCH_UP, Trigger, maintain
 
 STAGED = "staged"
+# Files that state no id are numbered from here, in the order of their arrival.
+FIRST_MADE_UP_ID = 10**15 + 1
 
 
 def watch_exports(
@@ -30,17 +34,19 @@ def watch_exports(
     """Append each new file's valid records to ``staged`` and its others to ``quarantine``.
 
     The stream carries only file names, at most ``files_per_batch`` at a time. The files are read
-    by the batch reader, which can split a large one.
+    by the batch reader, which can split a large one. Spark takes a leading underscore to mean that
+    a file is still being written, so such files wait to be renamed, and a warning names them.
     """
     spark = regions.sparkSession
+    for location in find_files(spark, source):
+        if location.rpartition("/")[2].startswith("_"):
+            warnings.warn(f"{location} is not taken until it loses its underscore", stacklevel=2)
 
     def stage(batch: DataFrame, store: TableStore) -> None:
-        paths = [escape_glob(row.path) for row in batch.collect()]
+        paths = [row.path for row in batch.collect()]
         if not paths:
             return
-        seen = store.notes.get("files_seen", 0)
-        store.notes["files_seen"] = seen + len(paths)
-        with cached(judge(Exports(spark, paths, first_id=seen + 1).records(), regions)) as judged:
+        with cached(judge(_numbered(paths, store).records(), regions)) as judged:
             outputs = {STAGED: valid_rows(judged), QUARANTINE: invalid_rows(judged)}
             in_parallel(spark, [partial(store.append, *output) for output in outputs.items()])
 
@@ -55,21 +61,36 @@ def watch_exports(
     return maintain(arrivals.select("path"), folder, stage, trigger)
 
 
+def _numbered(paths: list[str], store: TableStore) -> Exports:
+    """Made-up ids lie far above the usual stated ones. One that could be in use is refused."""
+    first_id = store.notes.get("next_file_id", FIRST_MADE_UP_ID)
+    exports = Exports(store.spark, paths, first_id)
+    for name, file_id in exports.stated_ids.items():
+        if store.notes.get("has_made_up_ids") and FIRST_MADE_UP_ID <= file_id < first_id:
+            raise LoadRefused(f"{name} states an id that another file may have been given")
+    highest = max([first_id - 1, *exports.stated_ids.values(), *exports.made_up_ids.values()])
+    store.notes["next_file_id"] = highest + 1
+    if exports.made_up_ids:
+        store.notes["has_made_up_ids"] = True
+    return exports
+
+
 def intake_report(store: TableStore) -> DataFrame:
     """What became of the records of each file taken so far."""
     nothing = store.spark.range(0).selectExpr(
-        "id AS file_id", f"CAST(NULL AS {MONEY}) AS sales", "string(NULL) AS verdict"
+        "id AS file_id", "'' AS source_file", f"CAST(0 AS {MONEY}) AS sales", "'' AS verdict"
     )
     records = union_all(
         [
-            store.read_or_empty(STAGED, nothing).select("file_id", "sales"),
-            store.read_or_empty(QUARANTINE, nothing).select("file_id", "verdict"),
+            store.read_or_empty(STAGED, nothing).select("file_id", "source_file", "sales"),
+            store.read_or_empty(QUARANTINE, nothing).select("file_id", "source_file", "verdict"),
         ]
     )
-    return records.groupBy("file_id").agg(
+    per_file = records.groupBy("file_id", "source_file").agg(
         F.count("*").alias("record_count"),
         F.count_if(F.col("verdict") == MALFORMED).alias("malformed_records"),
         F.count_if(F.col("verdict") != MALFORMED).alias("invalid_records"),
         F.count("sales").alias("valid_records"),
         or_zero("sum(sales)").alias("valid_sales"),
     )
+    return per_file.drop("source_file")

@@ -1,17 +1,21 @@
 """What Python code needs when it runs on an executor: this package, and access to files."""
 
 import io
+import uuid
 import zipfile
+from collections.abc import Iterable
 from pathlib import Path
+from threading import Lock
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from tillstar.sources.files import publish_bytes
+from tillstar.sources.files import publish_bytes, qualified
 from tillstar.sources.scratch import scratch_folder
 
 _ARCHIVE = "tillstar-workers.zip"
+_SHIPPING = Lock()
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -20,16 +24,11 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, whether or not it is installed there."""
     context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package = Path(__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark)}/{_ARCHIVE}"
-    publish_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            path = qualified(spark, f"{scratch_folder(spark)}/{_ARCHIVE}")
+            publish_bytes(spark, path, _zipped_package())
+            context.addPyFile(path)
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -40,3 +39,24 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
+def publish_file(folder: str, name: str, parts: Iterable[bytes]) -> None:
+    """Write a file under a hidden name and then rename it.
+
+    A reader never sees half a file, and a repeated task just puts the same content there again.
+    """
+    system, path = locate(folder)
+    draft = f"{path}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None) as stream:
+        for part in parts:
+            stream.write(part)
+    system.move(draft, f"{path}/{name}")
+
+
+def _zipped_package() -> bytes:
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
