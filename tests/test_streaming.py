@@ -126,4 +126,83 @@ def test_each_export_is_taken_once_however_old(spark, folder, tmp_path, crash):
     os.utime(tmp_path / "inbox" / "from the archive.csv", (10**9, 10**9))
     job().awaitTermination()
     report = intake.intake_report(TableStore(spark, folder))
-    assert bag(report) == bag([(1, 2, 0, 1, 1, 10), (2, 2, 0, 1, 1, 10)])
+    assert bag(report) == bag([(intake.FIRST_MADE_UP_ID + n, 2, 0, 1, 1, 10) for n in (0, 1)])
+
+
+def test_stated_and_made_up_file_ids_stay_apart(spark, folder, tmp_path):
+    def take(name):
+        inbox = write_files(tmp_path / "inbox", {name: csv_text([line(1)])})
+        intake.watch_exports(inbox, region_lookup(spark), folder).awaitTermination()
+
+    take("file_id=2.csv")
+    take("monday.csv")
+    take("file_id=3.csv")
+    with pytest.warns(UserWarning, match="_unfinished.csv"):
+        take("_unfinished.csv")
+    report = by_key(intake.intake_report(TableStore(spark, folder)), "file_id", "record_count")
+    assert report == {2: 1, 3: 1, intake.FIRST_MADE_UP_ID: 1}
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_names_count_copies_once_however_far_apart(spark, folder, deliver, crash, committed):
+    def names_after(*numbers):
+        rows = [line(n, product_name="Odd" if n % 2 else "Even") for n in numbers]
+        crash(partial(feed_jobs.track_product_names, deliver(feed(spark, rows)), folder), committed)
+        return bag(TableStore(spark, folder).read(feed_jobs.PRODUCT_NAMES))
+
+    assert names_after(3, 3, 4, 6) == bag([("P-1", "Even", 2, 3, 2)])
+    assert names_after(3, 4, 4, 1) == bag([("P-1", "Odd", 2, 4, 2)])
+
+
+@pytest.mark.parametrize("moved", [False, True])
+def test_a_batch_is_handed_over_once_across_a_crash(spark, folder, deliver, monkeypatch, moved):
+    move = files.move
+
+    def die(*arguments):
+        if moved:
+            move(*arguments)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "move", die)
+        feed_jobs.track_product_names(deliver(feed(spark, [line(1)])), folder)
+    stream = deliver(feed(spark, [line(1), line(2)]))
+    feed_jobs.track_product_names(stream, folder).awaitTermination()
+    assert TableStore(spark, folder).read(feed_jobs.PRODUCT_NAMES).first().total_rows == 2
+
+
+def test_an_order_that_spans_batches_counts_once_across_crashes(spark, folder, deliver, crash):
+    sold = [("O-1", "P-1", 1), ("O-1", "P-1", 2), ("O-2", "P-1", 4)]
+    star = star_of(spark, [order("O-1"), order("O-2", day="2023-05-01")], sold)
+    for arriving, committed in (("= 1", False), ("> 1", True)):
+        stream = deliver(star.order_items.where(f"order_item_id {arriving}"))
+        crash(partial(lines.track_customer_value, stream, star, folder), committed)
+    assert bag(TableStore(spark, folder).read(lines.CUSTOMER_VALUE)) == bag(
+        [("C-1", "Consumer", 3, 2, 7, date(2023, 5, 1), date(2024, 1, 15))]
+    )
+
+
+def test_a_small_batch_does_not_read_the_ids_counted_before(
+    spark, medium_dir, folder, deliver, measure
+):
+    star = read_star(spark, medium_dir)
+
+    def scanned(rows):
+        job = partial(lines.track_customer_value, deliver(rows), star, folder)
+        return measure(lambda: job().awaitTermination()).scanned.sum()
+
+    one_line = star.order_items.orderBy("order_item_id").limit(1)
+    without_history = scanned(one_line)
+    scanned(star.order_items)
+    assert scanned(one_line) == without_history
+
+
+def test_a_running_job_takes_lines_as_they_come(spark, folder, deliver):
+    star = star_of(spark, [order("O-1")], [("O-1", "P-1", 1)])
+    job = lines.track_kpi_cards(deliver(star.order_items), star, folder, {"processingTime": "0 second"})
+    deliver(star.order_items)
+    for query in job:
+        query.processAllAvailable()
+    job.stop()
+    cards = TableStore(spark, folder).read(lines.KPI_CARDS).first()
+    assert (cards.total_revenue, cards.total_orders) == (2, 1)

@@ -75,19 +75,19 @@ def product_dim(flat: DataFrame, precedence: Precedence = FIRST_IN_FEED) -> Data
     return (
         flat.where("product_id IS NOT NULL")
         .groupBy(*key, "product_name")
-        .agg(*name_tally(precedence.order), precedence.describe("product_id"))
+        .agg(*_name_tally(precedence.order), precedence.describe("product_id"))
         .groupBy(*key)
-        .agg(leading_name(), precedence.winner("described").alias("described"))
+        .agg(_leading_name(), precedence.winner("described").alias("described"))
         .select(*key, "product_name", "described.category", "described.sub_category")
     )
 
 
-def name_tally(order: Sequence[str] = FEED_ORDER) -> list[Column]:
+def _name_tally(order: Sequence[str] = FEED_ORDER) -> list[Column]:
     """Aggregates over the rows of one product name: their number and the first one's position."""
     return [F.count("product_name").alias("name_rows"), F.min(F.struct(*order)).alias("first_seen")]
 
 
-def leading_name() -> Column:
+def _leading_name() -> Column:
     """The aggregate that picks the most frequent name from tallies. The earlier name wins a tie."""
     return F.expr("min_by(product_name, struct(-name_rows, first_seen))").alias("product_name")
 

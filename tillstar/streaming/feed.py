@@ -4,8 +4,10 @@ Each takes the feed as a stream and keeps tables in the store at ``folder``. The
 because no row is too late. The higher ``record_no`` wins, not the later arrival.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,14 +23,13 @@ from tillstar.operators.cleaning import (
     judge,
     valid_rows,
 )
-from tillstar.operators.normalize import leading_name, name_tally
-from tillstar.operators.rows import latest_per_key, matching, union_all, with_previous
+from tillstar.operators.rows import latest_per_key, union_all, with_previous
 from tillstar.operators.screening import FEED_ORDER
 from tillstar.schema import TABLES
 from tillstar.session import in_parallel
 from tillstar.sources.scratch import cached
 from tillstar.sources.store import TableStore
-from tillstar.streaming.sink import CATCH_UP, Trigger, first_sightings, maintain
+from tillstar.streaming.sink import CATCH_UP, Relay, Trigger, first_sightings, maintain, relay
 
 ORDERS = "orders"
 PRODUCT_NAMES = "product_names"
@@ -67,30 +68,43 @@ def upsert_orders(
     return maintain(feed, folder, upsert, trigger)
 
 
-def track_product_names(
-    feed: DataFrame, folder: str, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
-    """Keep the most frequent name of every product in ``product_names``. Copies count once."""
+def track_product_names(feed: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> Relay:
+    """Keep the most frequent name of every product in ``product_names``. Copies count once.
+
+    A first query tallies each name, and each product under a null name. Tallies only ever grow, so
+    a second needs to keep just each product's best. Both hold their state in Spark's state store.
+    """
     key = ["product_id", "product_name"]
+    tallies = (
+        _thin_out_copies(clean_sales(feed).select("record_no", *key).dropna())
+        .dropDuplicates(["record_no"])
+        .withColumn("product_name", F.expr("explode(array(product_name, NULL))"))
+        .groupBy(*key)
+        .agg(F.count("*").alias("n"), F.min("record_no").alias("first_seen"))
+    )
 
-    def recount(batch: DataFrame, store: TableStore) -> None:
-        added = store.append("name_tallies", batch.groupBy(*key).agg(*name_tally()))
-        touched = (
-            matching(store.read("name_tallies"), added, ["product_id"])
-            .groupBy(*key)
-            .agg(F.sum("name_rows").alias("name_rows"), F.min("first_seen").alias("first_seen"))
+    def save(changed: DataFrame, store: TableStore) -> None:
+        store.upsert(PRODUCT_NAMES, changed, ["product_id"])
+
+    def pick_names(updates: DataFrame) -> StreamingQuery:
+        variants = updates.selectExpr("product_id", "product_name AS variant").dropDuplicates()
+        best = "min(nvl2(product_name, struct(-n, first_seen, product_name, n), NULL))"
+        products = (
+            union_all([updates, variants])
             .groupBy("product_id")
             .agg(
-                leading_name(),
-                F.max("name_rows").alias("name_rows"),
-                F.sum("name_rows").alias("total_rows"),
-                F.count("*").alias("name_variants"),
+                F.expr(f"{best}.product_name").alias("product_name"),
+                F.expr(f"{best}.n").alias("name_rows"),
+                F.max("n").alias("total_rows"),
+                F.count("variant").alias("name_variants"),
             )
         )
-        store.upsert(PRODUCT_NAMES, touched, ["product_id"])
+        return maintain(products, folder, save, trigger)
+
+    def hand_over(batch: DataFrame, path: str) -> None:
+        batch.write.parquet(path)
 
-    named = clean_sales(feed).select("record_no", *key).dropna()
-    return maintain(first_sightings(named), folder, recount, trigger)
+    return relay(tallies, folder, hand_over, tallies.schema, pick_names, trigger)
 
 
 def track_daily_revenue(
@@ -162,6 +176,17 @@ def monitor_quality(
     return maintain(first_sightings(arrivals), folder, count, trigger)
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows within each task's batches, so that no key's copies flood one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _newer(incoming: DataFrame, stored: DataFrame, key: str, version: str) -> DataFrame:
     """The incoming rows that are new or beat the ``previous`` stored version."""
     return with_previous(incoming, stored, [key]).where(

@@ -1,12 +1,14 @@
 """KPIs kept current as order lines arrive.
 
-Each job takes the lines as a stream and keeps tables in the store at ``folder``. The joins with the
-standing tables run inside the batch, where they can be pre-aggregated and salted. Distinct counts
-stay exact because the ids already counted are stored, and only new ones add to a count.
+Each job takes the lines as a stream and keeps tables in the store at ``folder``. A first query joins
+each batch to the standing tables, as a batch job that can be pre-aggregated and salted. A second
+keeps the totals, and the ids already counted, in Spark's state store. Distinct counts therefore stay
+exact, and a batch touches only the state of its own keys.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +18,13 @@ from tillstar.functions.dates import month_of
 from tillstar.functions.money import or_zero, total
 from tillstar.operators.facts import complete_order_totals, order_totals, require
 from tillstar.operators.kpis import card_lines, kpi_cards, monthly_trend
-from tillstar.operators.rows import matching, not_stored, union_all
+from tillstar.operators.rows import matching, union_all
 from tillstar.schema import FOREIGN_KEYS
 from tillstar.session import fits_broadcast
 from tillstar.sources.scratch import cached
 from tillstar.sources.store import TableStore
 from tillstar.star import Star
-from tillstar.streaming.sink import CATCH_UP, Trigger, maintain
+from tillstar.streaming.sink import CATCH_UP, Relay, Trigger, maintain, relay
 
 MONTHLY_REVENUE = "monthly_revenue"
 KPI_CARDS = "kpi_cards"
@@ -30,86 +32,95 @@ CUSTOMER_VALUE = "customer_value"
 ORDER_TOTALS = "order_totals"
 
 
+@dataclass(frozen=True)
+class _Totals:
+    """What to keep per group of ``within``, from the rows that ``join`` makes of arrived lines.
+
+    ``counts`` maps id columns, ``order_id`` among them, to the names of their distinct counts.
+    ``measures`` maps columns to an aggregate that can be applied again to its own results.
+    """
+
+    join: Callable[[Star], DataFrame]
+    within: Sequence[str]
+    counts: Mapping[str, str]
+    measures: Mapping[str, Callable[[str], Column]]
+
+    def per_id(self, arrived: Star) -> DataFrame:
+        """One row for each id of a batch, so that no id reaches its state more than once."""
+        groupings = [[*self.within, column] for column in self.counts]
+        grouped = self.join(arrived).groupingSets(groupings, *self.within, *self.counts)
+        return grouped.agg(*self._aggregates())
+
+    def so_far(self, ids: DataFrame) -> DataFrame:
+        """The running totals of a stream of :meth:`per_id` rows."""
+        unseen = ids.select(*self.within, *self.counts).dropDuplicates()
+        amounts = ids.where("order_id IS NOT NULL").select(*self.within, *self.measures)
+        counts = [F.count(column).alias(name) for column, name in self.counts.items()]
+        return union_all([unseen, amounts]).groupBy(*self.within).agg(*self._aggregates(), *counts)
+
+    def _aggregates(self) -> list[Column]:
+        return [aggregate(name).alias(name) for name, aggregate in self.measures.items()]
+
+
+_DATE_SPAN = {"first_order_date": F.min, "last_order_date": F.max}
+
+
 def track_monthly_revenue(
     lines: DataFrame, star: Star, folder: str, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
+) -> Relay:
     """Keep ``monthly_revenue`` equal to the view of that name over all lines so far."""
-    counts = {"order_id": "order_count", "customer_id": "active_customers"}
 
     def join(arrived: Star) -> DataFrame:
-        return complete_order_totals(arrived).select(
-            month_of("order_date").alias("month"),
-            F.col("revenue").alias("monthly_revenue"),
-            *counts,
+        return complete_order_totals(arrived).withColumns(
+            {"month": month_of("order_date"), "monthly_revenue": F.col("revenue")}
         )
 
-    def update(orders: DataFrame, store: TableStore) -> None:
-        parts = [orders, _count_new(orders, counts, store, within=["month"])]
-        if MONTHLY_REVENUE in store:
-            parts.append(store.read(MONTHLY_REVENUE).selectExpr("date(month_start) AS month", "*"))
-        months = (
-            union_all(parts)
-            .groupBy("month")
-            .agg(total("monthly_revenue").alias("monthly_revenue"), *_sums(*counts.values()))
-        )
+    def save(months: DataFrame, store: TableStore) -> None:
         store.replace(MONTHLY_REVENUE, monthly_trend(months))
 
-    return maintain(lines, folder, _joining(star, join, update), trigger)
+    counts = {"order_id": "order_count", "customer_id": "active_customers"}
+    totals = _Totals(join, ["month"], counts, {"monthly_revenue": total})
+    return _track(lines, star, folder, trigger, totals, save, "complete")
 
 
 def track_kpi_cards(
     lines: DataFrame, star: Star, folder: str, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
+) -> Relay:
     """Keep ``kpi_cards`` equal to the KPI summary so far, plus the unrounded ``revenue``."""
+
+    def join(arrived: Star) -> DataFrame:
+        return _with_date_span(card_lines(arrived)).withColumnRenamed("sales", "revenue")
+
+    def save(figures: DataFrame, store: TableStore) -> None:
+        store.replace(KPI_CARDS, kpi_cards(figures, "revenue"))
+
     counts = {
         "order_id": "total_orders",
         "customer_id": "total_customers",
         "product_id": "total_products",
     }
-
-    def update(joined: DataFrame, store: TableStore) -> None:
-        amounts = _with_date_span(joined).withColumnRenamed("sales", "revenue")
-        parts = [amounts, _count_new(joined, counts, store)]
-        if KPI_CARDS in store:
-            parts.append(store.read(KPI_CARDS))
-        totals = union_all(parts).agg(
-            total("revenue").alias("revenue"), *_sums(*counts.values()), *_date_span()
-        )
-        store.replace(KPI_CARDS, kpi_cards(totals, "revenue"))
-
-    return maintain(lines, folder, _joining(star, card_lines, update), trigger)
+    totals = _Totals(join, [], counts, {"revenue": total, **_DATE_SPAN})
+    return _track(lines, star, folder, trigger, totals, save, "complete")
 
 
 def track_customer_value(
     lines: DataFrame, star: Star, folder: str, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
+) -> Relay:
     """Keep lifetime figures in ``customer_value``. A batch rewrites only its own customers."""
     customer = ["customer_id", "segment"]
 
     def join(arrived: Star) -> DataFrame:
         known = require(arrived.orders, arrived, "customers", customer)
-        return order_totals(arrived.order_items, known.select("order_id", "order_date", *customer))
-
-    def update(orders: DataFrame, store: TableStore) -> None:
-        parts = [
-            _with_date_span(orders).withColumnRenamed("revenue", "lifetime_value"),
-            _count_new(orders, {"order_id": "total_orders"}, store, within=customer),
-        ]
-        if CUSTOMER_VALUE in store:
-            buyers = orders.select("customer_id").distinct()
-            parts.append(matching(store.read(CUSTOMER_VALUE), buyers, ["customer_id"]))
-        changed = (
-            union_all(parts)
-            .groupBy(*customer)
-            .agg(
-                *_sums("line_count", "total_orders"),
-                total("lifetime_value").alias("lifetime_value"),
-                *_date_span(),
-            )
-        )
-        store.upsert(CUSTOMER_VALUE, changed, ["customer_id"])
+        orders = order_totals(arrived.order_items, known)
+        return _with_date_span(orders).withColumnRenamed("revenue", "lifetime_value")
 
-    return maintain(lines, folder, _joining(star, join, update), trigger)
+    def save(changed: DataFrame, store: TableStore) -> None:
+        columns = [*customer, "line_count", "total_orders", "lifetime_value", *_DATE_SPAN]
+        store.upsert(CUSTOMER_VALUE, changed.select(*columns), ["customer_id"])
+
+    measures = {"line_count": F.sum, "lifetime_value": total, **_DATE_SPAN}
+    totals = _Totals(join, customer, {"order_id": "total_orders"}, measures)
+    return _track(lines, star, folder, trigger, totals, save, "update")
 
 
 def match_orders(
@@ -141,48 +152,30 @@ def match_orders(
     return maintain(orders, folder, upsert, trigger)
 
 
-def _joining(
-    star: Star, join: Callable[[Star], DataFrame], update: Callable[[DataFrame, TableStore], None]
-) -> Callable[[DataFrame, TableStore], None]:
-    """A batch step that joins the batch to the standing tables once, and hands it to ``update``.
-
-    For a small batch, each large table is first cut down to the rows that the batch refers to. It
-    is then scanned, but never shuffled.
-    """
-
-    def apply_batch(batch: DataFrame, store: TableStore) -> None:
+def _track(
+    lines: DataFrame,
+    star: Star,
+    folder: str,
+    trigger: Trigger,
+    totals: _Totals,
+    save: Callable[[DataFrame, TableStore], None],
+    mode: str,
+) -> Relay:
+    def join_batch(batch: DataFrame, path: str) -> None:
+        """A small batch first cuts each large table down, which is then never shuffled."""
         arrived = star.replace(order_items=batch)
         with ExitStack() as caches:
             for child, key, parent in FOREIGN_KEYS:
                 if fits_broadcast(batch) and not fits_broadcast(star[parent]):
                     needed = cached(matching(star[parent], arrived[child], [key]))
                     arrived = arrived.replace(**{parent: caches.enter_context(needed)})
-            update(caches.enter_context(cached(join(arrived))), store)
-
-    return apply_batch
-
-
-def _count_new(
-    rows: DataFrame, counts: Mapping[str, str], store: TableStore, within: Sequence[str] = ()
-) -> DataFrame:
-    """For each ``id column: name`` in ``counts``, count the ids not seen before, and store them."""
-    ids = rows.unpivot(list(within), list(counts), "kind", "id").distinct()
-    new = store.append("counted", not_stored(ids, store.read_or_empty("counted", ids), ids.columns))
-    return new.selectExpr(
-        *within, *(f"bigint(kind = '{column}') AS {name}" for column, name in counts.items())
-    )
+            totals.per_id(arrived).write.parquet(path)
 
+    def add_up(ids: DataFrame) -> StreamingQuery:
+        return maintain(totals.so_far(ids), folder, save, trigger, mode)
 
-def _sums(*counts: str) -> list[Column]:
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    return relay(lines, folder, join_batch, totals.per_id(star).schema, add_up, trigger)
 
 
 def _with_date_span(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "order_date AS first_order_date", "order_date AS last_order_date")
-
-
-def _date_span() -> list[Column]:
-    return [
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
-    ]
+    return rows.withColumns(dict.fromkeys(_DATE_SPAN, F.col("order_date")))

@@ -1,12 +1,16 @@
 """Run a stream into a :class:`TableStore`, so that every batch takes effect exactly once."""
 
+import uuid
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstar.session import overriding
+from tillstar.sources import files
 from tillstar.sources.store import TableStore
 
 # Keyword arguments of `DataStreamWriter.trigger`.
@@ -28,6 +32,7 @@ def maintain(
     folder: str,
     apply_batch: Callable[[DataFrame, TableStore], None],
     trigger: Trigger = CATCH_UP,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Start a query that lets ``apply_batch`` change the store in ``folder`` for each batch.
 
@@ -42,21 +47,63 @@ def maintain(
         if batch_id < applied:
             raise RuntimeError(f"the checkpoint in {folder} is older than its tables")
         if batch_id == applied:
-            # Spark's own state advances only when the batch is read.
-            batch.write.format("noop").mode("append").save()
+            _skip(batch)
             return
         with store.transaction(batch_id=batch_id):
             apply_batch(batch, store)
 
-    settings = {name: spark.conf.get(name, value) for name, value in _DEFAULT_SETTINGS.items()}
-    with overriding(spark, settings):
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{folder}/_checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(on_batch)
-            .start()
-        )
+    return _start(stream, f"{folder}/_checkpoint", on_batch, trigger, mode)
+
+
+class Relay(NamedTuple):
+    """Two queries that run as one job: the second reads what the first hands over."""
+
+    first: StreamingQuery
+    second: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        """Wait until the job ends. If either query fails, stop both and raise its error."""
+        try:
+            while not self.second.awaitTermination(1):
+                if error := self.first.exception():
+                    raise error
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self:
+            query.stop()
+
+
+def relay(
+    stream: DataFrame,
+    folder: str,
+    write_batch: Callable[[DataFrame, str], None],
+    schema: StructType,
+    start_second: Callable[[DataFrame], StreamingQuery],
+    trigger: Trigger = CATCH_UP,
+) -> Relay:
+    """Hand each batch over to a second stream, for steps that one streaming plan cannot combine.
+
+    ``write_batch`` writes Parquet of ``schema`` to the new folder it is given. That is then renamed
+    after the batch, so a batch that Spark repeats is handed over only once.
+    """
+    spark = stream.sparkSession
+    handover = files.make_folder(spark, f"{folder}/handover/batches")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if files.exists(spark, f"{handover}/{batch_id}"):
+            _skip(batch)
+            return
+        draft = f"{folder}/handover/drafts/{uuid.uuid4().hex}"
+        write_batch(batch, draft)
+        files.move(spark, draft, f"{handover}/{batch_id}")
+
+    first = _start(stream, f"{folder}/handover/_checkpoint", on_batch, trigger, "update")
+    if trigger == CATCH_UP:
+        first.awaitTermination()
+    handed = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return Relay(first, start_second(handed.parquet(files.escape_glob(handover))))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -72,3 +119,22 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def _start(
+    stream: DataFrame,
+    checkpoint: str,
+    on_batch: Callable[[DataFrame, int], None],
+    trigger: Trigger,
+    mode: str,
+) -> StreamingQuery:
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in _DEFAULT_SETTINGS.items()}
+    with overriding(spark, settings):
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
+
+
+def _skip(batch: DataFrame) -> None:
+    """Spark's own state advances only when the batch is read."""
+    batch.write.format("noop").mode("append").save()
