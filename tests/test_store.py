@@ -1,10 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import bag, frame
 from tillstar.sources import store as store_module
-from tillstar.sources.scratch import materialize, shared_root
+from tillstar.sources.scratch import materialize, shared_root, workspace
 from tillstar.sources.store import TableStore
 
 
@@ -60,6 +61,23 @@ def test_the_last_upsert_wins_through_folding_and_compaction(store, pairs, monke
     assert bag(earlier) == bag([(1, "old"), (9, "kept")])
 
 
+def test_many_appends_and_commits_leave_few_parts(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_FOLD", 3)
+    for n in range(13):
+        with store.transaction():
+            store.append("a", pairs((n, None)))
+    assert reopened(store).version == 13
+    assert bag(reopened(store).read("a")) == bag([(n, None) for n in range(13)])
+    assert len(store.folders_in_use()) == 3
+
+
+def test_a_workspace_removes_only_its_own_folder(spark):
+    lasting = materialize(spark.range(3))
+    with workspace(spark) as folder:
+        assert materialize(lasting, folder).count() == 3
+    assert not Path(folder).exists() and lasting.count() == 3
+
+
 def test_a_second_writer_does_not_overwrite_a_commit(store):
     rival = reopened(store)
     with store.transaction(writer="first"):

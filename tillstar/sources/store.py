@@ -30,6 +30,8 @@ from tillstar.star import Star
 
 # Beyond this many upserts to a table, they are folded into one to keep reads cheap.
 MAX_PATCHES = 8
+# This many appended parts are folded into one, as many of those again, and so on.
+PARTS_PER_FOLD = 8
 
 
 class TableStore:
@@ -55,8 +57,7 @@ class TableStore:
                 "tables": self._tables,
                 "notes": {**self.notes, **notes},
             }
-            commit = f"{self.folder}/_commits/{state['version']:012d}.json"
-            files.publish_text(self.spark, commit, json.dumps(state))
+            files.publish_text(self.spark, self._commit(state["version"]), json.dumps(state))
         finally:
             self._open_latest()
 
@@ -98,8 +99,13 @@ class TableStore:
         """Add rows to a table, creating it if need be. In a keyed table their keys must be new."""
         if name not in self:
             return self.replace(name, rows)
-        part = self._write(name, rows)
-        self._tables[name]["parts"].append(part)
+        table, part = self._tables[name], self._write(name, rows)
+        table["parts"].append(part)
+        table["appends"] = unfolded = table.get("appends", 1) + 1
+        while unfolded % PARTS_PER_FOLD == 0:
+            latest = table["parts"][-PARTS_PER_FOLD:]
+            table["parts"][-PARTS_PER_FOLD:] = [self._write(name, self._scan(name, latest))]
+            unfolded //= PARTS_PER_FOLD
         return self._scan(name, [part])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -125,9 +131,16 @@ class TableStore:
             for part in table["parts"] + table["patches"]
         }
 
+    def _commit(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version:012d}.json"
+
     def _open_latest(self) -> None:
-        commit = files.last_match(self.spark, f"{files.escape_glob(self.folder)}/_commits/*.json")
-        state = json.loads(files.read_text(self.spark, commit)) if commit else {}
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        version, step = 0, 1
+        while step:
+            found = files.exists(self.spark, self._commit(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        state = json.loads(files.read_text(self.spark, self._commit(version))) if version else {}
         self.version = state.get("version", 0)
         self.notes = state.get("notes", {})
         self._tables = state.get("tables", {})
