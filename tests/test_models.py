@@ -1,12 +1,13 @@
 """Each model against a naive rule on held-out data, and against leaks from the future."""
 
+from calendar import monthrange
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, duck, order, star_of
+from tests.support import bag, by_key, duck, order, star_of
 from tillstar.models import churn, clusters, forecast, recommend, value
 from tillstar.plans import models
 from tillstar.plans.common_sql import CARD_LINES, CUSTOMER_LINES, LINES
@@ -149,3 +150,46 @@ def test_models_cope_with_almost_no_history(spark):
     assert {row.cluster for row in clusters.customer_clusters(star).collect()} == {0}
     assert forecast.revenue_forecast(star).isEmpty()
     assert bag(recommend.product_recommendations(star, passes=0)) == bag([("C-1", 1, "P-2")])
+
+
+def monthly_sales(spark, amount):
+    """Four years with one order at the end of each month, of ``amount(year, month)``."""
+    months = [(year, month) for year in range(2021, 2025) for month in range(1, 13)]
+    days = {f"{y}-{m:02}-{monthrange(y, m)[1]}": amount(y, m) for y, m in months}
+    return star_of(spark, [order(d, day=d) for d in days], [(d, "P-1", x) for d, x in days.items()])
+
+
+def forecasts(star, **options):
+    rows = forecast.revenue_forecast(star, **options).where("region_name = 'East'")
+    return by_key(rows, "month_start", "forecast_revenue")
+
+
+def test_a_yearly_peak_is_forecast_in_full_even_if_other_series_lack_it(spark):
+    peaked = monthly_sales(spark, lambda _, month: 2000 if month == 12 else 100)
+    flat, other_id = monthly_sales(spark, lambda *_: 500), F.expr("'W' || order_id")
+    in_the_west = flat.orders.withColumns({"order_id": other_id, "region_id": F.lit(4)})
+    both = peaked.replace(
+        orders=peaked.orders.union(in_the_west),
+        order_items=peaked.order_items.union(flat.order_items.withColumn("order_id", other_id)),
+    )
+    for star in (peaked, both):
+        found = forecasts(star)
+        assert len(found) == 24
+        assert found == pytest.approx({m: 2000 if m.month == 12 else 100 for m in found}, rel=0.01)
+
+
+def test_a_single_huge_month_is_neither_trend_nor_season(spark):
+    star = monthly_sales(spark, lambda *month: 50_000 if month == (2023, 5) else 100)
+    assert list(forecasts(star).values()) == pytest.approx([100] * 24)
+    assert max(forecasts(star, one_off_factor=float("inf")).values()) > 10_000
+
+
+def test_a_steady_large_account_is_predicted_at_its_own_level(spark):
+    amounts = {f"C-{n}": 50 + n for n in range(100)} | {"C-large": 100_000}
+    days = [f"{year}-{month:02}-15" for year in range(2021, 2025) for month in (2, 5, 8, 11)]
+    orders = [order(f"{key}{day}", key, day) for key in amounts for day in days]
+    lines = [(order_id, "P-1", amounts[key]) for order_id, key, *_ in orders]
+    star = star_of(spark, orders, [*lines, (f"C-0{days[9]}", "P-1", 9_000_000)], amounts)
+    predicted = by_key(value.customer_value_forecast(star), "customer_id", "predicted_revenue")
+    assert predicted["C-large"] == pytest.approx(400_000, rel=0.1)
+    assert predicted["C-0"] < 4_000

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.models.history import (
+    ONE_OFF_FACTOR,
     YEAR,
     linear_score,
     order_history,
@@ -44,12 +45,13 @@ def win_back_campaign_return(
     odds_lift: float = 1.5,
     margin: float = 0.3,
     contact_cost: float = 2.0,
+    one_off_factor: float = ONE_OFF_FACTOR,
 ) -> DataFrame:
     """What contacting each At Risk customer is expected to earn, and whether it pays.
 
-    The chance of returning unprompted and the value of an order are learned. The data holds no
-    past campaign, so a contact is assumed to multiply the odds of one more order by ``odds_lift``.
-    Only that extra chance counts as a return.
+    The chance of returning unprompted and the value of an order are learned. A contact is taken to
+    multiply the odds of one more order by ``odds_lift``, for which past campaigns are a guide
+    (:mod:`tillstar.operators.campaigns`). Only that extra chance counts as a return.
     """
     history = materialize(order_history(star))
     targets = customer_rfm(star).where(F.col("rfm_segment") == AT_RISK)
@@ -59,7 +61,7 @@ def win_back_campaign_return(
     profit = margin * extra_revenue - contact_cost
     return (
         targets.join(_score(history, horizon, 0).select("customer_id", "risk"), "customer_id")
-        .join(typical_order_values(history, 0), "customer_id")
+        .join(typical_order_values(history, 0, one_off_factor), "customer_id")
         .select(
             "customer_id",
             "recency_days",

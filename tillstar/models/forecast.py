@@ -3,7 +3,7 @@
 The model works on monthly totals, whose number depends on the calendar and not on the lines.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero, total
@@ -11,18 +11,22 @@ from tillstar.operators.facts import complete_lines
 from tillstar.star import Star
 
 SERIES = ("region_name", "category")
-# A month counts only up to this multiple of its series' median, so that one huge order does not
-# pass for a trend or a season.
-OUTLIER_FACTOR = 5
+# A series follows its own season where that departs from the common one by more than this many
+# standard errors.
+OWN_SEASON_ERRORS = 3
 
 
-def revenue_forecast(star: Star, months: int = 12) -> DataFrame:
+def revenue_forecast(star: Star, months: int = 12, one_off_factor: float = 5) -> DataFrame:
     """Forecasts for the last ``months`` months, made from the ones before, and for as many ahead.
 
     The first half comes with ``actual_revenue``, and shows how far to trust the second.
+
+    A peak counts in full, however high, if the same month of another year has one too. A month that
+    stands out from its year ``one_off_factor`` times more than it does in all other years is taken
+    for a one-off, and is fitted as those years suggest. Infinity turns that off.
     """
     return (
-        _fit(_monthly_grid(star, months))
+        _fit(_without_one_offs(_monthly_grid(star, months), one_off_factor))
         .where(f"month > until - {months:d}")
         .select(
             *SERIES,
@@ -60,22 +64,44 @@ def _monthly_grid(star: Star, months: int) -> DataFrame:
     )
 
 
+def _without_one_offs(grid: DataFrame, factor: float) -> DataFrame:
+    """Add ``known``: the revenue to learn from. A month's height is relative to its year's median."""
+    year = Window.partitionBy("until", *SERIES, F.expr("(origin - month) div 12"))
+    same_month = Window.partitionBy("until", *SERIES, F.expr("month % 12")).orderBy("month")
+    earlier = same_month.rowsBetween(Window.unboundedPreceding, -1)
+    later = same_month.rowsBetween(1, Window.unboundedFollowing)
+    elsewhere = F.greatest(F.max("height").over(earlier), F.max("height").over(later))
+    expected = F.greatest("elsewhere", F.lit(1))
+    is_one_off = F.isnotnull("elsewhere") & (F.col("height") > factor * expected)
+    return (
+        grid.withColumn("known", F.expr("if(month <= origin, double(revenue), NULL)"))
+        .withColumn("usual", F.expr("median(if(known > 0, known, NULL))").over(year))
+        .withColumn("height", F.expr("known / usual"))
+        .withColumn("elsewhere", elsewhere)
+        .withColumn("known", F.coalesce(F.when(is_one_off, expected * F.col("usual")), "known"))
+    )
+
+
 def _fit(grid: DataFrame) -> DataFrame:
     """Add ``forecast_revenue``.
 
     The trend runs through the mean of the last twelve known months, at the mean year-on-year
-    slope. Neither is distorted by the season. The cycle is shared by all series, which keeps it
-    steady for the small ones.
+    slope. Neither is distorted by the season. All series share a cycle, which keeps it steady for
+    the small ones, and a series departs from it as far as its own years agree on something else.
     """
     series = Window.partitionBy("until", *SERIES)
     season = Window.partitionBy("until", F.expr("month % 12"))
-    usual = F.expr("median(if(known > 0, known, NULL))").over(series)
+    own_season = Window.partitionBy("until", F.expr("month % 12"), *SERIES)
     in_last_year = F.expr("month > origin - 12 AND month <= origin")
+    ratio = F.try_divide("known", "trend")
+    doubt = f"try_divide({OWN_SEASON_ERRORS**2} * variance, pow(own - common, 2))"
+
+    def cycle(months: WindowSpec) -> Column:
+        expected = F.expr("sum(if(known IS NULL, NULL, trend))").over(months)
+        return F.try_divide(F.sum("known").over(months), expected)
+
     return (
-        grid.withColumn("known", F.expr("if(month <= origin, double(revenue), NULL)"))
-        .withColumn("ceiling", OUTLIER_FACTOR * usual)
-        .withColumn("known", F.expr("if(known > ceiling, ceiling, known)"))
-        .withColumn("gain", F.col("known") - F.lag("known", 12).over(series.orderBy("month")))
+        grid.withColumn("gain", F.col("known") - F.lag("known", 12).over(series.orderBy("month")))
         .withColumns(
             {
                 "level": F.avg(F.when(in_last_year, F.col("known"))).over(series),
@@ -84,12 +110,15 @@ def _fit(grid: DataFrame) -> DataFrame:
             }
         )
         .withColumn("trend", F.expr("greatest(level + coalesce(slope, 0) * (month - centre), 0)"))
-        .withColumn(
-            "cycle",
-            F.try_divide(
-                F.sum("known").over(season),
-                F.expr("sum(if(known IS NULL, NULL, trend))").over(season),
-            ),
+        .withColumns(
+            {
+                "common": cycle(season),
+                "own": cycle(own_season),
+                "variance": F.try_divide(
+                    F.var_samp(ratio).over(own_season), F.count(ratio).over(own_season)
+                ),
+            }
         )
-        .withColumn("forecast_revenue", F.expr("greatest(trend * coalesce(cycle, 1), 0)"))
+        .withColumn("cycle", F.expr(f"common + (own - common) * greatest(1 - {doubt}, 0)"))
+        .withColumn("forecast_revenue", F.expr("greatest(trend * coalesce(cycle, common, 1), 0)"))
     )

@@ -16,8 +16,10 @@ YEAR = 365
 MOMENTUM_DAYS = 120
 # A customer's mean order value starts from this many orders of everybody's mean value.
 PRIOR_ORDERS = 5
-# Orders count toward that mean only up to this many standard deviations, on a log scale.
-OUTLIER_DEVIATIONS = 3
+# That start counts for less once a customer's orders differ from everybody's by this many standard
+# errors, on a log scale.
+DISTINCT_ERRORS = 3
+ONE_OFF_FACTOR = 20.0
 
 
 def order_history(star: Star) -> DataFrame:
@@ -54,28 +56,45 @@ def snapshots(history: DataFrame, days_ago: Sequence[int], horizon: int) -> Data
     )
 
 
-def typical_order_values(history: DataFrame, days_ago: int) -> DataFrame:
+def typical_order_values(
+    history: DataFrame, days_ago: int, one_off_factor: float = ONE_OFF_FACTOR
+) -> DataFrame:
     """Each customer's expected ``order_value``, judged from the orders known ``days_ago``.
 
-    One enormous order says little about the next, and neither do just one or two orders. So
-    outliers are clipped, and short histories are pulled toward everybody's mean.
+    Short histories are pulled toward everybody's mean, unless they clearly differ from it, so an
+    account that steadily orders large amounts is expected at its own level. One enormous order says
+    little about the next: a customer's single largest counts for at most ``one_off_factor`` times
+    the mean of their others or the usual order, whichever is more. Infinity turns that off.
     """
-    values = history.where(F.col("age") >= days_ago).selectExpr(
-        "customer_id", "greatest(double(revenue), 0) AS value"
+    customers = materialize(
+        history.where(F.col("age") >= days_ago)
+        .selectExpr("customer_id", "greatest(double(revenue), 0) AS value")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.max("value").alias("largest"),
+            F.expr("sum(value) - max(value)").alias("others"),
+            F.expr("sum(log1p(value))").alias("logs"),
+            F.expr("sum(pow(log1p(value), 2))").alias("squared_logs"),
+        )
     )
-    ceiling = values.selectExpr(
-        f"expm1(avg(log1p(value)) + {OUTLIER_DEVIATIONS} * stddev_pop(log1p(value)))"
+
+    def per_order(rows: DataFrame, amount: str) -> Column:
+        return rows.selectExpr(f"sum({amount}) / sum(orders)").scalar()
+
+    log_mean = per_order(customers, "logs")
+    log_variance = F.greatest(per_order(customers, "squared_logs") - log_mean**2, F.lit(0))
+    usual = F.greatest(F.expr("try_divide(others, orders - 1)"), F.exp(log_mean + log_variance / 2))
+    counted = customers.withColumn(
+        "spent", F.col("others") + F.least("largest", one_off_factor * usual)
     )
-    clipped = values.withColumn("value", F.least("value", ceiling.scalar()))
-    prior = PRIOR_ORDERS * clipped.agg(F.avg("value")).scalar()
-    return (
-        clipped.groupBy("customer_id")
-        .agg(F.sum("value").alias("spent"), F.count("*").alias("orders"))
-        .select(
-            "customer_id",
-            ((F.col("spent") + prior) / (F.col("orders") + PRIOR_ORDERS)).alias("order_value"),
-        )
+    evidence = (F.col("orders") - 1) * (F.expr("logs / orders") - log_mean) ** 2
+    pull = F.least(
+        PRIOR_ORDERS / (F.col("orders") + PRIOR_ORDERS),
+        F.try_divide(DISTINCT_ERRORS**2 * log_variance, evidence),
     )
+    value = pull * per_order(counted, "spent") + (1 - pull) * F.expr("spent / orders")
+    return counted.select("customer_id", value.alias("order_value"))
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.models.history import (
+    ONE_OFF_FACTOR,
     YEAR,
     linear_score,
     order_history,
@@ -23,18 +24,20 @@ FEATURES = (
 )
 
 
-def customer_value_forecast(star: Star, days_ago: int = YEAR) -> DataFrame:
+def customer_value_forecast(
+    star: Star, days_ago: int = YEAR, one_off_factor: float = ONE_OFF_FACTOR
+) -> DataFrame:
     """Each customer's revenue in the year after ``days_ago``, predicted from earlier orders only.
 
-    The prediction is a number of orders, learned from the year before, times the customer's typical
-    order value. ``days_ago=0`` predicts the coming year.
+    The prediction is a number of orders, learned from the year before, times the customer's
+    :func:`~tillstar.models.history.typical_order_values`. ``days_ago=0`` predicts the coming year.
     """
     history = materialize(order_history(star))
     customers = snapshots(history, [days_ago, days_ago + YEAR], YEAR)
     orders = _fit(customers.where(F.col("days_ago") > days_ago))
     return (
         customers.where(F.col("days_ago") == days_ago)
-        .join(typical_order_values(history, days_ago), "customer_id")
+        .join(typical_order_values(history, days_ago, one_off_factor), "customer_id")
         .select(
             "customer_id",
             "prior_revenue",
