@@ -18,6 +18,12 @@ from tillstar.llm.batches import (
 )
 from tillstar.llm.fuzzy import MAX_EDITS, FuzzyMatcher
 
+# Everyday insults in English, German, French and Spanish, to start from where labels are scarce.
+COMMON_INSULTS = tuple(
+    """idiot moron imbecile cretin stupid dumbass jackass asshole bastard loser scumbag
+    dummkopf trottel arschloch schwachkopf abruti connard crétin imbécile salaud
+    idiota imbécil estúpido gilipollas pendejo""".split()
+)
 # Quotation marks, and cue words in English, German, French and Spanish.
 QUOTES = "\"'“”„‘’‚«»‹›"
 REPORTING_WORDS = frozenset(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.sampling import uniform_draw
 from tillstar.llm.batches import id_and_text, map_slices, owners
 from tillstar.llm.fuzzy import MAX_EDITS
-from tillstar.llm.lexicon import Context, Lexicon, Words
+from tillstar.llm.lexicon import COMMON_INSULTS, Context, Lexicon, Words
 from tillstar.sources.scratch import materialize, workspace
 
 # The inputs of the logistic model, as SQL over the columns of `Lexicon.weigh`.
@@ -43,7 +43,7 @@ class Training:
     At most ``max_examples`` labelled documents are used, drawn by a hash of their id. A term must
     be ``min_precision`` toxic, and among the ``terms_per_text`` best reasons for some toxic text.
     Until the labels say otherwise, a term is taken to be misspelled in ``misspelling_rate`` of its
-    uses.
+    uses. ``listed_terms`` are always terms, and start as if seen in ``listed_uses`` toxic texts.
     """
 
     max_examples: int = 200_000
@@ -53,6 +53,8 @@ class Training:
     min_precision: float = 0.7
     terms_per_text: int = 5
     misspelling_rate: float = 0.05
+    listed_terms: tuple[str, ...] = COMMON_INSULTS
+    listed_uses: int = 10
 
 
 def fit_toxicity_model(
@@ -64,7 +66,7 @@ def fit_toxicity_model(
     """Learn from the documents for whose ``doc_id`` ``labels`` has ``toxic`` 0 or 1.
 
     Null labels are ignored. Copies of a text count once, and are toxic if any is labelled so.
-    Without both toxic and other examples the lexicon is empty, and all texts get the same score.
+    Without both toxic and other examples the lexicon has only the listed terms.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
@@ -142,7 +144,7 @@ def _learn_lexicon(examples: DataFrame, counts: DataFrame, training: Training) -
     totals = counts.selectExpr("sum(toxic)", "sum(clean)", "count_if(toxic > 0)")
     toxic, clean, tested = totals.first()
     if not toxic or not clean:
-        return Lexicon({})
+        return _weigh_spellings([], counts, 0, training)
     # Chance alone gives at most about one of the tested words this much surprise.
     candidates = (
         counts.withColumn("surprise", _surprise(toxic / (toxic + clean)))
@@ -179,17 +181,19 @@ def _best_reasons(examples: DataFrame, candidates: DataFrame, training: Training
         .withColumn("place", F.row_number().over(by_surprise))
         .where(F.col("place") <= training.terms_per_text)
     )
-    return sorted(row.word for row in reasons.select("word").distinct().collect())
+    return [row.word for row in reasons.select("word").distinct().collect()]
 
 
 def _weigh_spellings(
-    terms: list[str], counts: DataFrame, toxic_per_clean: float, training: Training
+    learned: list[str], counts: DataFrame, toxic_per_clean: float, training: Training
 ) -> Lexicon:
     """Judge each term and distance by the words of the examples that it matches.
 
     Neighbours that clean texts use repeatedly are harmless. The remaining ones are rare, and so
     show what to expect of a neighbour that has never been seen.
     """
+    listed = {term.lower() for term in training.listed_terms}
+    terms = sorted(listed.union(learned))
     shared = counts.sparkSession.sparkContext.broadcast(Lexicon.of(terms))
 
     def match(batch: pa.RecordBatch) -> list:
@@ -207,7 +211,10 @@ def _weigh_spellings(
 
     def weight(term: str, edits: int) -> float:
         toxic, clean = seen.get((term, edits), (0, 0))
-        expected = seen[term, 0][0] * training.misspelling_rate**edits if edits else 0
+        expected = training.listed_uses * (term in listed)
+        if edits:
+            uses = expected + seen.get((term, 0), (0, 0))[0]
+            expected = uses * training.misspelling_rate**edits
         beyond_chance = max(toxic - toxic_per_clean * clean, 0)
         return (beyond_chance + expected) / (toxic + clean + expected + 1)
 
