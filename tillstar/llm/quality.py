@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.sampling import uniform_draw
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
 # Runs of punctuation are tokens of their own, and case is kept: both tell junk from prose.
@@ -50,6 +52,19 @@ class QualityModel:
         return _let(_tokens(text), mean)
 
 
+def trusted_documents(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 500_000
+) -> DataFrame:
+    """The documents whose ``doc_id`` has ``quality`` 1 in ``labels``. Null labels are ignored.
+
+    At most ``max_examples`` ids are drawn, by their hash. They can thus be broadcast, and no text
+    is shuffled.
+    """
+    good = labels.where("doc_id IS NOT NULL AND int(quality) = 1").select("doc_id").distinct()
+    sample = good.orderBy(uniform_draw("doc_id"), "doc_id").limit(max_examples)
+    return docs.join(F.broadcast(sample), "doc_id", "left_semi")
+
+
 def fit_quality_model(
     trusted: DataFrame, raw: DataFrame, buckets: int = 10_000, smoothing: float = 10.0
 ) -> QualityModel:

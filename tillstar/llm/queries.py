@@ -13,7 +13,6 @@ from tillstar.llm.exact_dedup import find_duplicates_in_files
 from tillstar.llm.near_dedup import find_near_duplicates
 from tillstar.llm.tables import documents_path, read_documents, read_labels, read_pages
 from tillstar.llm.tokenizing import ID_TYPE, Encoder, tokenizer_path
-from tillstar.operators.prefilter import only_keys
 from tillstar.sources.files import escape_glob
 from tillstar.sources.scratch import workspace
 
@@ -108,9 +107,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The documents labelled with ``quality`` 1 as the trusted text, against all documents."""
-    good = labels.where("int(quality) = 1").select(F.col("doc_id").cast("long"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return quality.fit_quality_model(only_keys(texts, good, "doc_id"), texts)
+    return quality.fit_quality_model(quality.trusted_documents(docs, labels), docs)
 
 
 def pack(docs: DataFrame) -> DataFrame:
