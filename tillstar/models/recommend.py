@@ -61,20 +61,20 @@ def _first_groups(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _group_sales(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
-    return (
+    fans = materialize(
         lookup_join(purchases, members, "customer_id", "product_id")
         .groupBy("taste", "product_id")
         .agg(F.count("*").alias("fans"))
-        .join(products, "product_id")
     )
+    volumes = members.groupBy("taste").agg(F.sum("owned").alias("volume"))
+    sales = lookup_join(fans, products, "product_id", "taste")
+    return lookup_join(sales, volumes, "taste", "product_id", source=fans)
 
 
 def _regroup(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
     """Move each product to the group that most exceeds chance in buying it. Customers follow."""
-    volumes = members.groupBy("taste").agg(F.sum("owned").alias("volume"))
     homes = materialize(
         _group_sales(purchases, products, members)
-        .join(volumes, "taste")
         .withColumn("pull", F.expr("(fans - share * volume) / buyers"))
         .groupBy("product_id")
         .agg(
@@ -109,9 +109,12 @@ def _suggest(purchases: DataFrame, members: DataFrame, lists: DataFrame, count:
         "customer_id", "owned", f"explode(array(taste, {_EVERYBODY})) AS taste"
     ).withColumn("page", F.expr(f"explode(sequence(0, (owned + {count - 1:d}) div {_PAGE}))"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    paged = lists.withColumn("page", F.expr(f"(place - 1) div {_PAGE}"))
+    paged = materialize(lists.withColumn("page", F.expr(f"(place - 1) div {_PAGE}")))
+    # An account that owns much has many pages. They are dealt out before they become candidates,
+    # and each task keeps only its own best ones for the final ranking.
+    dealt = pages.repartition("customer_id", "page")
     return (
-        lookup_join(pages, paged, ["taste", "page"], "customer_id")
+        lookup_join(dealt, paged, ["taste", "page"], "customer_id", source=pages)
         .where(F.col("place") <= F.col("owned") + count)
         .join(purchases, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")

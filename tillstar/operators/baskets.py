@@ -17,8 +17,6 @@ from tillstar.star import Star
 
 # Baskets with more products than this are large: they are set aside or cut into blocks.
 BLOCK_SIZE = 256
-# Every basket that a product sets aside costs one lookup per candidate pair.
-MAX_SET_ASIDE = 8
 
 
 def product_pairs(star: Star, min_orders: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -104,19 +102,27 @@ def _frequent_pairs(items: DataFrame, least: int, block_size: int) -> DataFrame:
         largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
         set_aside = materialize(
             in_large.withColumn("place", F.row_number().over(largest_first))
-            .where(F.col("place") <= min(least - 1, MAX_SET_ASIDE))
+            .where(F.col("place") < least)
             .select("product_id", "order_id")
         )
         expanded = sized.join(set_aside, ["product_id", "order_id"], "left_anti")
-        pairs = _add_set_aside(_count_meetings(expanded, block_size), set_aside, in_large)
-    return (
-        pairs.where(F.col("orders_both") >= least)
-        .join(frequent.toDF("product_a", "orders_a"), "product_a")
-        .join(frequent.toDF("product_b", "orders_b"), "product_b")
-        .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
+        candidates = materialize(_count_meetings(expanded, block_size))
+        pairs = _add_set_aside(candidates, set_aside, in_large, least)
+    pairs = materialize(pairs.where(F.col("orders_both") >= least))
+    return _for_both(pairs, frequent, "orders").select(
+        "product_a", "product_b", "orders_both", "orders_a", "orders_b"
     )
 
 
+def _for_both(pairs: DataFrame, per_product: DataFrame, name: str) -> DataFrame:
+    """Add a product's value for each side, as ``<name>_a`` and ``<name>_b``. Staples are salted."""
+    rows = pairs
+    for side, other in ("ab", "ba"):
+        values = per_product.toDF(f"product_{side}", f"{name}_{side}")
+        rows = lookup_join(rows, values, f"product_{side}", f"product_{other}", "left", pairs)
+    return rows
+
+
 def _count_meetings(items: DataFrame, block_size: int) -> DataFrame:
     """Count the baskets in which two products meet.
 
@@ -140,7 +146,9 @@ def _count_meetings(items: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, items: DataFrame) -> DataFrame:
+def _add_set_aside(
+    pairs: DataFrame, set_aside: DataFrame, items: DataFrame, least: int
+) -> DataFrame:
     """Add the baskets that one product of a pair set aside and that hold the other one too."""
     aside = materialize(set_aside.groupBy("product_id").agg(F.collect_list("order_id").alias("of")))
     lookups = """inline_outer(concat(
@@ -148,10 +156,12 @@ def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, items: DataFrame) ->
         transform(array_except(of_b, of_a), order_id -> struct(order_id, product_a AS product_id))
     )) AS (order_id, product_id)"""
     return (
-        pairs.join(aside.toDF("product_a", "of_a"), "product_a", "left")
-        .join(aside.toDF("product_b", "of_b"), "product_b", "left")
+        _for_both(pairs, aside, "of")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("of_a", "of_b")})
+        .where(f"orders_both + size(array_union(of_a, of_b)) >= {least:d}")
         .selectExpr("product_a", "product_b", "orders_both", lookups)
+        # A pair with nothing to look up gets a key of its own. Null would gather all in one task.
+        .withColumn("product_id", F.expr("nvl(product_id, product_a || product_b)"))
         .join(items, ["order_id", "product_id"], "left")
         .groupBy("product_a", "product_b")
         .agg((F.max("orders_both") + F.count("size")).alias("orders_both"))
@@ -166,17 +176,16 @@ def _grow(sets: DataFrame, size: int, baskets: DataFrame) -> DataFrame:
     last = "element_at(members, -1)"
     heads = sets.selectExpr("members AS head", f"slice(members, 2, {size - 1}) AS shared")
     tails = sets.selectExpr(f"slice(members, 1, {size - 1}) AS shared", f"{last} AS new")
-    candidates = (
-        heads.join(tails, "shared")
+    candidates = materialize(
+        lookup_join(heads, tails, "shared", "head")
         .withColumn("members", F.expr(f"array_append(slice(head, 1, {size - 1}), new)"))
         .join(sets, "members", "left_semi")
         .selectExpr("array_append(head, new) AS members", "head[0] AS rarest")
     )
     has_the_rest = (f"array_contains(products, members[{n}])" for n in range(1, size + 1))
+    holders = baskets.where(F.size("products") > size).withColumn("rarest", F.explode("products"))
     return (
-        baskets.where(F.size("products") > size)
-        .withColumn("rarest", F.explode("products"))
-        .join(candidates, "rarest")
+        lookup_join(holders, candidates, "rarest", "products")
         .where(" AND ".join(has_the_rest))
         .groupBy("members")
         .agg(F.sum("count").alias("order_count"))

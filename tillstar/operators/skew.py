@@ -15,7 +15,7 @@ from tillstar.session import fits_broadcast, shuffle_partitions
 
 # Hot keys are told from this share of the rows. That affects only balance, never results.
 SAMPLE_SHARE = 0.01
-MIN_SAMPLED_ROWS = 20
+MIN_SAMPLED_ROWS = 8
 SALTS_PER_PARTITION = 4
 
 
