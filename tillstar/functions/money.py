@@ -18,12 +18,14 @@ def or_zero(amount: str) -> Column:
 
 
 def average(amount: str, count: str, places: int = 2, precision: int = 22) -> Column:
-    """An amount per counted thing, halves away from zero. Null if the count is zero.
+    """An amount per counted thing, halves away from zero. Null if the count is zero."""
+    return F.expr(average_sql(amount, count, places, precision))
 
-    The quotient has 20 places, enough to round correctly for any count below a trillion.
-    """
+
+def average_sql(amount: str, count: str, places: int = 2, precision: int = 22) -> str:
+    """The quotient has 20 places, enough to round correctly for any count below a trillion."""
     quotient = f"try_divide(CAST({amount} AS {MONEY}), {count})"
-    return F.expr(f"CAST({quotient} AS decimal({precision},{places}))")
+    return f"CAST({quotient} AS decimal({precision},{places}))"
 
 
 def whole_quotient_sql(dividend: str, divisor: str) -> str:
@@ -33,14 +35,19 @@ def whole_quotient_sql(dividend: str, divisor: str) -> str:
 
 
 def ratio(dividend: str, divisor: str, places: int = 2, precision: int = 22) -> Column:
-    """A quotient rounded once, halves away from zero. Null if the divisor is zero.
+    """A quotient rounded once, halves away from zero. Null if the divisor is zero."""
+    return F.expr(ratio_sql(dividend, divisor, places, precision))
+
+
+def ratio_sql(dividend: str, divisor: str, places: int = 2, precision: int = 22) -> str:
+    """The SQL of :func:`ratio`.
 
     Spark rounds a quotient of two amounts to few places before ``round`` sees it, which can push a
     value just below a half over the edge. Cutting it off one digit after ``places`` cannot.
     """
     shifted = f"CAST({dividend} AS decimal(27,4)) * {10 ** (places + 1)}BD"
     digits = whole_quotient_sql(shifted, f"CAST({divisor} AS decimal(24,4))")
-    return F.expr(f"CAST({digits} * 0.{'0' * places}1BD AS decimal({precision},{places}))")
+    return f"CAST({digits} * 0.{'0' * places}1BD AS decimal({precision},{places}))"
 
 
 def percent(part: str, whole: str, places: int = 2, precision: int = 22) -> Column:

@@ -14,18 +14,25 @@ from tillstar.functions.money import total
 from tillstar.operators.rows import join_regions
 from tillstar.operators.skew import lookup_join
 from tillstar.schema import FOREIGN_KEYS, KEYS, TABLES
+from tillstar.session import fits_broadcast
 from tillstar.star import Star
 
 
 def join_parent(
     rows: DataFrame, star: Star, parent: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
-    """Follow the foreign key ``key`` from lines or orders of ``star``, or from totals of them."""
+    """Follow the foreign key ``key`` from lines or orders of ``star``, or from totals of them.
+
+    ``parent`` has at most the rows of the star's table, so that table's size decides whether to
+    broadcast it. Spark's own estimate for the result of a join is far too high.
+    """
     if key == KEYS["regions"]:
         return join_regions(rows, parent, key, how)
-    child = next(link.child for link in FOREIGN_KEYS if link.column == key)
+    child, _, table = next(link for link in FOREIGN_KEYS if link.column == key)
     if KEYS[child] not in rows.columns:
         return rows.join(parent, key, how)
+    if fits_broadcast(star[table]):
+        return rows.join(F.broadcast(parent), key, how)
     return lookup_join(rows, parent, key, KEYS[child], how, source=star[child])
 
 

@@ -24,6 +24,7 @@ from tillstar.operators.facts import (
     require,
 )
 from tillstar.operators.ranking import with_position, with_tied_ranks
+from tillstar.operators.rows import computed_once
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -96,7 +97,7 @@ def top_customers(star: Star, lazy: bool = False) -> DataFrame:
     """
     totals = customer_totals(star)
     ranked = with_tied_ranks(
-        totals if lazy else materialize(totals),
+        computed_once(totals) if lazy else materialize(totals),
         value="-lifetime_value",
         row_id="customer_id",
         group="segment",
@@ -206,7 +207,7 @@ def top_products_per_category(star: Star, lazy: bool = False) -> DataFrame:
     """
     totals = product_totals(star)
     return with_position(
-        totals if lazy else materialize(totals),
+        computed_once(totals) if lazy else materialize(totals),
         order=["-revenue", "product_id"],
         name="rank_in_category",
         within=["category"],
@@ -227,12 +228,18 @@ def card_lines(star: Star) -> DataFrame:
 
 
 def card_totals(lines: DataFrame, *by: str) -> DataFrame:
-    """Unrounded revenue, distinct counts and date span of :func:`card_lines`."""
-    return lines.groupBy(*by).agg(
-        total("sales").alias("revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
+    """Unrounded revenue, distinct counts and date span of :func:`card_lines`.
+
+    Lines are first summed per order and per product, which leaves only customers to tell apart.
+    """
+    order = ["order_id", "customer_id", "order_date"]
+    sums = lines.groupingSets([[*by, *order], [*by, "product_id"]], *by, *order, "product_id")
+    sums = sums.agg(total("sales").alias("sales"))
+    return sums.groupBy(*by).agg(
+        total("nvl2(order_id, sales, NULL)").alias("revenue"),
+        F.count("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
-        F.count_distinct("product_id").alias("total_products"),
+        F.count("product_id").alias("total_products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )

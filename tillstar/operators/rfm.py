@@ -7,24 +7,30 @@ from tillstar.functions.money import CENTS, average, or_zero, total
 from tillstar.functions.text import array_sql
 from tillstar.operators.facts import customer_totals, latest_order_date, order_totals, require
 from tillstar.operators.ranking import with_tiles
+from tillstar.operators.rows import computed_once
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
 TOP_SCORE = 5
+SCORE_SUM = "r_score + f_score + m_score"
 # The lowest sum of the three scores that earns each label, best label first.
 LABELS = {"Champions": 14, "Loyal": 11, "Potential": 8, "At Risk": 5, "Hibernating": 3}
 AT_RISK = "At Risk"
 NEW_CUSTOMER = "New"
 
 
-def label(score_sum: str = "r_score + f_score + m_score") -> Column:
+def label(score_sum: str = SCORE_SUM) -> Column:
     """The label for a sum of scores. Null for a null sum."""
+    return F.expr(label_sql(score_sum))
+
+
+def label_sql(score_sum: str = SCORE_SUM) -> str:
     lowest = min(LABELS.values())
     by_sum = [
         next(name for name, least in LABELS.items() if points >= least)
         for points in range(lowest, 3 * TOP_SCORE + 1)
     ]
-    return F.expr(f"get({array_sql(by_sum)}, {score_sum} - {lowest})")
+    return f"get({array_sql(by_sum)}, {score_sum} - {lowest})"
 
 
 def rfm_measures(star: Star) -> DataFrame:
@@ -47,9 +53,8 @@ def customer_rfm(star: Star, lazy: bool = False) -> DataFrame:
     """
     measures = rfm_measures(star)
     worst_first = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
-    scored = with_tiles(
-        measures if lazy else materialize(measures), worst_first, "customer_id", TOP_SCORE
-    )
+    measures = computed_once(measures) if lazy else materialize(measures)
+    scored = with_tiles(measures, worst_first, "customer_id", TOP_SCORE)
     return scored.withColumns(
         {
             "monetary": F.col("monetary").cast(CENTS),

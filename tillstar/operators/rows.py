@@ -12,6 +12,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Let all branches of a plan share the shuffles behind ``rows``, without storing anything.
+
+    Spark reuses a shuffle only for branches that ask for exactly the same columns and rows. Packing
+    and unpacking each row keeps a branch's own choices from being pushed further down.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], columns: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
