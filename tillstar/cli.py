@@ -1,4 +1,4 @@
-"""Command line: ``python -m tillstar schema | load | rebuild | run | list``."""
+"""Command line: ``python -m tillstar schema | load | rebuild | dump | restore | run | list``."""
 
 import argparse
 import os
@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import LoadRefused
 from tillstar.jobs.load import OUTPUT_KINDS, load_exports, rebuild
+from tillstar.jobs.scripts import export_database, load_script
 from tillstar.jobs.views import audit_views
 from tillstar.plans.registry import all_plans
 from tillstar.session import build_session
 from tillstar.sources.database_schema import schema_script
-from tillstar.sources.tables import region_lookup
+from tillstar.sources.script import current_script
+from tillstar.sources.tables import read_star, region_lookup
 
 # The password is read from the environment, because a command line is visible to other users.
 PASSWORD_VARIABLE = "TILLSTAR_DB_PASSWORD"
@@ -35,7 +37,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("schema", _schema)
+    schema = add("schema", _schema)
+    schema.add_argument("--recreate", metavar="DATABASE", help="drop and create it, for MySQL")
+
+    dump, restore = add("dump", _dump), add("restore", _restore)
+    dump.add_argument("data_dir", help="a folder of Parquet tables, or the target of a load")
+    dump.add_argument("target", help="the folder under which the script is written")
+    dump.add_argument("database", help="the database that the script drops and recreates")
+    restore.add_argument("source", help="a script file, or a folder of them")
+    restore.add_argument("target", help="the folder for the tables")
 
     load, again = add("load", _load), add("rebuild", _rebuild)
     for subparser in (load, again):
@@ -55,9 +65,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _schema(_: argparse.Namespace) -> None:
+def _schema(options: argparse.Namespace) -> None:
     """Print the SQL that creates the tables in an external database."""
-    print(schema_script(), end="")
+    print(schema_script(recreate=options.recreate), end="")
+
+
+def _dump(options: argparse.Namespace) -> None:
+    """Write a star as a MySQL script that recreates its database."""
+    spark = _session()
+    _show(export_database(read_star(spark, options.data_dir), options.target, options.database))
+    print(current_script(spark, options.target))
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Load a script of INSERT statements into tables."""
+    _show(load_script(_session(), options.source, options.target))
 
 
 def _load(options: argparse.Namespace) -> None:

@@ -68,6 +68,23 @@ def with_position(
     return with_running_totals(rows, order, {name: "1"}, within)
 
 
+def with_cuts_passed(
+    rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str], size: int, cuts: int
+) -> DataFrame:
+    """Cut each group after every ``size`` rows, and add how many of all cuts lie before a row.
+
+    ``cuts`` is their number, at most ``MAX_SPLITTERS``. Only the sort keys are shuffled.
+    """
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    key = F.expr(_struct_sql([*within, *order]))
+    firsts = with_position(rows, order, "_position", within).where(
+        f"_position > 1 AND (_position - 1) % {size} = 0"
+    )
+    ranged = _assign_ranges(rows.withColumn("_key", key), firsts.select(key.alias("_key")), cuts)
+    return ranged.select(*rows.columns, F.col("_range").alias(name))
+
+
 def with_tied_ranks(
     rows: DataFrame, value: str, row_id: str, group: str, overall: str, dense_in_group: str
 ) -> DataFrame:
