@@ -35,11 +35,6 @@ def may_be_among(keys: DataFrame, *columns: str) -> Column:
     return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
 
 
-def only_keys(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
-    """A semi join that shuffles little more than its result."""
-    return rows.where(may_be_among(keys, *on)).join(keys, list(on), "left_semi")
-
-
 def without_keys(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     """An anti join in which only rows that may match on the first key column are shuffled."""
     may_match = may_be_among(keys, on[0])
