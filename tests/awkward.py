@@ -51,6 +51,26 @@ def write_awkward_data(folder, seed=0):
     files = [(7 * n - 7, f"../export {n}*.csv", text) for n, text in enumerate(_exports(rng))]
     columns = {"file_id": "bigint", "file_name": "string", "content": "string"}
     pq.write_table(arrow_table(columns, files[::-1]), folder / "extract_files.parquet")
+    pq.write_table(_contacts(rng), folder / "campaign_contacts.parquet")
+
+
+def _contacts(rng):
+    """Contact dates lie just inside and outside the windows around the order dates."""
+    pick = rng.choice
+    columns = {"contact_id": "bigint", "campaign": "string", "customer_id": "string"}
+    columns |= {"contact_date": "date", "control_group": "boolean", "cost": "decimal(12,4)"}
+    rows = [
+        (
+            -number,
+            pick(["Spring", "spring", "Autumn"]) if number else "One of a kind",
+            _skewed(rng, CUSTOMERS),
+            pick([*DAYS[-4:], date(2024, 7, 10)]) - timedelta(pick([0, 1, 179, 180, 181])),
+            rng.random() < 0.4,
+            pick([None, Decimal("0.3333"), Decimal(2)]),
+        )
+        for number in range(150)
+    ]
+    return arrow_table(columns, rows)
 
 
 def _skewed(rng, keys):

@@ -14,6 +14,7 @@ EXACT_PLANS = {
     name: plan
     for name, plan in all_plans().items()
     if importlib.util.find_spec(f"{plan.__module__}_sql")
+    and hasattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper())
 }
 # These also run on the generated tables, whose keys are many enough to fill several ranges.
 ON_GENERATED_DATA = (
@@ -28,7 +29,9 @@ ON_GENERATED_DATA = (
     "top_products_per_category",
     "kpi_summary",
     "sliced_kpi_cards",
+    "sliced_dashboard_page",
     "sliced_customer_rfm",
+    "campaign_lift",
     "slicer_options",
 )
 

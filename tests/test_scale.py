@@ -1,20 +1,29 @@
 """The plans that Spark runs once no table is small enough to broadcast."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, physical_plan
-from tillstar.operators import kpis
+from tests.support import bag, feed, line, physical_plan, run_fully, star_of
+from tillstar.jobs import updates
+from tillstar.models.recommend import product_recommendations
+from tillstar.operators import kpis, prefilter
+from tillstar.operators.baskets import frequent_baskets, product_pairs
 from tillstar.operators.facts import require
+from tillstar.operators.page import dashboard_pages
 from tillstar.operators.products import top_n_products
 from tillstar.operators.rfm import customer_rfm
+from tillstar.operators.scan import scan_blocks
 from tillstar.operators.skew import lookup_join
-from tillstar.operators.slicing import Slicers, filter_tables
+from tillstar.operators.slicing import Slicers, filter_tables, sliced_kpi_cards
+from tillstar.plans.dashboard import SLICES
 from tillstar.schema import FOREIGN_KEYS, KEYS
 from tillstar.session import overriding
 from tillstar.sources import catalog
+from tillstar.sources.scratch import materialize
+from tillstar.sources.store import TableStore
 from tillstar.sources.tables import read_star
 
 FIXED_TASKS = {
@@ -84,6 +93,78 @@ def test_a_huge_order_is_written_by_many_tasks(spark, star, tmp_path):
     assert max(size for _, size in files.collect()) < 0.25 * lines.count()
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        partial(kpis.top_customers, lazy=True),
+        partial(kpis.top_products_per_category, lazy=True),
+        partial(customer_rfm, lazy=True),
+        partial(sliced_kpi_cards, slices=SLICES),
+        partial(dashboard_pages, slices=SLICES),
+    ],
+    ids=lambda report: report.func.__name__,
+)
+def test_a_report_scans_the_lines_once(spark, medium_dir, measure, report):
+    star = read_star(spark, medium_dir)
+    lines = materialize(star.order_items.withColumn("copy", F.explode(F.lit([*range(20)]))))
+    tasks = measure(lambda: run_fully(report(star.replace(order_items=lines.drop("copy")))))
+    assert 1 < tasks.scanned.sum() / lines.count() < 1.5
+
+
+@pytest.mark.parametrize("job", [product_pairs, frequent_baskets, product_recommendations])
+def test_no_task_gets_a_large_share_of_a_staple_or_a_walk_in_account(spark, star, measure, job):
+    def with_hot(child, parent):
+        key = KEYS[parent]
+        hot = F.when(F.hash(KEYS[child]) % 3 == 0, star[parent].first()[key])
+        return materialize(star[child].withColumn(key, hot.otherwise(F.col(key))))
+
+    lines, orders = with_hot("order_items", "products"), with_hot("orders", "customers")
+    with overriding(spark, FIXED_TASKS):
+        tasks = measure(lambda: run_fully(job(star.replace(order_items=lines, orders=orders))))
+    stages = tasks.groupby("stage").received.agg(["max", "sum"]).query("sum > 20_000")
+    assert len(stages) and (stages["max"] / stages["sum"]).max() < 0.15
+
+
+def test_large_baskets_below_the_threshold_cost_in_proportion_to_their_lines(spark, measure):
+    products = [f"P-{n}" for n in range(1500)]
+    for baskets in (8, 9, 19):
+        lines = [(f"O-{n}", product, 1) for n in range(baskets) for product in products]
+        lines += [(f"{p}/{n}", p, 1) for n in range(20 - baskets) for p in products]
+        star = star_of(spark, [], lines, products=products)
+        tasks = measure(lambda: run_fully(product_pairs(star, min_orders=20)))
+        assert tasks.shuffled.sum() < 15 * len(lines)
+
+
+def test_a_one_row_feed_shuffles_little_more_than_its_month(spark, medium_dir, tmp_path, measure):
+    star = read_star(spark, medium_dir)
+    with TableStore(spark, str(tmp_path)).transaction() as store:
+        store.replace_all(star.tables())
+    updates.store_monthly_summary(store)
+    row = feed(spark, [line(4_000_000_000, order_date="5/3/2022")])
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        tasks = measure(lambda: updates.merge_and_refresh(row, store))
+    assert tasks.shuffled.sum() < 0.1 * star.order_items.count()
+    assert bag(store.read(updates.MONTHLY_SUMMARY)) == bag(kpis.monthly_revenue(store.star()))
+
+
+@pytest.mark.parametrize("filter_bytes", [4096, prefilter.MAX_FILTER_BYTES])
+def test_the_prefilter_never_loses_a_partner(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(prefilter, "MAX_FILTER_BYTES", filter_bytes)
+    rows, keys = spark.range(200_000), spark.range(0, 200_000, 10)
+    assert keys.where(prefilter.may_be_among(keys, "id")).count() == 20_000
+    assert prefilter.without_keys(rows, keys, "id").count() == 180_000
+    passed = rows.where(prefilter.may_be_among(keys, "id")).count()
+    assert passed < (120_000 if filter_bytes == 4096 else 25_000)
+
+
+def test_a_scan_in_runs_equals_one_window(spark):
+    blocks = spark.range(100).selectExpr("id % 3 AS file", "id AS block", "nullif(id % 7, 0) AS n")
+    blocks = blocks.withColumn("m", F.expr("n * block"))
+    earlier = "OVER (PARTITION BY file ORDER BY block ROWS BETWEEN 99 PRECEDING AND 1 PRECEDING)"
+    expected = blocks.selectExpr("*", f"nvl(sum(n) {earlier}, 0)", f"max(m) {earlier}")
+    assert bag(scan_blocks(blocks, "file", ["n"], ["m"], fan_out=8)) == bag(expected)
+
+
 def largest_task_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

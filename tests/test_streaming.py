@@ -199,7 +199,8 @@ def test_a_small_batch_does_not_read_the_ids_counted_before(
 
 def test_a_running_job_takes_lines_as_they_come(spark, folder, deliver):
     star = star_of(spark, [order("O-1")], [("O-1", "P-1", 1)])
-    job = lines.track_kpi_cards(deliver(star.order_items), star, folder, {"processingTime": "0 second"})
+    keep_running = {"processingTime": "0 seconds"}
+    job = lines.track_kpi_cards(deliver(star.order_items), star, folder, keep_running)
     deliver(star.order_items)
     for query in job:
         query.processAllAvailable()

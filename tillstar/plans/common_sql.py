@@ -43,3 +43,10 @@ def folded(text: str) -> str:
 
 def union_all(selects) -> str:
     return "\nUNION ALL\n".join(selects)
+
+
+def over_tables(sql: str, prefix: str, tables) -> str:
+    """The same query over other versions of some star tables, whose names start with ``prefix``."""
+    for table in tables:
+        sql = sql.replace(f"star_{table}", f"{prefix}{table}")
+    return sql

@@ -101,3 +101,29 @@ year_0 AS (
     f"SELECT {n} AS years_ahead, label AS rfm_segment, size AS expected_customers FROM year_{n}"
     for n in range(6)
 )
+
+_GROUP_TOTALS = ", ".join(
+    f"""count(*) FILTER ({test}) AS {group}_members,
+    count(revenue) FILTER ({test}) AS {group}_returned,
+    {money(f"coalesce(sum(revenue) FILTER ({test}), 0)")} AS {group}_revenue"""
+    for group, test in (("contacted", "NOT control_group"), ("control", "control_group"))
+)
+_MORE_RETURNS = "contacted_returned * control_members - control_returned * contacted_members"
+_MORE_REVENUE = "contacted_revenue * control_members - control_revenue * contacted_members"
+
+CAMPAIGN_LIFT = f"""
+WITH members AS (
+    SELECT *, sum(cost) OVER (PARTITION BY campaign, customer_id) AS all_costs,
+        (SELECT sum(sales) FROM {CUSTOMER_LINES} l WHERE l.customer_id = c.customer_id
+            AND order_date - contact_date BETWEEN 1 AND 180) AS revenue
+    FROM campaign_contacts c JOIN star_customers USING (customer_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY campaign, customer_id ORDER BY contact_date, contact_id) = 1)
+SELECT *,
+    {quotient(f"100 * ({_MORE_RETURNS})", "contacted_members * control_members")} AS lift_points,
+    {quotient(_MORE_REVENUE, "control_members")} AS extra_revenue
+FROM (
+    SELECT campaign, segment, {_GROUP_TOTALS},
+        {money("coalesce(sum(all_costs) FILTER (NOT control_group), 0)")} AS cost
+    FROM members WHERE contact_date + 180 <= (SELECT max(order_date) FROM star_orders)
+    GROUP BY campaign, segment)"""

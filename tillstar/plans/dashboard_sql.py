@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of :mod:`tillstar.plans.dashboard`, with its default selections."""
 
 from tillstar.plans import kpis_sql
-from tillstar.plans.common_sql import CARD_LINES, LINES, money, quotient, union_all
+from tillstar.plans.common_sql import CARD_LINES, LINES, money, over_tables, quotient, union_all
 
 _WITH_VIEWS = f"""
 WITH cards AS ({kpis_sql.KPI_SUMMARY}), months AS ({kpis_sql.MONTHLY_REVENUE}),
@@ -10,24 +10,30 @@ products AS ({kpis_sql.TOP_PRODUCTS_PER_CATEGORY}), customers AS ({kpis_sql.TOP_
 rfm AS ({kpis_sql.CUSTOMER_RFM})
 """
 
-REFRESH_DASHBOARD = _WITH_VIEWS + union_all(
-    f"""SELECT '{tile}' AS tile, {label} AS label, {money(f"sum({value})")} AS value
+_TILES = (
+    ("cards", "'total_revenue'", "total_revenue", "cards"),
+    ("cards", "'total_orders'", "total_orders", "cards"),
+    ("cards", "'total_customers'", "total_customers", "cards"),
+    ("cards", "'avg_order_value'", "avg_order_value", "cards"),
+    ("trend", "month_start", "monthly_revenue", "months"),
+    ("regions", "region_name", "revenue", "states"),
+    ("map", "state", "revenue", "states"),
+    ("categories", "category", "revenue", "categories"),
+    ("top_products", "product_id", "revenue", "products WHERE rank_in_category <= 10"),
+    ("top_customers", "customer_id", "lifetime_value", "customers WHERE overall_rank <= 5"),
+    ("rfm", "rfm_segment", "1", "rfm"),
+)
+_POSITIONS = {"top_products": "rank_in_category", "top_customers": "overall_rank"}
+_PAGE = _WITH_VIEWS + union_all(
+    f"""SELECT '{tile}' AS tile, {label} AS label, {money(f"sum({value})")} AS value,
+        max({_POSITIONS.get(tile, "NULL")})::BIGINT AS position,
+        max({"mom_growth_pct" if tile == "trend" else "NULL"})::DECIMAL(22,2) AS growth_pct
     FROM {rows} GROUP BY label"""
-    for tile, label, value, rows in (
-        ("cards", "'total_revenue'", "total_revenue", "cards"),
-        ("cards", "'total_orders'", "total_orders", "cards"),
-        ("cards", "'total_customers'", "total_customers", "cards"),
-        ("cards", "'avg_order_value'", "avg_order_value", "cards"),
-        ("trend", "month_start", "monthly_revenue", "months"),
-        ("regions", "region_name", "revenue", "states"),
-        ("map", "state", "revenue", "states"),
-        ("categories", "category", "revenue", "categories"),
-        ("top_products", "product_id", "revenue", "products WHERE rank_in_category <= 10"),
-        ("top_customers", "customer_id", "lifetime_value", "customers WHERE overall_rank <= 5"),
-        ("rfm", "rfm_segment", "1", "rfm"),
-    )
+    for tile, label, value, rows in _TILES
 )
 
+REFRESH_DASHBOARD = f"SELECT tile, label, value FROM ({_PAGE})"
+
 _HIGHLIGHTS = union_all(
     f"""SELECT '{name}' AS view_name, concat_ws(' / ', {key}) AS member,
         {money(f"any_value({revenue})")} AS revenue, {money()} AS selected_revenue
@@ -53,16 +59,22 @@ _FOCUS = """order_date BETWEEN '2023-01-01' AND '2024-06-30' AND region_name IN
     AND ship_mode IN ('Standard Class', 'Second Class')"""
 _LOCAL = "state IN ('Upper Nevaemere', 'Ulmadell') AND sub_category IN ('Add-ons', 'Seating')"
 _SLICEABLE = f"{CARD_LINES} LEFT JOIN star_regions USING (region_id)"
+_SLICES = {"all": "true", "focus": _FOCUS, "local": _LOCAL, "past": "year(order_date) = 1999"}
 
 SLICED_KPI_CARDS = union_all(
     f"""SELECT '{name}' AS slice_name, * FROM (
     {kpis_sql.kpi_summary(f"{_SLICEABLE} WHERE {kept}")})"""
-    for name, kept in (
-        ("all", "true"),
-        ("focus", _FOCUS),
-        ("local", _LOCAL),
-        ("past", "year(order_date) = 1999"),
-    )
+    for name, kept in _SLICES.items()
+)
+
+SLICED_DASHBOARD_PAGE = union_all(
+    f"""(WITH kept_order_items AS (
+        SELECT order_item_id, order_id, product_id, sales FROM star_order_items
+        LEFT JOIN star_orders USING (order_id) LEFT JOIN star_customers USING (customer_id)
+        LEFT JOIN star_products USING (product_id) LEFT JOIN star_regions USING (region_id)
+        WHERE {kept})
+    SELECT '{name}' AS slice_name, * FROM ({over_tables(_PAGE, "kept_", ["order_items"])}))"""
+    for name, kept in _SLICES.items()
 )
 
 SLICED_CUSTOMER_RFM = f"""

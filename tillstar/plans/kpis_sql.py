@@ -8,6 +8,7 @@ from tillstar.plans.common_sql import (
     REGION_LINES,
     folded,
     money,
+    over_tables,
     quotient,
     union_all,
 )
@@ -72,6 +73,16 @@ def _join_folded(lines: str, parent: str, key: str) -> str:
         ORDER BY l.{key} != p.{key}, p.{key})"""
 
 
+def _respelled(child: str, **parents: str) -> str:
+    """The table with each foreign key spelled as its parent spells it, if one folds alike."""
+    keys = (
+        f"""coalesce((SELECT arg_min(p.{key}, (p.{key} != c.{key}, p.{key})) FROM {parent} p
+            WHERE {folded(f"p.{key}")} = {folded(f"c.{key}")}), c.{key}) AS {key}"""
+        for key, parent in parents.items()
+    )
+    return f"SELECT * REPLACE ({', '.join(keys)}) FROM {child} c"
+
+
 _ONE_SPELLING = f"min(sub_category) OVER (PARTITION BY {folded('sub_category')})"
 _PRODUCTS = f"(SELECT * REPLACE ({_ONE_SPELLING} AS sub_category) FROM star_products)"
 _WITH_PRODUCT = _join_folded("star_order_items", _PRODUCTS, "product_id")
@@ -148,6 +159,32 @@ def kpi_summary(lines: str) -> str:
 
 KPI_SUMMARY = kpi_summary(CARD_LINES)
 
+COLLATED_KPI_VIEWS = f"""
+WITH respelled_order_items AS (
+    {_respelled("star_order_items", order_id="star_orders", product_id="star_products")}),
+respelled_orders AS ({_respelled("star_orders", customer_id="star_customers")})
+""" + union_all(
+    f"""SELECT '{name}' AS view_name, {member}::VARCHAR AS member, {money(revenue)} AS revenue,
+        {counted}::BIGINT AS counted, {position}::BIGINT AS position, {cell}::VARCHAR AS rfm_cell
+    FROM ({over_tables(view, "respelled_", ["orders", "order_items"])})"""
+    for name, view, columns in (
+        ("v_order_revenue", ORDER_REVENUE, "order_item_id sales 1 NULL NULL"),
+        (
+            "v_top_customers",
+            TOP_CUSTOMERS,
+            "customer_id lifetime_value total_orders overall_rank NULL",
+        ),
+        ("v_customer_rfm", CUSTOMER_RFM, "customer_id monetary frequency NULL rfm_cell"),
+        (
+            "v_top_products_per_category",
+            TOP_PRODUCTS_PER_CATEGORY,
+            "product_id revenue line_items_sold rank_in_category NULL",
+        ),
+        ("v_kpi_summary", KPI_SUMMARY, "'All' total_revenue total_orders NULL NULL"),
+    )
+    for member, revenue, counted, position, cell in [columns.split()]
+)
+
 PUBLISH_KPI_VIEWS = union_all(
     f"""SELECT '{name}' AS view_name, {columns} AS column_count, count(*) AS row_count,
         {money(f"sum({revenue})")} AS revenue_total FROM ({view})"""

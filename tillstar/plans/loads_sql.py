@@ -1,8 +1,9 @@
 """DuckDB SQL for the results of :mod:`tillstar.plans.loads`."""
 
-from tillstar.plans.common_sql import complete_lines, folded, money, union_all
+from tillstar.plans.common_sql import complete_lines, folded, money, over_tables, union_all
 from tillstar.plans.extract_sql import LOAD_COUNTS, cleaned, screened, split
-from tillstar.plans.kpis_sql import monthly_revenue
+from tillstar.plans.kpis_sql import PUBLISH_KPI_VIEWS, monthly_revenue
+from tillstar.plans.updates_sql import WITH_MERGE
 from tillstar.schema import CSV_HEADERS, KEYS, LOADED_TABLES, TABLES
 
 _CELLS = ", ".join(
@@ -63,8 +64,8 @@ def _literal(column: str, data_type: str) -> str:
     return f"coalesce('''' || {escaped} || '''', 'NULL')"
 
 
-CSV_TO_INSERT_SCRIPT = _WITH_LOAD + union_all(
-    f"""SELECT '{table}' AS table_name, (position - 1) // 500 + 1 AS batch_no,
+def _inserts(table: str, rows: str) -> str:
+    return f"""SELECT '{table}' AS table_name, (position - 1) // 500 + 1 AS batch_no,
         count(*) AS row_count,
         'INSERT INTO `{table}` (`{"`, `".join(TABLES[table])}`) VALUES'
             || string_agg(chr(10) || '    (' || text || ')', ',' ORDER BY position) || ';'
@@ -72,11 +73,28 @@ CSV_TO_INSERT_SCRIPT = _WITH_LOAD + union_all(
     FROM (
         SELECT row_number() OVER (ORDER BY {KEYS[table]}) AS position,
             concat_ws(', ', {", ".join(_literal(*c) for c in TABLES[table].items())}) AS text
-        FROM new_{table})
+        FROM {rows})
     GROUP BY batch_no"""
-    for table in LOADED_TABLES
+
+
+CSV_TO_INSERT_SCRIPT = _WITH_LOAD + union_all(_inserts(t, f"new_{t}") for t in LOADED_TABLES)
+
+# The inserts of a whole database's script. The wording of its other statements is not fixed.
+DATABASE_INSERTS = union_all(_inserts(table, f"star_{table}") for table in TABLES)
+
+LOAD_INSERT_SCRIPT = union_all(
+    f"""SELECT '{table}' AS table_name, {KEYS[table]}::VARCHAR AS row_key,
+        concat_ws('|', {", ".join(f"coalesce({c}::VARCHAR, '<null>')" for c in columns)})
+            AS row_text
+    FROM star_{table}"""
+    for table, columns in TABLES.items()
 )
 
+LASTING_KPI_VIEWS = f"""{WITH_MERGE}
+SELECT 'before' AS stage, *, true AS permanent FROM ({PUBLISH_KPI_VIEWS})
+UNION ALL
+SELECT 'after', *, true FROM ({over_tables(PUBLISH_KPI_VIEWS, "merged_", LOADED_TABLES)})"""
+
 CSV_TO_DATABASE = f"""{_WITH_LOAD}
 SELECT order_id, customer_id, customer_name, order_date, ship_date, postal_code, region_name,
     count(*) AS line_count, {money()} AS order_total,

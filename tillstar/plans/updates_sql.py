@@ -23,7 +23,7 @@ SELECT 2, table_name, stored + if(taken, offered, 0), if(taken, 0, offered - cla
     stored + offered - clashes
 FROM offers"""
 
-_WITH_MERGE = WITH_FEED + "".join(
+WITH_MERGE = WITH_FEED + "".join(
     f""", latest_{table} AS ({rows}),
     merged_{table} AS (
         SELECT * FROM latest_{table}
@@ -31,7 +31,7 @@ _WITH_MERGE = WITH_FEED + "".join(
     for table, rows in split("valid", "DESC").items()
 )
 
-MERGE_EXTRACT_INTO_STAR = _WITH_MERGE + union_all(
+MERGE_EXTRACT_INTO_STAR = WITH_MERGE + union_all(
     f"""SELECT '{table}' AS table_name, count(*) FILTER (s.{KEYS[table]} IS NULL) AS inserted,
         count(*) FILTER (s.{KEYS[table]} = n.{KEYS[table]} AND s IS DISTINCT FROM n) AS updated,
         count(*) FILTER (s IS NOT DISTINCT FROM n) AS unchanged,
@@ -40,7 +40,7 @@ MERGE_EXTRACT_INTO_STAR = _WITH_MERGE + union_all(
     for table in LOADED_TABLES
 )
 
-UPSERT_ORDER_ITEMS = f"""{_WITH_MERGE}
+UPSERT_ORDER_ITEMS = f"""{WITH_MERGE}
 SELECT m.*, s.sales AS previous_sales,
     CASE WHEN n.sales IS NULL THEN 'untouched' WHEN s.sales IS NULL THEN 'inserted'
         WHEN s = n THEN 'unchanged' ELSE 'updated' END AS action
@@ -48,7 +48,7 @@ FROM merged_order_items m
 LEFT JOIN star_order_items s ON m.order_item_id = s.order_item_id
 LEFT JOIN latest_order_items n ON m.order_item_id = n.order_item_id"""
 
-REFRESH_MONTHLY_REVENUE = f"""{_WITH_MERGE}
+REFRESH_MONTHLY_REVENUE = f"""{WITH_MERGE}
 SELECT fresh.*, earlier.monthly_revenue AS revenue_before
 FROM ({monthly_revenue(complete_lines("merged_"))}) fresh
 LEFT JOIN ({MONTHLY_REVENUE}) earlier ON fresh.month_start = earlier.month_start"""

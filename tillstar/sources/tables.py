@@ -5,7 +5,9 @@
 ``order_extract.parquet``
     the feed: new and corrected order lines as text, delivered at least once;
 ``extract_files.parquet``
-    an archive of CSV exports, one row per file.
+    an archive of CSV exports, one row per file;
+``campaign_contacts.parquet``
+    the customers whom past win-back campaigns contacted or held out.
 
 Schemas are given rather than inferred, which saves a Spark job per table.
 """
@@ -23,6 +25,10 @@ FEED_SCHEMA = ddl(
     {"record_no": "bigint", "received_at": "timestamp_ltz", **dict.fromkeys(CELLS, "string")}
 )
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, content string"
+CONTACTS_SCHEMA = (
+    "contact_id bigint, campaign string, customer_id string, contact_date date, "
+    "control_group boolean, cost decimal(12,4)"
+)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
@@ -55,6 +61,10 @@ def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/extract_files.parquet")
 
 
+def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(CONTACTS_SCHEMA).parquet(f"{data_dir}/campaign_contacts.parquet")
+
+
 def region_lookup(spark: SparkSession, names: Mapping[int, str] = DEFAULT_REGIONS) -> DataFrame:
     """A regions table from a mapping of ids to names."""
     rows = ", ".join(f"({region_id:d}L, {quote_sql(name)})" for region_id, name in names.items())
