@@ -65,7 +65,7 @@ def _monthly_grid(star: Star, months: int) -> DataFrame:
 
 
 def _without_one_offs(grid: DataFrame, factor: float) -> DataFrame:
-    """Add ``known``: the revenue to learn from. A month's height is relative to its year's median."""
+    """Add ``known``: the revenue to learn from. Height is relative to the year's median month."""
     year = Window.partitionBy("until", *SERIES, F.expr("(origin - month) div 12"))
     same_month = Window.partitionBy("until", *SERIES, F.expr("month % 12")).orderBy("month")
     earlier = same_month.rowsBetween(Window.unboundedPreceding, -1)

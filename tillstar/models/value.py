@@ -56,4 +56,8 @@ def _fit(past: DataFrame) -> Column:
         "features", "double(next_orders) AS label", "1 / (1 + prior_orders) AS weight"
     )
     regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    return linear_score(regression.fit(examples), FEATURES)
+    model = regression.fit(examples)
+    if not any(model.coefficients):
+        # MLlib drops features that never vary, as when all customers order at the same pace.
+        return F.col("prior_orders") * active.selectExpr("avg(next_orders / prior_orders)").scalar()
+    return linear_score(model, FEATURES)

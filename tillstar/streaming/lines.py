@@ -1,9 +1,9 @@
 """KPIs kept current as order lines arrive.
 
-Each job takes the lines as a stream and keeps tables in the store at ``folder``. A first query joins
-each batch to the standing tables, as a batch job that can be pre-aggregated and salted. A second
-keeps the totals, and the ids already counted, in Spark's state store. Distinct counts therefore stay
-exact, and a batch touches only the state of its own keys.
+Each job takes the lines as a stream and keeps tables in the store at ``folder``. A first query
+joins each batch to the standing tables, as a batch job that can be pre-aggregated and salted. A
+second keeps the totals, and the ids already counted, in Spark's state store. Distinct counts
+therefore stay exact, and a batch touches only the state of its own keys.
 """
 
 from collections.abc import Callable, Mapping, Sequence
