@@ -26,7 +26,7 @@ ODD_TEXTS = [
 
 
 def documents(spark, texts, **more):
-    """Documents numbered from 0, or by the keys or first items given. ``more`` adds text columns."""
+    """Documents numbered from 0, or by their keys or first items. ``more`` adds text columns."""
     if isinstance(texts, dict):
         texts = list(texts.items())
     rows = [text if isinstance(text, tuple) else (n, text) for n, text in enumerate(texts)]

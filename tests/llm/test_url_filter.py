@@ -78,7 +78,7 @@ def test_sites_go_before_patterns_then_the_longest_wins_and_a_tie_blocks(spark):
         (None, "c.test", "/"),
         ("block", None, "/"),
     ).union(patterns(spark, ("block", "^casino^"), ("allow", "^casino^history^"), ("block", None)))
-    addresses = ["a.test/casino", "m.a.test/x+y", "b.test/", "c.test/casino", "a.tests/casino-history"]
+    addresses = "a.test/casino m.a.test/x+y b.test/ c.test/casino a.tests/casino-history".split()
     result = judge_urls(urls(spark, addresses), rules)
     assert bag(result.select("page_id", "rule", "pattern", "verdict")) == bag(
         [

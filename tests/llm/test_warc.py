@@ -23,7 +23,8 @@ def record(name, block, *fields):
 
 def test_records_have_the_standard_layout_and_revisits_store_no_payload(spark, tmp_path):
     table = pages(spark, [(2, "http://b.test/", PAGE), (1, "http://a.test/x y\r\n", PAGE)])
-    write_archives(table, str(tmp_path), archive_bytes=1, captured_at=datetime(2025, 1, 2, tzinfo=UTC))
+    when = datetime(2025, 1, 2, tzinfo=UTC)
+    write_archives(table, str(tmp_path), archive_bytes=1, captured_at=when)
     found = {}
     for path in tmp_path.iterdir():
         head, _, rest = gzip.decompress(path.read_bytes()).partition(b"\r\n\r\n")
