@@ -45,7 +45,7 @@ class Similarity:
     min_percent: int = 75
     bands: int = 32
     band_rows: int = 4
-    block_documents: int = 768
+    block_documents: int = 512
     block_shingles: int = 400_000
 
     def __post_init__(self):
@@ -144,7 +144,7 @@ def _label(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, folder: str) -> DataFrame:
     """The members of the buckets that hold more than one component."""
-    members = materialize(members.drop("pivot"), folder)
+    members = materialize(members, folder)
     mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
     return lookup_join(members, mixed.where("mixed"), "bucket", "doc_id", "left_semi")
 
@@ -152,7 +152,7 @@ def _unsettled(members: DataFrame, folder: str) -> DataFrame:
 def _contenders(
     members: DataFrame, sets: DataFrame, similarity: Similarity, folder: str
 ) -> DataFrame:
-    """The members that could still be linked to another component.
+    """The members that could still be linked to another component, once per pivot.
 
     What a document has in common with any outsider is among the shingles that its component does
     not have to itself. If even all of those are too few, no comparison can succeed.
@@ -160,7 +160,7 @@ def _contenders(
     holdings = (
         members.select("doc_id", "component")
         .distinct()
-        .join(sets, "doc_id")
+        .join(sets.where(may_be_among(members, "doc_id")), "doc_id")
         .select(F.explode("shingles").alias("shingle"), "component")
         .distinct()
     )
@@ -178,21 +178,23 @@ def _contenders(
     return (
         lookup_join(members, materialize(shared, folder), "component", "doc_id")
         .where(f"100 * shared >= {similarity.min_percent} * n_shingles")
-        .drop("shared")
+        .select("pivot", "doc_id", "n_shingles", "component")
+        .distinct()
     )
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components. A tile is two blocks of one bucket.
+    """Links between components. A tile is two blocks of the documents around one pivot.
 
-    The bucket's largest component gets blocks of its own, which never meet each other. A huge group
-    with a few stragglers therefore costs one pass over the group.
+    The buckets of a pivot, one per band at most, hold much the same documents, so they are taken
+    together. Their largest component gets blocks of its own, which never meet each other. A huge
+    group with a few stragglers therefore costs one pass over the group.
     """
     load = f"greatest(1 / {similarity.block_documents}, n_shingles / {similarity.block_shingles})"
     layouts = (
-        members.groupBy("bucket", "component")
+        members.groupBy("pivot", "component")
         .agg(F.expr(f"sum(cast({load} AS decimal(20, 10))) AS load"))
-        .groupBy("bucket")
+        .groupBy("pivot")
         .agg(
             F.expr("max_by(component, struct(load, component)) AS main"),
             F.expr("cast(ceil(max(load)) AS int) AS main_blocks"),
@@ -205,19 +207,19 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity)
         -1 - pmod(hash(doc_id, 1), main_blocks), pmod(hash(doc_id, 1), other_blocks))"""
     partners = "sequence(if(component = main, 0, -main_blocks), other_blocks - 1)"
     tiles = (
-        lookup_join(members, layouts, "bucket", "doc_id")
+        lookup_join(members, layouts, "pivot", "doc_id")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
             "doc_id",
             "component",
-            "bucket",
+            "pivot",
             "least(block, partner) AS low",
             "greatest(block, partner) AS high",
         )
     )
     return (
-        tiles.join(sets, "doc_id")
-        .groupBy("bucket", "low", "high")
+        tiles.join(sets.where(may_be_among(members, "doc_id")), "doc_id")
+        .groupBy("pivot", "low", "high")
         .applyInArrow(lambda tile: _solve_tile(tile, similarity), "a long, b long")
     )
 
