@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -71,6 +72,12 @@ def test_odd_rows_and_ties_have_defined_results(spark):
     )
 
 
+def test_the_table_of_ratios_is_not_built_again_for_every_word(spark):
+    docs, started = documents(spark, [" ".join(prose(1, 50_000))]), time.monotonic()
+    assert keep_quality(docs, QualityModel((0.1234,) * 10_000)).count() == 1
+    assert time.monotonic() - started < 20
+
+
 def test_without_trusted_text_every_ratio_is_zero(spark):
     model = fit_quality_model(documents(spark, [None]), documents(spark, ["some text"]))
     assert set(model.log_ratios) == {0}

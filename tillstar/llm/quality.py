@@ -38,10 +38,9 @@ class QualityModel:
 
     def mean_log_ratio(self, text: Column) -> Column:
         """The mean over all n-grams of a text, or 0 if it has none."""
-        table = F.split(F.lit(" ".join(f"{x:.4f}" for x in self.log_ratios)), " ")
-        table = table.cast("array<double>")
+        numbers = F.split(F.lit(" ".join(f"{x:.4f}" for x in self.log_ratios)), " ")
 
-        def mean(tokens: Column) -> Column:
+        def mean(tokens: Column, table: Column) -> Column:
             def log_ratio(token: Column, at: Column) -> Column:
                 single, pair = _ngram_buckets(tokens, token, at, len(self.log_ratios))
                 return table[single] + table[pair]
@@ -49,7 +48,7 @@ class QualityModel:
             total = F.aggregate(F.transform(tokens, log_ratio), F.lit(0.0), lambda a, b: a + b)
             return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
-        return _let(_tokens(text), mean)
+        return _let_all([_tokens(text), numbers.cast("array<double>")], mean)
 
 
 def trusted_documents(
@@ -142,11 +141,8 @@ def _judgement(model: QualityModel, rules: QualityRules) -> Column:
         )
 
     def measure(words: Column) -> Column:
-        measures = F.struct(
-            _repeated_words(words, rules.window_words).alias("repeated"),
-            model.mean_log_ratio(text).alias("log_ratio"),
-        )
-        return _let(measures, lambda found: judge(words, found["repeated"], found["log_ratio"]))
+        measures = [_repeated_words(words, rules.window_words), model.mean_log_ratio(text)]
+        return _let_all([words, *measures], judge)
 
     return _let(F.regexp_extract_all(text, F.lit(WORD), 0), measure)
 
@@ -213,5 +209,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _let_all(values: list[Column], body: Callable[..., Column]) -> Column:
+    named = {f"value_{n}": value for n, value in enumerate(values)}
+    together = F.struct(*(value.alias(name) for name, value in named.items()))
+    return _let(together, lambda bound: body(*(bound[name] for name in named)))
+
+
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
