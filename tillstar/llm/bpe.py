@@ -127,8 +127,9 @@ class ByteBpe(Encoder):
 def encode_texts(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """``doc_id`` and the ``ids`` of its whole text, as little-endian unsigned 32-bit integers.
 
-    Every row gives one row, whatever its id, and nothing is shuffled. A null text is empty and has
-    no ids.
+    Every row gives one row, also with a null or repeated id, and nothing is shuffled. A null text
+    is empty and has no ids. Texts and words may have any length. Other columns are ignored, and an
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -85,7 +85,8 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
     Of equal texts, the one with the most code points as written stays, then the smallest id. So the
     result does not depend on the order of arrival. A null text is empty, and a null id comes last.
-    A repeated row counts each time, and all its repeats share its verdict.
+    A repeated row counts each time, and all its repeats share its verdict. Texts of any length are
+    compared whole, other columns are ignored, and a source without rows gives none.
     """
     store = TableStore(spark, folder)
     sightings = store.read_or_empty(SIGHTINGS, spark.createDataFrame([], SIGHTINGS_SCHEMA))

@@ -139,7 +139,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its probability ``score`` for every row, from its whole text.
 
     A text that is null or has no letter is ``und`` with score 0. Of equally likely languages the
-    first in name order wins. Null and repeated ids are passed through.
+    first in name order wins. Null and repeated ids are passed through, other columns are ignored,
+    and an empty table gives no rows.
     """
     prediction = _prediction(docs.sparkSession, model)
     return docs.select("doc_id", prediction.alias("found")).select("doc_id", "found.*")

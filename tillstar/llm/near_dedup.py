@@ -65,6 +65,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     ``component_id`` is the smallest id that a chain of links reaches, and that document is kept.
     A text that is null or has no words is linked with nothing. Neither is a row with a null id: it
     is kept and has no component. Rows that repeat an id count as one document and share its links.
+    Texts of any length are compared whole, and a pair exactly at the threshold is linked. Other
+    columns are ignored, and an empty table gives no rows.
     """
     docs = id_and_text(docs)
     with workspace(docs.sparkSession) as folder:

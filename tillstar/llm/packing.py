@@ -64,7 +64,9 @@ def pack_documents(
     id lies in exactly one piece, and the result does not depend on partitioning.
 
     A null text is empty and gives ``end_id`` alone. A null ``source`` is the empty name. Rows with
-    null or repeated ids are packed like any other.
+    null or repeated ids are packed like any other, and a long text spans as many sequences as it
+    needs. Sources of equal size take their turns in name order. Other columns are ignored, and an
+    empty table gives no pieces.
     """
     spark = docs.sparkSession
     largest_id = max(end_id, *Tokenizer.from_str(encoder.definition).get_vocab().values())

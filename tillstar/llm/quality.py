@@ -110,7 +110,8 @@ def judge_quality(
     ``log_ratio``, ``kept``
         a text is kept unless it failed or its ratio is below the threshold. A tie is kept.
 
-    A null text is empty, so it fails. Null and repeated ids are passed through.
+    A null text is empty, so it fails. Null and repeated ids are passed through, other columns are
+    ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", F.inline_outer(F.array(_judgement(model, rules))))
 

@@ -97,7 +97,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``abuse`` and ``quotation`` are the summed weights of the hits, split by their context, and
     ``terms`` names them. A null or empty text scores like any text without hits. Null and repeated
-    ids are passed through.
+    ids are passed through, other columns are ignored, and an empty table gives no rows. A word that
+    is equally close to two terms counts as the first by name.
     """
     log_odds = sum(F.expr(x) * weight for x, weight in zip(FEATURES, model.coefficients))
     return _weigh(docs, model).select(

@@ -80,7 +80,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ``rules`` is a union of :func:`site_rules` and :func:`pattern_rules`. A site rule goes before a
     pattern, then the longest rule wins, and a tie is blocked. A URL that is null or lacks ``://``
     has an empty host and path and gets the ``default``, like any that no rule fits. Every row of
-    ``pages`` gives one row, also if it is repeated or its id is null.
+    ``pages`` gives one row, also if it is repeated or its id is null. URLs may have any length,
+    other columns are ignored, and an empty table gives no rows.
     """
     candidates = lookup_join(_tokens(pages), index_rules(rules, pages), "token", "page_id", "left")
     precedence = F.struct(

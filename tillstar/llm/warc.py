@@ -49,7 +49,8 @@ def write_archives(
 
     Null html is empty. A null URL becomes ``about:blank``, and white space and control characters
     in a URL become ``%20``. A page with a null id is always a response. A repeated row is written
-    again, under the same record id.
+    again, under the same record id. Payloads of any length are compressed piece by piece. Other
+    columns are ignored, and an empty table gives no file.
     """
     pages = _describe(pages)
     index = materialize(pages.drop("payload"))
