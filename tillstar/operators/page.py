@@ -56,15 +56,16 @@ def dashboard_pages(
     )
 
     in_category = Window.partitionBy(SLICE, "category").orderBy(F.desc("value"), "product_id")
-    in_slice = Window.partitionBy(SLICE).orderBy(F.desc("value"))
+    product_rank = F.row_number().over(in_category)
+    customer_rank = F.rank().over(Window.partitionBy(SLICE).orderBy(F.desc("value")))
     tiles = {
         "cards": _cards(orders.where("has_customer AND has_product"), slice_names(star, slices)),
         "trend": _trend(placed.where("has_customer AND has_product")),
         "regions": _summed(placed, F.col("region_name")),
         "map": _summed(placed, F.col("state")),
         "categories": _summed(products, F.col("category")),
-        "top_products": _top(products, "product_id", F.row_number().over(in_category), top_products),
-        "top_customers": _top(customers, "customer_id", F.rank().over(in_slice), top_customers),
+        "top_products": _top(products, "product_id", product_rank, top_products),
+        "top_customers": _top(customers, "customer_id", customer_rank, top_customers),
         "rfm": _labels(customers, list(slices)),
     }
     page = union_all(rows.withColumn("tile", F.lit(name)) for name, rows in tiles.items())
