@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FAN_OUT = 4096
+FAN_OUT = 256
 
 
 def scan_blocks(
