@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import ODD_TEXTS, documents, ids_of, prose, with_clashing_columns
 from tests.support import bag, physical_plan
-from tillstar.llm import queries
+from tillstar.llm import queries, tokenizing
 from tillstar.llm.bpe import ByteBpe, decode_texts, encode_texts, merge_pairs
 from tillstar.llm.tables import read_documents
 from tillstar.llm.tokenizing import Encoder, tokenizer_path
@@ -71,6 +71,14 @@ def test_any_ids_decode_as_in_the_library(ids):
     assert decoded == [library().decode(ids, skip_special_tokens=False)]
 
 
+def test_a_cache_that_clashes_and_overflows_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 16)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
+    cramped = Encoder(tokenizer_path(queries.BYTE_VOCABULARY))
+    for text in (" ".join(prose(seed, 30)) for seed in range(30)):
+        assert encode(cramped, [text]) == [library().encode(text).ids]
+
+
 @pytest.mark.parametrize("kind", [ByteBpe, Encoder])
 def test_special_tokens_can_be_ordinary_text(kind):
     plain = kind(tokenizer_path(queries.BYTE_VOCABULARY), match_special_tokens=False)

@@ -44,6 +44,8 @@ def map_slices(
         for batch in batches:
             for part in slices(batch[sized_by], slice_bytes):
                 yield pa.record_batch(list(function(batch[part])), schema=arrow_schema)
+            # Workers outlive their tasks, and Arrow would hold on to its largest footprint.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -9,13 +9,13 @@ import numpy as np
 import pyarrow as pa
 
 from tillstar.llm.batches import flat_bytes, offsets_of, owners, positions
+from tillstar.llm.hashing import hash_values, scramble
 
 _ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
-# The increment and the two multipliers of the SplitMix64 generator.
+# 2**64 divided by the golden ratio.
 _GOLDEN = 0x9E3779B97F4A7C15
-_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 # A coordinate holds its round in the high bits, so that a later round never displaces an earlier.
 _ROUND_BITS = 16
@@ -42,7 +42,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     offsets = offsets_of(np.maximum(counts - width + 1, counts > 0))
     owner, position = owners(offsets), positions(offsets)
-    shingles = _scramble(runs[spaced_offsets[owner] + position])
+    shingles = scramble(runs[spaced_offsets[owner] + position])
     for start, stop in pairwise(offsets.tolist()):
         shingles[start:stop].sort()
     is_new = (position == 0) | (shingles != np.roll(shingles, 1))
@@ -63,7 +63,7 @@ def similarity_sketches(elements: np.ndarray, offsets: np.ndarray, size: int) ->
     for turn in range(2 * size):
         if not len(elements):
             break
-        hashes = _scramble(elements + np.uint64((turn + 1) * _GOLDEN % 2**64))
+        hashes = scramble(elements + np.uint64((turn + 1) * _GOLDEN % 2**64))
         bins = (hashes % np.uint64(size)).astype(np.int64) if turn < size else turn - size
         values = np.uint64(turn << (64 - _ROUND_BITS)) | hashes >> np.uint64(_ROUND_BITS)
         np.minimum.at(sketches.reshape(-1), owner * size + bins, values)
@@ -75,14 +75,13 @@ def similarity_sketches(elements: np.ndarray, offsets: np.ndarray, size: int) ->
 
 def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     """One hash per sketch and band, of the band's number and coordinates."""
-    keys = np.tile(_scramble(np.arange(1, bands + 1, dtype=np.uint64)), (len(sketches), 1))
+    keys = np.tile(scramble(np.arange(1, bands + 1, dtype=np.uint64)), (len(sketches), 1))
     for coordinates in np.split(sketches, sketches.shape[1] // bands, axis=1):
-        keys = _scramble(keys + coordinates)
+        keys = scramble(keys + coordinates)
     return keys
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A word's hash is the sum of a random value for each of its bytes in its position."""
     data, offsets = flat_bytes(texts)
     in_word = _IN_WORD[data]
     follows_word = np.concatenate([[False], in_word])
@@ -90,14 +89,4 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_first = in_word & ~follows_word[:-1]
     letters = _ASCII_LOWER[data[in_word]]
     bounds = np.append(np.flatnonzero(is_first[in_word]), len(letters))
-    values = _scramble((((positions(bounds) + 1) << 8) | letters).view(np.uint64))
-    hashes = _scramble(np.add.reduceat(values, bounds[:-1]))
-    return hashes, np.searchsorted(np.flatnonzero(is_first), offsets)
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(_MULTIPLIERS[0])
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(_MULTIPLIERS[1])
-    values ^= values >> np.uint64(31)
-    return values
+    return hash_values(letters, bounds), np.searchsorted(np.flatnonzero(is_first), offsets)

@@ -1,21 +1,24 @@
 """Turn batches of texts into token ids, encoding each distinct word only once."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillstar.llm.batches import binary_array, flat_bytes, offsets_of
+from tillstar.llm.hashing import hash_values
 
 # Columns of token ids are binary and hold numbers of this type.
 ID_TYPE = np.dtype("<u4")
-# Looking words up costs a pass over the cache, so it pays to encode a good deal of text at once.
-ENCODER_SLICE_BYTES = 3 << 20
-CACHE_BYTES = 24 << 20
+ENCODER_SLICE_BYTES = 2 << 20
+CACHE_BYTES = 48 << 20
+CACHE_SLOTS = 1 << 22
 WORDS_PER_CALL = 20_000
 
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
@@ -29,6 +32,46 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class WordCache:
+    """The ids of the words met lately, in about a quarter of the memory that a dict would take.
+
+    A word's hash picks one slot, which points at the last word that hashed there. The words are
+    then compared, so a clash only means that one of them is encoded again.
+    """
+
+    def __init__(self):
+        self._clear()
+
+    def look_up(
+        self, words: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+    ) -> pa.Array:
+        """The ids of each word, as binary values. Those not in the cache come from ``encode``."""
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._clear()
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary
+        slots = (hash_values(*flat_bytes(distinct)) % len(self._places)).astype(np.intp)
+        places = self._places[slots]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(places), distinct))
+
+        new_words = distinct.take(missing)
+        texts = new_words.cast(pa.string())
+        new_ids = [
+            binary_array(*encode(texts[at : at + WORDS_PER_CALL].to_pylist()))
+            for at in range(0, len(texts), WORDS_PER_CALL)
+        ]
+        places[missing] = len(self._words) + np.arange(len(missing))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        self._places[slots[missing]] = places[missing]
+        return self._ids.take(places).take(numbered.indices)
+
+    def _clear(self) -> None:
+        """All slots point at the empty word, which has no ids."""
+        self._places = np.zeros(CACHE_SLOTS, np.int32)
+        self._words = self._ids = pa.array([b""])
+
+
 class Encoder:
     """Encodes as the tokenizers library does, without special tokens added, truncation or padding.
 
@@ -39,7 +82,6 @@ class Encoder:
     def __init__(self, path: str, match_special_tokens: bool = True):
         self.definition = Path(path).read_text(encoding="utf-8")
         self.match_special_tokens = match_special_tokens
-        self._words = self._ids = pa.array([], pa.binary())
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -60,7 +102,8 @@ class Encoder:
         """The ids and offsets of the texts."""
         data, offsets = flat_bytes(texts)
         cuts = word_cuts(data, offsets) if self.splits_at_words else np.unique(offsets)
-        id_bytes, word_offsets = flat_bytes(self._look_up(binary_array(data, cuts)))
+        ids = self._cache.look_up(binary_array(data, cuts), self.encode_words)
+        id_bytes, word_offsets = flat_bytes(ids)
         text_offsets = word_offsets[np.searchsorted(cuts, offsets)]
         return id_bytes.view(ID_TYPE), text_offsets // ID_TYPE.itemsize
 
@@ -73,19 +116,9 @@ class Encoder:
             counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
         return np.array(ids, ID_TYPE), offsets_of(np.concatenate(counts))
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The cached words come first, so dictionary encoding leaves them their numbers."""
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._words = self._ids = pa.array([], pa.binary())
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = numbered.dictionary[known:].cast(pa.string())
-        new_ids = [
-            binary_array(*self.encode_words(new_words[at : at + WORDS_PER_CALL].to_pylist()))
-            for at in range(0, len(new_words), WORDS_PER_CALL)
-        ]
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(numbered.indices[known:])
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache()
 
 
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
