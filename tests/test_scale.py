@@ -155,6 +155,8 @@ def test_the_prefilter_never_loses_a_partner(spark, monkeypatch, filter_bytes):
     assert prefilter.without_keys(rows, keys, "id").count() == 180_000
     passed = rows.where(prefilter.may_be_among(keys, "id")).count()
     assert passed < (120_000 if filter_bytes == 4096 else 25_000)
+    narrowed = prefilter.mostly_with_keys(rows, keys, "id")
+    assert keys.subtract(narrowed).isEmpty() and narrowed.count() < 25_000
 
 
 def test_a_scan_in_runs_equals_one_window(spark):

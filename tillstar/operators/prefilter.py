@@ -1,6 +1,6 @@
 """Keep wide rows out of a join's shuffle when they cannot have a partner."""
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,34 @@ def may_be_among(keys: DataFrame, *columns: str) -> Column:
     stored table. The filter never exceeds ``MAX_FILTER_BYTES``: with more keys than fit, it lets
     more rows through, and the exact join that follows has more to do.
     """
-    wanted = math.ceil(keys.count() * BITS_PER_KEY / PAGE_BITS)
-    pages = min(max(wanted, 1), MAX_FILTER_BYTES * 8 // PAGE_BITS)
+    return _bloom_filter(keys, columns, _count_keys(keys, columns))
+
+
+def mostly_with_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """All rows whose ``on`` occurs in ``keys``, and at most about an eighth of the others.
+
+    No row is shuffled while the filter can tell the keys apart. Beyond that, a semi join does.
+    """
+    count = _count_keys(keys, [on])
+    passed = rows.where(_bloom_filter(keys, [on], count))
+    if count <= MAX_FILTER_BYTES:
+        return passed
+    return passed.join(keys.select(on).distinct(), on, "left_semi").select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+    """An anti join in which only rows that may match on the first key column are shuffled."""
+    may_match = may_be_among(keys, on[0])
+    unmatched = rows.where(may_match).join(keys, list(on), "left_anti")
+    return rows.where(~may_match).unionByName(unmatched)
+
+
+def _count_keys(keys: DataFrame, columns: Sequence[str]) -> int:
+    return keys.agg(F.approx_count_distinct(F.xxhash64(*columns))).first()[0]
+
+
+def _bloom_filter(keys: DataFrame, columns: Sequence[str], count: int) -> Column:
+    pages = min(count * BITS_PER_KEY // PAGE_BITS + 1, MAX_FILTER_BYTES * 8 // PAGE_BITS)
     slot = F.pmod(F.xxhash64(*columns), F.lit(pages * PAGE_BITS))
     page, bit = F.floor(slot / PAGE_BITS), slot % PAGE_BITS
 
@@ -33,10 +59,3 @@ def may_be_among(keys: DataFrame, *columns: str) -> Column:
     )
     byte = F.substring(F.get(bitmaps.scalar(), page.cast("int")), (bit / 8).cast("int") + 1, 1)
     return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
-
-
-def without_keys(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
-    """An anti join in which only rows that may match on the first key column are shuffled."""
-    may_match = may_be_among(keys, on[0])
-    unmatched = rows.where(may_match).join(keys, list(on), "left_anti")
-    return rows.where(~may_match).unionByName(unmatched)
