@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.prefilter import may_be_among
+from tillstar.operators.prefilter import mostly_with_keys
 from tillstar.operators.skew import lookup_join
 from tillstar.session import overriding
 from tillstar.sources.files import escape_glob
@@ -147,8 +147,8 @@ def _false_hits(hits: DataFrame, folder: str) -> DataFrame:
         hits.sparkSession.read.schema(SOURCE_SCHEMA)
         .parquet(*(escape_glob(unquote(file)) for file in files))
         .select(_locator(), "text")
-        .where(may_be_among(wanted, "locator"))
     )
+    texts = mostly_with_keys(texts, wanted, "locator")
     contents = materialize(texts.select("locator", _content().alias("variant")), folder)
     own = hits.select("locator", "anchor").join(contents, "locator")
     return (

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import id_and_text, map_slices
 from tillstar.llm.components import label_components, smallest_reachable
 from tillstar.llm.sketch import MAX_COORDINATES, band_keys, shingle_sets, similarity_sketches
-from tillstar.operators.prefilter import may_be_among
+from tillstar.operators.prefilter import may_be_among, mostly_with_keys
 from tillstar.operators.skew import lookup_join
 from tillstar.sources.scratch import materialize, workspace
 
@@ -79,7 +79,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
             .select("fingerprint", "first.*")
         )
         members = store(_shared_buckets(nodes, folder))
-        sets = store(_shingles(docs.where(may_be_among(members, "doc_id")), similarity))
+        sets = store(_shingles(mostly_with_keys(docs, members, "doc_id"), similarity))
 
         stars = label_components(store(_links_to_pivots(members, sets, similarity)), folder)
         unsettled = store(_unsettled(_label(members.where("doc_id != pivot"), stars), folder))

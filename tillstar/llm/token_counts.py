@@ -32,7 +32,7 @@ def count_document_tokens(
     separator. Two separators in a row enclose an empty document. Tokens after a file's last
     separator are a document that is not ``terminated``. A document may span any number of blocks,
     but no two files. An empty file or folder has no documents. A file that ends in the middle of an
-    id is an error, since ``dtype`` is then likely to be wrong. Equal documents and files each count.
+    id is an error, since ``dtype`` is then likely to be wrong. Equal documents each count.
     """
     ship_library(spark)
     id_type = np.dtype(dtype)
