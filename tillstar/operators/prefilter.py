@@ -9,6 +9,7 @@ BITS_PER_KEY = 64
 # The size of the bitmaps that `bitmap_construct_agg` makes.
 PAGE_BITS = 32768
 MAX_FILTER_BYTES = 16 << 20
+_PAGES_PER_TASK = 64
 
 
 def may_be_among(keys: DataFrame, *columns: str) -> Column:
@@ -45,6 +46,8 @@ def _count_keys(keys: DataFrame, columns: Sequence[str]) -> int:
 
 
 def _bloom_filter(keys: DataFrame, columns: Sequence[str], count: int) -> Column:
+    if count > MAX_FILTER_BYTES * 8:
+        return F.lit(True)
     pages = min(count * BITS_PER_KEY // PAGE_BITS + 1, MAX_FILTER_BYTES * 8 // PAGE_BITS)
     slot = F.pmod(F.xxhash64(*columns), F.lit(pages * PAGE_BITS))
     page, bit = F.floor(slot / PAGE_BITS), slot % PAGE_BITS
@@ -55,6 +58,7 @@ def _bloom_filter(keys: DataFrame, columns: Sequence[str], count: int) -> Column
         .union(blank_pages)
         .groupBy("page")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
+        .coalesce(pages // _PAGES_PER_TASK + 1)
         .selectExpr("sort_array(collect_list(struct(page, bits))).bits")
     )
     byte = F.substring(F.get(bitmaps.scalar(), page.cast("int")), (bit / 8).cast("int") + 1, 1)
