@@ -36,9 +36,12 @@ def label_components(
         )
         roots = materialize(roots, folder)
         steps.append(roots.drop("disputed"))
-        if roots.where("disputed").isEmpty():
+        disputed = roots.where("disputed").count()
+        if not disputed:
             break
-        links = materialize(_links_between_roots(found, roots, seed=len(steps)), folder)
+        # The more links a task sees, the fewer steps remain, so tasks are filled to their bound.
+        links = _links_between_roots(found, roots, seed=len(steps))
+        links = materialize(links.coalesce(disputed // links_in_memory + 1), folder)
 
     labels = steps.pop()
     for roots in reversed(steps):
