@@ -11,7 +11,8 @@ from tillstar.session import build_session
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[8]",
+        # Eight threads, and a second attempt for a task that fails.
+        "local[8,2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(work / "shared"),
