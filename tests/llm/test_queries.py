@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import bag, duck
 from tillstar.llm import queries, queries_sql
+from tillstar.llm.__main__ import main
 
 PER_DOCUMENT = [queries.document_languages, queries.bpe_round_trip, queries.toxicity_scores]
 DEFINED_IN_SQL = {
@@ -40,3 +41,9 @@ def test_every_odd_document_gets_one_complete_row(spark, odd_corpus_dir, query):
 @pytest.mark.parametrize("query", [*PER_DOCUMENT, *DEFINED_IN_SQL, queries.packed_pieces])
 def test_empty_tables_give_an_empty_result(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
+
+
+def test_the_command_line_saves_a_report(spark, odd_corpus_dir, tmp_path):
+    main(["url_verdicts", odd_corpus_dir, str(tmp_path / "out")])
+    saved = spark.read.parquet(str(tmp_path / "out"))
+    assert bag(saved) == bag(queries.url_verdicts(spark, odd_corpus_dir))
