@@ -145,10 +145,17 @@ def _label(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, folder: str) -> DataFrame:
-    """The members of the buckets that hold more than one component."""
+    """The members of the buckets that mix components, with each bucket's ``smallest`` set."""
     members = materialize(members, folder)
-    mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
-    return lookup_join(members, mixed.where("mixed"), "bucket", "doc_id", "left_semi")
+    mixed = (
+        members.groupBy("bucket")
+        .agg(
+            (F.min("component") < F.max("component")).alias("mixed"),
+            F.min("n_shingles").alias("smallest"),
+        )
+        .where("mixed")
+    )
+    return lookup_join(members, mixed.drop("mixed"), "bucket", "doc_id")
 
 
 def _contenders(
@@ -157,7 +164,8 @@ def _contenders(
     """The members that could still be linked to another component, once per pivot.
 
     What a document has in common with any outsider is among the shingles that its component does
-    not have to itself. If even all of those are too few, no comparison can succeed.
+    not have to itself. If even all of those are too few, with the smallest partner that the bucket
+    could offer, no comparison can succeed.
     """
     holdings = (
         members.select("doc_id", "component")
@@ -177,9 +185,10 @@ def _contenders(
         .groupBy("component")
         .agg(F.sum("n").alias("shared"))
     )
+    overlap = F.least("shared", "n_shingles")
     return (
         lookup_join(members, materialize(shared, folder), "component", "doc_id")
-        .where(f"100 * shared >= {similarity.min_percent} * n_shingles")
+        .where(similarity.is_met(overlap, F.col("n_shingles"), F.greatest("smallest", overlap)))
         .select("pivot", "doc_id", "n_shingles", "component")
         .distinct()
     )
