@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,18 @@ from pyspark.sql.types import StructType
 from tillstar.workers import ship_library
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and keep batches for Python small unless the session sets their size.
+
+    By default a batch of texts has tens of megabytes, and each task holds several copies of it
+    outside the heap, where an executor has the least room.
+    """
+    ship_library(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
 
 
 def whole_text(name: str = "text") -> Column:
@@ -37,15 +49,15 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function``, which returns the columns of ``schema``, to slices of the rows."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch[sized_by], slice_bytes):
                 yield pa.record_batch(list(function(batch[part])), schema=arrow_schema)
-            # Workers outlive their tasks, and Arrow would hold on to its largest footprint.
-            pa.default_memory_pool().release_unused()
+        # Workers outlive their tasks, and Arrow would hold on to its largest footprint.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

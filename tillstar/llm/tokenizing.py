@@ -17,7 +17,7 @@ from tillstar.llm.hashing import hash_values
 # Columns of token ids are binary and hold numbers of this type.
 ID_TYPE = np.dtype("<u4")
 ENCODER_SLICE_BYTES = 2 << 20
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 36 << 20
 CACHE_SLOTS = 1 << 22
 WORDS_PER_CALL = 20_000
 
