@@ -46,7 +46,6 @@ def map_slices(
     function: Callable[[pa.RecordBatch], Sequence],
     schema: str,
     sized_by: str = "text",
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function``, which returns the columns of ``schema``, to slices of the rows."""
     prepare_workers(rows.sparkSession)
@@ -54,7 +53,7 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch[sized_by], slice_bytes):
+            for part in slices(batch[sized_by]):
                 yield pa.record_batch(list(function(batch[part])), schema=arrow_schema)
         # Workers outlive their tasks, and Arrow would hold on to its largest footprint.
         pa.default_memory_pool().release_unused()
@@ -62,10 +61,10 @@ def map_slices(
     return rows.mapInArrow(run, schema)
 
 
-def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Runs of whole values, none longer than ``slice_bytes`` plus its last value."""
+def slices(values: pa.Array) -> list[slice]:
+    """Runs of whole values, none longer than ``SLICE_BYTES`` plus its last value."""
     _, offsets = flat_bytes(values)
-    firsts = np.flatnonzero(np.diff(offsets[:-1] // slice_bytes, prepend=-1))
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES, prepend=-1))
     return [slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(values)])]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillstar.llm.batches import binary_array, flat_bytes, id_and_text, map_slices, offsets_of
-from tillstar.llm.tokenizing import ENCODER_SLICE_BYTES, ID_TYPE, Encoder
+from tillstar.llm.tokenizing import ID_TYPE, Encoder
 
 _NO_MERGE = 1 << 62
 _ID_BITS = 32
@@ -136,8 +136,7 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], binary_array(*shared.value.encode(batch["text"]))]
 
-    schema = "doc_id long, ids binary"
-    return map_slices(id_and_text(docs), encode, schema, slice_bytes=ENCODER_SLICE_BYTES)
+    return map_slices(id_and_text(docs), encode, "doc_id long, ids binary")
 
 
 def decode_texts(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:

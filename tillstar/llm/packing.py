@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tillstar.functions.sampling import uniform_draw
 from tillstar.llm.batches import binary_array, flat_bytes, map_slices, whole_text
 from tillstar.llm.mixture import Schedule
-from tillstar.llm.tokenizing import ENCODER_SLICE_BYTES, ID_TYPE, Encoder, end_each
+from tillstar.llm.tokenizing import ID_TYPE, Encoder, end_each
 from tillstar.operators.scan import scan_blocks
 from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import materialize
@@ -122,7 +122,7 @@ def _tokenize(docs: DataFrame, encoder: Encoder, end_id: int, stored_type: np.dt
     source = whole_text("source").alias("source")
     rows = docs.select(F.col("doc_id").cast("long"), source, whole_text())
     schema = "doc_id long, source string, doc_tokens long, ids binary"
-    return map_slices(rows, tokenize, schema, slice_bytes=ENCODER_SLICE_BYTES)
+    return map_slices(rows, tokenize, schema)
 
 
 def _queue_sizes(tokens: DataFrame, mixture: Mixture) -> dict[str | None, int]:

@@ -1,6 +1,7 @@
 """Turn batches of texts into token ids, encoding each distinct word only once."""
 
 import os
+from array import array
 from collections.abc import Callable
 from functools import cached_property
 from itertools import batched
@@ -16,10 +17,9 @@ from tillstar.llm.hashing import hash_values
 
 # Columns of token ids are binary and hold numbers of this type.
 ID_TYPE = np.dtype("<u4")
-ENCODER_SLICE_BYTES = 2 << 20
 CACHE_BYTES = 36 << 20
 CACHE_SLOTS = 1 << 22
-WORDS_PER_CALL = 20_000
+WORDS_PER_CALL = 4096
 
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -32,6 +32,29 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Shelf:
+    """Binary values that grow in place. The first is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = flat_bytes(values)
+        self._offsets.extend((offsets[1:] + len(self._data)).tolist())
+        self._data += data.data
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 class WordCache:
     """The ids of the words met lately, in about a quarter of the memory that a dict would take.
 
@@ -54,22 +77,19 @@ class WordCache:
         places = self._places[slots]
         missing = np.flatnonzero(pc.not_equal(self._words.take(places), distinct))
 
-        new_words = distinct.take(missing)
-        texts = new_words.cast(pa.string())
-        new_ids = [
-            binary_array(*encode(texts[at : at + WORDS_PER_CALL].to_pylist()))
-            for at in range(0, len(texts), WORDS_PER_CALL)
-        ]
-        places[missing] = len(self._words) + np.arange(len(missing))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        self._places[slots[missing]] = places[missing]
+        for start in range(0, len(missing), WORDS_PER_CALL):
+            some = missing[start : start + WORDS_PER_CALL]
+            new_words = distinct.take(some)
+            new_ids = binary_array(*encode(new_words.cast(pa.string()).to_pylist()))
+            places[some] = self._places[slots[some]] = len(self._words) + np.arange(len(some))
+            self._words.extend(new_words)
+            self._ids.extend(new_ids)
         return self._ids.take(places).take(numbered.indices)
 
     def _clear(self) -> None:
         """All slots point at the empty word, which has no ids."""
         self._places = np.zeros(CACHE_SLOTS, np.int32)
-        self._words = self._ids = pa.array([b""])
+        self._words, self._ids = _Shelf(), _Shelf()
 
 
 class Encoder:
