@@ -8,10 +8,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.llm.batches import prepare_workers
 from tillstar.sources.files import make_folder, qualified
 from tillstar.sources.scratch import materialize
-from tillstar.workers import locate
+from tillstar.workers import locate, ship_library
 
 # Takes a file name's suffix, and returns the name of a new file and a stream to write it.
 Create = Callable[[str], tuple[str, pa.NativeFile]]
@@ -29,7 +28,7 @@ def write_files(rows: DataFrame, folder: str, write: Writer, schema: str) -> Dat
     given their real names. Returns the reported rows.
     """
     spark = rows.sparkSession
-    prepare_workers(spark)
+    ship_library(spark)
     folder = qualified(spark, make_folder(spark, folder))
     create = partial(_create_draft, folder)
     written = materialize(rows.mapInArrow(lambda batches: write(batches, create), schema))

@@ -14,10 +14,10 @@ from tillstar.llm.batches import (
     code_points,
     offsets_of,
     owners,
-    prepare_workers,
     slices,
     whole_text,
 )
+from tillstar.workers import ship_library
 
 UNDETERMINED = "und"
 
@@ -100,7 +100,7 @@ def fit_language_model(
     at most ``max_languages * 2 ** hash_bits`` numbers, and more languages than that are refused.
     Repeated rows count repeatedly. Without examples, the model calls every text ``und``.
     """
-    prepare_workers(examples.sparkSession)
+    ship_library(examples.sparkSession)
     labelled = examples.dropna(subset=["text", "lang"]).select(
         whole_text(), F.col("lang").cast("string")
     )
@@ -165,7 +165,7 @@ def keep_languages(
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    prepare_workers(spark)
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
