@@ -51,3 +51,7 @@ def test_sizing_keeps_finer_settings_of_the_session(spark, star):
 
 def test_lasting_views_get_tasks_by_the_size_of_their_tables(largest_share):
     assert largest_share("lasting_kpi_views") < 0.8
+
+
+def test_recommendations_get_tasks_by_the_size_of_their_tables(largest_share):
+    assert largest_share("product_recommendations") < 0.5

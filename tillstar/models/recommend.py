@@ -12,8 +12,8 @@ from tillstar.operators.facts import latest_order_date
 from tillstar.operators.kpis import card_lines
 from tillstar.operators.ranking import with_position
 from tillstar.operators.rows import union_all
-from tillstar.operators.skew import lookup_join
-from tillstar.sources.scratch import materialize
+from tillstar.operators.skew import hot_key_salt, lookup_join
+from tillstar.sources.scratch import materialize, materialize_all
 from tillstar.star import Star
 
 # Each group is ranked as if it also had this many average customers, which steadies small groups.
@@ -28,23 +28,51 @@ def product_recommendations(
     star: Star, count: int = 10, days_ago: int = 0, passes: int = 2
 ) -> DataFrame:
     """The ``count`` best new products for each customer, from the lines known ``days_ago``."""
-    purchases = materialize(
+    bought = materialize(
         card_lines(star)
         .where(F.datediff(latest_order_date(star), "order_date") >= days_ago)
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("lines"))
     )
-    customers = purchases.agg(F.count_distinct("customer_id")).scalar()
+    purchases, customer_ids, product_ids = _numbered(bought)
     products = materialize(
-        purchases.groupBy("product_id")
-        .agg(F.count("*").alias("buyers"))
-        .withColumn("reach", F.col("buyers") / customers)
-        .withColumn("share", F.col("buyers") / purchases.agg(F.count("*")).scalar())
+        product_ids.select(
+            "product_id",
+            "buyers",
+            F.xxhash64("product").alias("seed"),
+            (F.col("buyers") / customer_ids.agg(F.count("*")).scalar()).alias("reach"),
+            (F.col("buyers") / purchases.agg(F.count("*")).scalar()).alias("share"),
+        )
     )
     members = _first_groups(purchases, products)
     for _ in range(passes):
         members = _regroup(purchases, products, members)
-    return _suggest(purchases, members, _ranked_lists(purchases, products, members), count)
+    lists = _ranked_lists(purchases, products, members)
+    best = materialize(_suggest(purchases, members, lists, count))
+    named = lookup_join(best, product_ids, "product_id", "customer_id")
+    return named.join(customer_ids, "customer_id").selectExpr(
+        "customer AS customer_id", "position", "product AS product_id"
+    )
+
+
+def _numbered(bought: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The purchases with numbers for ids, and the ``customer`` and ``product`` behind each number.
+
+    Every pass shuffles the purchases, and numbers take half the room of text. Products are numbered
+    in the order of their ids, so ties break alike.
+    """
+    customers, buyers = materialize_all(
+        bought.selectExpr("customer_id AS customer")
+        .distinct()
+        .withColumn("customer_id", F.monotonically_increasing_id()),
+        bought.groupBy(F.col("product_id").alias("product")).agg(F.count("*").alias("buyers")),
+    )
+    products = materialize(with_position(buyers, ["product"], "product_id"))
+    spelled = bought.withColumnsRenamed({"customer_id": "customer", "product_id": "product"})
+    purchases = lookup_join(spelled, products, "product", "customer").drop("product")
+    by_customer = bought.withColumnRenamed("customer_id", "customer")
+    purchases = lookup_join(purchases, customers, "customer", "product_id", source=by_customer)
+    return materialize(purchases.select(*bought.columns)), customers, products
 
 
 def _first_groups(purchases: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,21 +82,27 @@ def _first_groups(purchases: DataFrame, products: DataFrame) -> DataFrame:
         lookup_join(purchases, products, "product_id", "customer_id")
         .groupBy("customer_id")
         .agg(
-            F.expr(f"max_by(xxhash64(product_id), {telling})").alias("taste"),
+            F.expr(f"max_by(seed, {telling})").alias("taste"),
             F.count("*").alias("owned"),
         )
     )
 
 
-def _group_sales(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
-    fans = materialize(
+def _fans(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    return materialize(
         lookup_join(purchases, members, "customer_id", "product_id")
         .groupBy("taste", "product_id")
         .agg(F.count("*").alias("fans"))
+        .sortWithinPartitions("taste", "product_id")
     )
-    volumes = members.groupBy("taste").agg(F.sum("owned").alias("volume"))
-    sales = lookup_join(fans, products, "product_id", "taste")
-    return lookup_join(sales, volumes, "taste", "product_id", source=fans)
+
+
+def _group_sales(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
+    """Products are joined last, which leaves the rows of each together for what follows."""
+    fans = _fans(purchases, members)
+    volumes = materialize(members.groupBy("taste").agg(F.sum("owned").alias("volume")))
+    sales = lookup_join(fans, volumes, "taste", "product_id")
+    return lookup_join(sales, products, "product_id", "taste", source=fans)
 
 
 def _regroup(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
@@ -97,7 +131,8 @@ def _regroup(purchases: DataFrame, products: DataFrame, members: DataFrame) -> D
 
 def _ranked_lists(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
     everybody = products.selectExpr("*", f"{_EVERYBODY} AS taste", "0L AS fans")
-    scores = union_all([_group_sales(purchases, products, members), everybody]).selectExpr(
+    sales = lookup_join(_fans(purchases, members), products, "product_id", "taste")
+    scores = union_all([sales, everybody]).selectExpr(
         "taste", "product_id", f"fans + {PRIOR_CUSTOMERS} * reach AS score"
     )
     return with_position(materialize(scores), ["-score", "product_id"], "place", within=["taste"])
@@ -113,12 +148,19 @@ def _suggest(purchases: DataFrame, members: DataFrame, lists: DataFrame, count:
     # An account that owns much has many pages. They are dealt out before they become candidates,
     # and each task keeps only its own best ones for the final ranking.
     dealt = pages.repartition("customer_id", "page")
-    return (
+    candidates = (
         lookup_join(dealt, paged, ["taste", "page"], "customer_id", source=pages)
         .where(F.col("place") <= F.col("owned") + count)
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
+        .select("customer_id", "product_id", "score")
+    )
+    # A purchase is a row without a score, which rules its product out.
+    return (
+        union_all([candidates, purchases.select("customer_id", "product_id")])
+        .withColumn("salt", hot_key_salt(purchases, "customer_id", "product_id"))
+        .repartition("customer_id", "salt")
+        .groupBy("customer_id", "salt", "product_id")
+        .agg(F.max("score").alias("score"), F.expr("every(score IS NOT NULL)").alias("is_new"))
+        .where("is_new")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= count)
     )

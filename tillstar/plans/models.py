@@ -7,7 +7,7 @@ since. Pass ``days_ago=0`` to predict from today.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.models import churn, clusters, forecast, recommend, value
-from tillstar.sources.tables import read_star
+from tillstar.sources.tables import read_star, sized_star
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str, days_ago: int = 180) -> DataFrame:
     """Ten new products for each customer, from what similar buyers ordered."""
-    return recommend.product_recommendations(read_star(spark, data_dir), days_ago=days_ago)
+    with sized_star(spark, data_dir) as star:
+        return recommend.product_recommendations(star, days_ago=days_ago)
 
 
 def win_back_campaign_return(spark: SparkSession, data_dir: str) -> DataFrame:
