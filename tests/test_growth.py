@@ -4,8 +4,11 @@ import pytest
 
 from tests.support import bag, physical_plan, run_fully
 from tillstar import session
+from tillstar.jobs.views import read_snapshot, refresh_snapshot
+from tillstar.operators.dashboard import cross_filter
 from tillstar.plans.registry import all_plans
 from tillstar.session import overriding
+from tillstar.sources.store import TableStore
 from tillstar.sources.tables import read_star
 
 ONE_PARTITION = {
@@ -55,3 +58,14 @@ def test_lasting_views_get_tasks_by_the_size_of_their_tables(largest_share):
 
 def test_recommendations_get_tasks_by_the_size_of_their_tables(largest_share):
     assert largest_share("product_recommendations") < 0.5
+
+
+def test_a_selection_shuffles_few_lines_beyond_those_it_keeps(spark, star, measure, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    refresh_snapshot(star, store)
+    views, selection = read_snapshot(store), {"v_customer_rfm": "rfm_segment = 'At Risk'"}
+    with overriding(spark, AS_IF_LARGE):
+        tasks = measure(lambda: cross_filter(views, selection))
+        found = bag(cross_filter(views, selection)["v_order_revenue"])
+    assert tasks.shuffled.sum() < 0.4 * star.order_items.count()
+    assert found == bag(cross_filter(views, selection)["v_order_revenue"])
