@@ -6,6 +6,7 @@ from tests.support import bag, physical_plan, run_fully
 from tillstar import session
 from tillstar.jobs.views import read_snapshot, refresh_snapshot
 from tillstar.operators.dashboard import cross_filter
+from tillstar.operators.prefilter import may_be_among
 from tillstar.plans.registry import all_plans
 from tillstar.session import overriding
 from tillstar.sources.store import TableStore
@@ -69,3 +70,18 @@ def test_a_selection_shuffles_few_lines_beyond_those_it_keeps(spark, star, measu
         found = bag(cross_filter(views, selection)["v_order_revenue"])
     assert tasks.shuffled.sum() < 0.4 * star.order_items.count()
     assert found == bag(cross_filter(views, selection)["v_order_revenue"])
+
+
+def test_the_prefilter_copies_no_page_to_test_a_row(spark):
+    passed = spark.range(1000).where(may_be_among(spark.range(0, 1000, 10), "id"))
+    assert "substring" not in physical_plan(passed).split("Filter", 1)[1].splitlines()[0]
+    assert {row.id for row in passed.collect()} >= set(range(0, 1000, 10))
+
+
+def test_reading_past_a_large_patch_leaves_the_other_rows_in_place(spark, measure, tmp_path):
+    with TableStore(spark, str(tmp_path)).transaction() as store:
+        store.replace("rows", spark.range(50_000).selectExpr("id", "0 AS version"))
+        store.upsert("rows", spark.range(0, 50_000, 50).selectExpr("id", "1 AS version"), ["id"])
+    with overriding(spark, AS_IF_LARGE):
+        assert measure(lambda: run_fully(store.read("rows"))).shuffled.sum() < 10_000
+        assert bag(store.read("rows").groupBy("version").count()) == bag([(0, 49_000), (1, 1000)])

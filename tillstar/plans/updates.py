@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.jobs import updates
 from tillstar.operators.rows import union_all
 from tillstar.schema import TABLES
+from tillstar.session import sized_for
 from tillstar.sources.store import TableStore, open_store
 from tillstar.sources.tables import read_feed, read_star_table
 
@@ -47,11 +48,13 @@ def refresh_monthly_revenue(
     """The stored monthly summary after merging the feed, beside each month's earlier revenue."""
     store = _stored_copy(spark, data_dir, output)
     month = ["order_year", "order_month"]
-    updates.store_monthly_summary(store)
-    before = store.read(updates.MONTHLY_SUMMARY).selectExpr(
-        *month, "monthly_revenue AS revenue_before"
-    )
-    updates.merge_and_refresh(read_feed(spark, data_dir), store)
+    feed = read_feed(spark, data_dir)
+    with sized_for(feed, *(read_star_table(spark, data_dir, table) for table in TABLES)):
+        updates.store_monthly_summary(store)
+        before = store.read(updates.MONTHLY_SUMMARY).selectExpr(
+            *month, "monthly_revenue AS revenue_before"
+        )
+        updates.merge_and_refresh(feed, store)
     return store.read(updates.MONTHLY_SUMMARY).join(before, month, "left")
 
 
