@@ -85,3 +85,7 @@ def test_reading_past_a_large_patch_leaves_the_other_rows_in_place(spark, measur
     with overriding(spark, AS_IF_LARGE):
         assert measure(lambda: run_fully(store.read("rows"))).shuffled.sum() < 10_000
         assert bag(store.read("rows").groupBy("version").count()) == bag([(0, 49_000), (1, 1000)])
+
+
+def test_a_snapshot_gets_tasks_by_the_size_of_its_tables(largest_share):
+    assert largest_share("refresh_dashboard") < 0.5
