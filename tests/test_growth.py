@@ -9,6 +9,7 @@ from tillstar.operators.dashboard import cross_filter
 from tillstar.operators.prefilter import may_be_among
 from tillstar.plans.registry import all_plans
 from tillstar.session import overriding
+from tillstar.sources.script_reader import inserted_star, read_statements
 from tillstar.sources.store import TableStore
 from tillstar.sources.tables import read_star
 
@@ -89,3 +90,11 @@ def test_reading_past_a_large_patch_leaves_the_other_rows_in_place(spark, measur
 
 def test_a_snapshot_gets_tasks_by_the_size_of_its_tables(largest_share):
     assert largest_share("refresh_dashboard") < 0.5
+
+
+def test_the_values_of_a_script_are_parsed_only_once(spark, tmp_path):
+    script = "INSERT INTO regions (region_name, region_id) VALUES ('Land''s End', 1), (NULL, 2);"
+    (tmp_path / "rows.sql").write_text(script)
+    regions = inserted_star(read_statements(spark, str(tmp_path))).regions
+    assert "regexp" not in physical_plan(regions)
+    assert bag(regions) == bag([(1, "Land's End"), (2, None)])
