@@ -98,3 +98,7 @@ def test_the_values_of_a_script_are_parsed_only_once(spark, tmp_path):
     regions = inserted_star(read_statements(spark, str(tmp_path))).regions
     assert "regexp" not in physical_plan(regions)
     assert bag(regions) == bag([(1, "Land's End"), (2, None)])
+
+
+def test_churn_scores_get_tasks_by_the_size_of_the_tables(largest_share):
+    assert largest_share("churn_risk") < 0.5

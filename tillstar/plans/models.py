@@ -17,7 +17,8 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk(spark: SparkSession, data_dir: str, days_ago: int = 180) -> DataFrame:
     """Each customer's probability of not ordering for half a year."""
-    return churn.churn_risk(read_star(spark, data_dir), days_ago=days_ago)
+    with sized_star(spark, data_dir) as star:
+        return churn.churn_risk(star, days_ago=days_ago)
 
 
 def customer_value_forecast(spark: SparkSession, data_dir: str, days_ago: int = 365) -> DataFrame:
