@@ -1,5 +1,6 @@
 """Larger tables make more tasks, not larger ones, and rows are not moved more than need be."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import bag, physical_plan, run_fully
@@ -12,6 +13,8 @@ from tillstar.session import overriding
 from tillstar.sources.script_reader import inserted_star, read_statements
 from tillstar.sources.store import TableStore
 from tillstar.sources.tables import read_star
+from tillstar.streaming.lines import track_kpi_cards
+from tillstar.streaming.replay import replay_tables
 
 ONE_PARTITION = {
     "spark.sql.shuffle.partitions": "1",
@@ -102,3 +105,10 @@ def test_the_values_of_a_script_are_parsed_only_once(spark, tmp_path):
 
 def test_churn_scores_get_tasks_by_the_size_of_the_tables(largest_share):
     assert largest_share("churn_risk") < 0.5
+
+
+def test_ids_reach_the_state_in_key_order(star, tmp_path):
+    replay_tables([star.order_items], lambda new: track_kpi_cards(new, star, str(tmp_path)), 1)
+    files = list(tmp_path.glob("handover/batches/*/*.parquet"))
+    runs = [pq.read_table(file)["order_id"].drop_null().to_pylist() for file in files]
+    assert any(runs) and all(ids == sorted(ids) for ids in runs)
