@@ -112,3 +112,7 @@ def test_ids_reach_the_state_in_key_order(star, tmp_path):
     files = list(tmp_path.glob("handover/batches/*/*.parquet"))
     runs = [pq.read_table(file)["order_id"].drop_null().to_pylist() for file in files]
     assert any(runs) and all(ids == sorted(ids) for ids in runs)
+
+
+def test_frequent_sets_get_tasks_by_the_size_of_the_tables(largest_share):
+    assert largest_share("frequent_baskets") < 0.5

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import baskets, products
 from tillstar.operators.cleaning import clean_sales
-from tillstar.sources.tables import read_feed, read_star
+from tillstar.sources.tables import read_feed, read_star, sized_star
 
 
 def top_n_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -21,7 +21,8 @@ def frequent_baskets(
     spark: SparkSession, data_dir: str, min_orders: int = 5, min_share: float = 0.001
 ) -> DataFrame:
     """Sets of products of any size that are often ordered together."""
-    return baskets.frequent_baskets(read_star(spark, data_dir), min_orders, min_share)
+    with sized_star(spark, data_dir) as star:
+        return baskets.frequent_baskets(star, min_orders, min_share)
 
 
 def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
