@@ -116,3 +116,7 @@ def test_ids_reach_the_state_in_key_order(star, tmp_path):
 
 def test_frequent_sets_get_tasks_by_the_size_of_the_tables(largest_share):
     assert largest_share("frequent_baskets") < 0.5
+
+
+def test_collated_states_get_tasks_by_the_size_of_the_tables(largest_share):
+    assert largest_share("regional_sales_collated") < 0.5
