@@ -120,3 +120,7 @@ def test_frequent_sets_get_tasks_by_the_size_of_the_tables(largest_share):
 
 def test_collated_states_get_tasks_by_the_size_of_the_tables(largest_share):
     assert largest_share("regional_sales_collated") < 0.5
+
+
+def test_published_views_get_tasks_by_the_size_of_the_tables(largest_share):
+    assert largest_share("publish_kpi_views") < 0.5
