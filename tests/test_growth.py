@@ -124,3 +124,7 @@ def test_collated_states_get_tasks_by_the_size_of_the_tables(largest_share):
 
 def test_published_views_get_tasks_by_the_size_of_the_tables(largest_share):
     assert largest_share("publish_kpi_views") < 0.5
+
+
+def test_entities_without_sales_get_tasks_by_the_size_of_the_tables(largest_share):
+    assert largest_share("entities_without_sales") < 0.5

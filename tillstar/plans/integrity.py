@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import collation, integrity
-from tillstar.sources.tables import read_star, read_star_table
+from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import read_star, read_star_table, sized_star
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def orphan_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def entities_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, products and orders that have no lines."""
-    return integrity.entities_without_sales(read_star(spark, data_dir))
+    with sized_star(spark, data_dir) as star:
+        return materialize(integrity.entities_without_sales(star))
 
 
 def customer_geography_spread(spark: SparkSession, data_dir: str) -> DataFrame:
