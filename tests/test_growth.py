@@ -128,3 +128,7 @@ def test_published_views_get_tasks_by_the_size_of_the_tables(largest_share):
 
 def test_entities_without_sales_get_tasks_by_the_size_of_the_tables(largest_share):
     assert largest_share("entities_without_sales") < 0.5
+
+
+def test_product_pairs_get_tasks_by_the_size_of_the_tables(largest_share):
+    assert largest_share("product_pairs") < 0.5

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.rows import union_all
-from tillstar.operators.skew import lookup_join
+from tillstar.operators.skew import hot_key_salt, lookup_join
 from tillstar.sources.scratch import materialize, materialize_all
 from tillstar.star import Star
 
@@ -70,9 +70,16 @@ def frequent_baskets(star: Star, min_orders: int = 5, min_share: float = 0.001)
 
 
 def _basket_items(star: Star) -> DataFrame:
+    """Each basket's products are stored side by side, so that later steps merge them in place."""
     lines = star.order_items.select("order_id", "product_id")
-    known = lookup_join(lines.distinct(), star.products, "product_id", "order_id", "semi", lines)
-    return materialize(known)
+    return materialize(
+        lookup_join(lines, star.products.select("product_id"), "product_id", "order_id", "semi")
+        .withColumn("salt", hot_key_salt(lines, "order_id", "product_id"))
+        .repartition("order_id", "salt")
+        .distinct()
+        .drop("salt")
+        .sortWithinPartitions("order_id")
+    )
 
 
 def _only(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -98,7 +105,8 @@ def _frequent_pairs(items: DataFrame, least: int, block_size: int) -> DataFrame:
     if large.isEmpty():
         pairs = _count_meetings(sized, block_size)
     else:
-        in_large = sized.where("size IS NOT NULL")
+        in_large = materialize(lookup_join(items, large, "order_id", "product_id"))
+        in_large = _only(in_large, frequent)
         largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
         set_aside = materialize(
             in_large.withColumn("place", F.row_number().over(largest_first))
@@ -126,8 +134,8 @@ def _for_both(pairs: DataFrame, per_product: DataFrame, name: str) -> DataFrame:
 def _count_meetings(items: DataFrame, block_size: int) -> DataFrame:
     """Count the baskets in which two products meet.
 
-    A large basket is hashed into blocks, and every two blocks form a tile. The join is by tile, so
-    no key has more than one block of products on each side.
+    A large basket is hashed into blocks, and every two blocks form a tile. Products are gathered by
+    tile, so no list has more than two blocks of them.
     """
     tile = ["order_id", "low", "high"]
     tiled = (
@@ -136,10 +144,14 @@ def _count_meetings(items: DataFrame, block_size: int) -> DataFrame:
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
+    sides = (F.expr(f"collect_list(if(block = {end}, product_id, NULL))") for end in tile[1:])
     return (
-        tiled.where("block = low")
-        .selectExpr(*tile, "product_id AS a")
-        .join(tiled.where("block = high").selectExpr(*tile, "product_id AS b").hint("merge"), tile)
+        tiled.select(*tile, "block", "product_id")
+        .repartition(*tile)
+        .groupBy(*tile)
+        .agg(*(products.alias(name) for products, name in zip(sides, "ab")))
+        .withColumn("a", F.explode("a"))
+        .withColumn("b", F.explode("b"))
         .where("low < high OR a < b")
         .groupBy(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
         .agg(F.count("*").alias("orders_both"))

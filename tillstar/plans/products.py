@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import baskets, products
 from tillstar.operators.cleaning import clean_sales
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_feed, read_star, sized_star
 
 
@@ -14,7 +15,8 @@ def top_n_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Pairs of products bought together, with confidence and lift."""
-    return baskets.product_pairs(read_star(spark, data_dir), min_orders)
+    with sized_star(spark, data_dir) as star:
+        return materialize(baskets.product_pairs(star, min_orders))
 
 
 def frequent_baskets(
