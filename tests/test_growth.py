@@ -6,6 +6,7 @@ import pytest
 from tests.support import bag, physical_plan, run_fully
 from tillstar import session
 from tillstar.jobs.views import read_snapshot, refresh_snapshot
+from tillstar.operators.collation import collate_star
 from tillstar.operators.dashboard import cross_filter
 from tillstar.operators.prefilter import may_be_among
 from tillstar.plans.registry import all_plans
@@ -132,3 +133,9 @@ def test_entities_without_sales_get_tasks_by_the_size_of_the_tables(largest_shar
 
 def test_product_pairs_get_tasks_by_the_size_of_the_tables(largest_share):
     assert largest_share("product_pairs") < 0.5
+
+
+def test_collating_seeks_the_orphans_only_once(spark, star, measure):
+    with overriding(spark, AS_IF_LARGE):
+        tasks = measure(lambda: collate_star(star))
+    assert tasks.received.sum() < 5 * star.orders.count()
