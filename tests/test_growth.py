@@ -139,3 +139,7 @@ def test_collating_seeks_the_orphans_only_once(spark, star, measure):
     with overriding(spark, AS_IF_LARGE):
         tasks = measure(lambda: collate_star(star))
     assert tasks.received.sum() < 5 * star.orders.count()
+
+
+def test_category_figures_get_tasks_by_the_size_of_the_tables(largest_share):
+    assert largest_share("category_performance") < 0.5
