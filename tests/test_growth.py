@@ -14,7 +14,7 @@ from tillstar.session import overriding
 from tillstar.sources.script_reader import inserted_star, read_statements
 from tillstar.sources.store import TableStore
 from tillstar.sources.tables import read_star
-from tillstar.streaming.lines import track_kpi_cards
+from tillstar.streaming.lines import track_kpi_cards, track_monthly_revenue
 from tillstar.streaming.replay import replay_tables
 
 ONE_PARTITION = {
@@ -143,3 +143,11 @@ def test_collating_seeks_the_orphans_only_once(spark, star, measure):
 
 def test_category_figures_get_tasks_by_the_size_of_the_tables(largest_share):
     assert largest_share("category_performance") < 0.5
+
+
+def test_ids_reach_the_monthly_state_month_by_month(star, tmp_path):
+    folder = str(tmp_path)
+    replay_tables([star.order_items], lambda new: track_monthly_revenue(new, star, folder), 1)
+    files = list(tmp_path.glob("handover/batches/*/*.parquet"))
+    runs = [pq.read_table(file)["month"].to_pylist() for file in files]
+    assert any(runs) and all(months == sorted(months) for months in runs)
