@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import bag, by_key, csv_text, feed, line, order, star_of, write_files
 from tillstar.jobs.load import QUARANTINE
@@ -207,3 +208,46 @@ def test_a_running_job_takes_lines_as_they_come(spark, folder, deliver):
     job.stop()
     cards = TableStore(spark, folder).read(lines.KPI_CARDS).first()
     assert (cards.total_revenue, cards.total_orders) == (2, 1)
+
+
+def one_line_per_order(spark, count):
+    orders = [order(f"O-{n}", f"C-{n % 50}") for n in range(count)]
+    sold = [(f"O-{n}", "P-1", 1) for n in range(count)]
+    return star_of(spark, orders, sold, [f"C-{n}" for n in range(50)])
+
+
+def monthly_figures(spark, folder):
+    months = TableStore(spark, folder).read(lines.MONTHLY_REVENUE)
+    return bag(months.select("month_start", "monthly_revenue", "order_count", "active_customers"))
+
+
+@pytest.mark.parametrize("track", [lines.track_monthly_revenue, lines.track_kpi_cards])
+def test_many_ids_share_a_state_row(spark, folder, deliver, track):
+    star = one_line_per_order(spark, 5000)
+    job = track(deliver(star.order_items), star, folder)
+    job.awaitTermination()
+    steps = [step for batch in job.second.recentProgress for step in batch.stateOperators]
+    assert 10 < sum(step.numRowsUpdated for step in steps) < 100
+
+
+def test_ids_count_once_after_a_restart_on_larger_tables(spark, folder, deliver):
+    for star in (one_line_per_order(spark, 200), one_line_per_order(spark, 10_000)):
+        lines.track_monthly_revenue(deliver(star.order_items), star, folder).awaitTermination()
+    assert monthly_figures(spark, folder) == bag([("2024-01-01", 10_200, 10_000, 50)])
+
+
+def test_a_job_begun_with_a_state_row_per_id_resumes(spark, folder, deliver, monkeypatch):
+    star = one_line_per_order(spark, 200)
+    with monkeypatch.context() as patch:
+        patch.setattr(lines, "_bucket_count", lambda *_: None)
+        lines.track_monthly_revenue(deliver(star.order_items), star, folder).awaitTermination()
+    lines.track_monthly_revenue(deliver(star.order_items), star, folder).awaitTermination()
+    assert monthly_figures(spark, folder) == bag([("2024-01-01", 400, 200, 50)])
+
+
+def test_orders_without_a_date_count_once_across_batches(spark, folder, deliver):
+    star = one_line_per_order(spark, 200)
+    star = star.replace(orders=star.orders.withColumn("order_date", F.lit(None).cast("date")))
+    for arriving in (star.order_items, star.order_items.limit(0), star.order_items):
+        lines.track_monthly_revenue(deliver(arriving), star, folder).awaitTermination()
+    assert monthly_figures(spark, folder) == bag([(None, 400, 200, 50)])
